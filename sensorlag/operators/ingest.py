@@ -12,6 +12,8 @@ partitioning, so no extra shuffle of the wide raw text is needed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ QUARANTINE_COLUMNS = ["source_file", "line_no", "reason", "line"]
 
 
 def classify_observation_lines(lines: DataFrame, layout: ObservationLayout = OBSERVATIONS,
-                               keep_raw: bool = False) -> DataFrame:
+                               keep_raw: bool = False, passthrough: Sequence[str] = ()) -> DataFrame:
     """Classify observation lines and type the valid ones.
 
     Output columns: ``source_file, line_no, line, reason, stationId, ts``, the six measures
@@ -45,7 +47,7 @@ def classify_observation_lines(lines: DataFrame, layout: ObservationLayout = OBS
         .when(ts.isNull(), F.lit("bad_time"))
     )
     cols: list[Column] = [
-        F.col("source_file"), F.col("line_no"), F.col("line"),
+        F.col("source_file"), F.col("line_no"), F.col("line"), *[F.col(c) for c in passthrough],
         reason.alias("reason"),
         F.get(head, layout.station).alias("stationId"),
         ts.alias("ts"),
@@ -60,7 +62,8 @@ def classify_observation_lines(lines: DataFrame, layout: ObservationLayout = OBS
     return lines.select(*cols)
 
 
-def classify_target_lines(lines: DataFrame, layout: TargetLayout = TARGETS) -> DataFrame:
+def classify_target_lines(lines: DataFrame, layout: TargetLayout = TARGETS,
+                          passthrough: Sequence[str] = ()) -> DataFrame:
     """Classify air-quality lines and type the valid ones.
 
     Output columns: ``source_file, line_no, line, reason, cityName, ts, aqi`` (aqi typed,
@@ -76,7 +79,7 @@ def classify_target_lines(lines: DataFrame, layout: TargetLayout = TARGETS) -> D
         .when(ts.isNull(), F.lit("bad_time"))
     )
     return lines.select(
-        "source_file", "line_no", "line",
+        "source_file", "line_no", "line", *passthrough,
         reason.alias("reason"),
         F.get(head, layout.city).alias("cityName"),
         ts.alias("ts"),
@@ -93,16 +96,17 @@ def mask_measures(df: DataFrame, sentinels: dict[str, list[int]], missing_any: i
     return df.withColumns(out)
 
 
-def valid_observations(lines: DataFrame, layout: ObservationLayout = OBSERVATIONS) -> DataFrame:
+def valid_observations(lines: DataFrame, layout: ObservationLayout = OBSERVATIONS,
+                       passthrough: Sequence[str] = ()) -> DataFrame:
     """Typed and masked rows of valid observation lines; copies of a line are still present."""
-    rows = classify_observation_lines(lines, layout).filter(F.col("reason").isNull())
-    return mask_measures(rows.select(*OBSERVATION_COLUMNS), layout.sentinels)
+    rows = classify_observation_lines(lines, layout, passthrough=passthrough).filter(F.col("reason").isNull())
+    return mask_measures(rows.select(*OBSERVATION_COLUMNS, *passthrough), layout.sentinels)
 
 
-def valid_targets(lines: DataFrame, layout: TargetLayout = TARGETS) -> DataFrame:
+def valid_targets(lines: DataFrame, layout: TargetLayout = TARGETS, passthrough: Sequence[str] = ()) -> DataFrame:
     """Typed and masked rows of valid air-quality lines; copies of a line are still present."""
-    rows = classify_target_lines(lines, layout).filter(F.col("reason").isNull())
-    return mask_measures(rows.select(*TARGET_COLUMNS), {"aqi": list(layout.sentinels)})
+    rows = classify_target_lines(lines, layout, passthrough).filter(F.col("reason").isNull())
+    return mask_measures(rows.select(*TARGET_COLUMNS, *passthrough), {"aqi": list(layout.sentinels)})
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
