@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from helpers import assert_same_rows, duckdb_over
 
-from sensorlag.plans import analysis, cleaning
+from sensorlag.plans import analysis, cleaning, maintenance, modeling, quality, stations, summaries, views
 from sensorlag.plans import reference_sql as R
 
 JOBS = [
@@ -20,6 +20,35 @@ JOBS = [
     ("city_lag_sweep", analysis.city_lag_sweep, R.CITY_LAG_SWEEP_SQL),
     ("per_station_correlations", analysis.per_station_correlations, R.PER_STATION_CORRELATIONS_SQL),
     ("correlation_matrix", analysis.correlation_matrix, R.CORRELATION_MATRIX_SQL),
+    ("shift_observations", cleaning.shift_observations, R.SHIFT_OBSERVATIONS_SQL),
+    ("export_clean_observations", cleaning.export_clean_observations, R.EXPORT_CLEAN_OBSERVATIONS_SQL),
+    ("dedupe_observation_lines", cleaning.dedupe_observation_lines, R.DEDUPE_OBSERVATION_LINES_SQL),
+    ("hourly_station_means", summaries.hourly_station_means, R.HOURLY_STATION_MEANS_SQL),
+    ("station_report_rates", quality.station_report_rates, R.STATION_REPORT_RATES_SQL),
+    ("target_daily_summary", summaries.target_daily_summary, R.TARGET_DAILY_SUMMARY_SQL),
+    ("cleanest_days", summaries.cleanest_days, R.CLEANEST_DAYS_SQL),
+    ("rolling_target_means", summaries.rolling_target_means, R.ROLLING_TARGET_MEANS_SQL),
+    ("missing_target_hours", quality.missing_target_hours, R.MISSING_TARGET_HOURS_SQL),
+    ("duplicate_report_audit", quality.duplicate_report_audit, R.DUPLICATE_REPORT_AUDIT_SQL),
+    ("sentinel_profile", quality.sentinel_profile, R.SENTINEL_PROFILE_SQL),
+    ("late_file_audit", quality.late_file_audit, R.LATE_FILE_AUDIT_SQL),
+    ("gap_runs", quality.gap_runs, R.GAP_RUNS_SQL),
+    ("unmatched_observations", analysis.unmatched_observations, R.UNMATCHED_OBSERVATIONS_SQL),
+    ("asof_observation_join", analysis.asof_observation_join, R.ASOF_OBSERVATION_JOIN_SQL),
+    ("city_hourly_weather", analysis.city_hourly_weather, R.CITY_HOURLY_WEATHER_SQL),
+    ("ordered_preview", analysis.ordered_preview, R.ORDERED_PREVIEW_SQL),
+    ("lag_field_report", analysis.lag_field_report, R.LAG_FIELD_REPORT_SQL),
+    ("best_lag_per_field", analysis.best_lag_per_field, R.BEST_LAG_PER_FIELD_SQL),
+    ("ring_lag_correlations", analysis.ring_lag_correlations, R.RING_LAG_CORRELATIONS_SQL),
+    ("lag_sweep_custom_sql", views.lag_sweep_custom_sql, R.LAG_SWEEP_CUSTOM_SQL_SQL),
+    ("station_catalogue", stations.station_catalogue, R.STATION_CATALOGUE_SQL),
+    ("station_inventory", stations.station_inventory, R.STATION_INVENTORY_SQL),
+    ("station_city_links", stations.station_city_links, R.STATION_CITY_LINKS_SQL),
+    ("inventory_reconciliation", stations.inventory_reconciliation, R.INVENTORY_RECONCILIATION_SQL),
+    ("nearby_station_pairs", stations.nearby_station_pairs, R.NEARBY_STATION_PAIRS_SQL),
+    ("target_readings_upsert", maintenance.target_readings_upsert, R.TARGET_READINGS_UPSERT_SQL),
+    ("feature_table", modeling.feature_table, R.FEATURE_TABLE_SQL),
+    ("train_test_split", modeling.train_test_split, R.TRAIN_TEST_SPLIT_SQL),
 ]
 
 
