@@ -33,6 +33,25 @@ def field_count(line: str | Column, delim: str = ",") -> Column:
     return F.when(F.length(t) == 0, F.lit(0)).otherwise(commas + 1)
 
 
+def fields_before(line: str | Column, n: int, delim: str = ",") -> Column:
+    """Text of the first ``n`` fields (the whole line when it has fewer)."""
+    return F.substring_index(_col(line), delim, n)
+
+
+def has_fields(line: str | Column, n: int, delim: str = ",", prefix: Column | None = None) -> Column:
+    """True when the line has at least ``n`` fields, trailing empty fields not counted.
+
+    That holds exactly when some field at position ``n - 1`` or later is non-empty, so
+    only the text after the ``n - 1``-th delimiter is inspected; nothing is copied or
+    counted across the whole line.  ``prefix`` may pass in ``fields_before(line, n - 1)``.
+    """
+    c = _col(line)
+    head = prefix if prefix is not None else fields_before(c, n - 1, delim)
+    cut = F.length(head)
+    rest = F.substr(c, cut + 2)
+    return (cut < F.length(c)) & rest.rlike(f"[^{delim}]")
+
+
 def head_fields(line: str | Column, n: int, delim: str = ",") -> Column:
     """Array holding the first ``n`` fields (the element after them is the unsplit rest)."""
     return F.split(_col(line), delim, n + 1)

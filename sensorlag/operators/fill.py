@@ -109,7 +109,14 @@ def fill_gaps(
         carry_cols.append(F.array_compact(F.concat(*parts)).alias(f"_carry_{c}"))
     carry = summary.select(*part, *carry_cols)
 
-    joined = rows.join(carry, on=part, how="left")
+    # A null-safe condition keeps the optimizer from adding `IS NOT NULL` filters to one
+    # side only; both sides then share the same shuffle of the input (a reused exchange),
+    # so the input is read and parsed once.
+    cond = None
+    for c in part:
+        term = rows[c].eqNullSafe(carry[c])
+        cond = term if cond is None else cond & term
+    joined = rows.join(carry, on=cond, how="left").drop(*[carry[c] for c in part])
     filled = {}
     for c in value_cols:
         prev = F.array(*[F.col(f"_p{i}_{c}") for i in range(1, history + 1)])

@@ -18,7 +18,7 @@ def sentinel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Counts are summed per station first (one wide partial aggregate), then unpivoted.
     """
-    classified = ingest.classify_observation_lines(tables.observation_lines(spark, data_dir), keep_raw=True)
+    classified = ingest.classify_observation_lines(tables.observation_lines(spark, data_dir), keep_raw=True, keep_line=False)
     valid = classified.filter(F.col("reason").isNull())
     masked = ingest.mask_measures(valid, OBSERVATIONS.sentinels)
     rows = ingest.distinct_lines(

@@ -10,10 +10,12 @@ compressed bytes.  Every file gets either its lines or one failure row, never bo
 from __future__ import annotations
 
 import gzip
+import sys
 import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,7 +146,12 @@ def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 
 def decode_archives(files: DataFrame) -> DataFrame:
-    """Every file's lines (``ok`` true) or one failure row (``ok`` false, no line)."""
+    """Every file's lines (``ok`` true) or one failure row (``ok`` false, no line).
+
+    The decoder travels with the task (pickled by value), so executors need only
+    pandas and pyarrow, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return files.select("path", "content").mapInPandas(_decode_partition, DECODED_SCHEMA)
 
 
