@@ -51,18 +51,31 @@ def fill_gaps(
     default: int = 0,
     bucket_hours: int = 24,
     dedupe_cols: Sequence[str] | None = ("source_file", "line_no"),
+    first_per: str | None = None,
 ) -> DataFrame:
     """Fill NULLs in ``value_cols`` by the rule in the module docstring.
 
     ``bucket_hours`` sets how much of a series one task sorts; the result does not
     depend on it.  Rows equal in ``dedupe_cols`` count once (pass ``None`` to keep all).
+    With ``first_per``, only the first row (in ``order_cols``) of each value of that
+    column is kept; rows sharing it must share key and bucket (for example a digest of
+    the source text, whose parse yields the key and time).
     """
     key_cols, value_cols, order_cols = list(key_cols), list(value_cols), list(order_cols)
     part = key_cols + [BUCKET]
     columns = df.columns
     rows = df.withColumn(BUCKET, F.floor(hour_index(ts_col) / F.lit(bucket_hours)))
+    if first_per:
+        # One hash exchange on (key, bucket) then serves both the dedupe window, which
+        # adds a partition column, and the fill windows.
+        rows = rows.repartition(*part)
     w = Window.partitionBy(*part).orderBy(*order_cols)
 
+    if first_per:
+        wf = Window.partitionBy(*part, first_per).orderBy(*order_cols)
+        rows = rows.withColumn("_first", F.row_number().over(wf) == 1).filter("_first").drop("_first", first_per)
+        columns = [c for c in columns if c != first_per]
+
     if dedupe_cols:
         same = None
         for c in dedupe_cols:

@@ -129,6 +129,17 @@ def split_lines(text: str) -> list[str]:
     return parts
 
 
+def _frame(path: str, kind: str, ok: bool, lines: list[str] | None) -> pd.DataFrame:
+    n = len(lines) if lines is not None else 1
+    return pd.DataFrame({
+        "path": pd.Series([path] * n, dtype="object"),
+        "kind": pd.Series([kind] * n, dtype="object"),
+        "ok": pd.Series([ok] * n, dtype="bool"),
+        "line_no": pd.Series(range(1, n + 1) if ok else [None], dtype="Int64"),
+        "line": pd.Series(lines if ok else [None], dtype="object"),
+    })
+
+
 def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
@@ -136,13 +147,10 @@ def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             try:
                 lines = split_lines(decode_bytes(path, content).decode("utf-8", errors="strict"))
             except (OSError, EOFError, ValueError, zlib.error, UnicodeDecodeError):
-                yield pd.DataFrame({"path": [path], "kind": [kind], "ok": [False], "line_no": [None], "line": [None]})
+                yield _frame(path, kind, False, None)
                 continue
-            n = len(lines)
-            yield pd.DataFrame({
-                "path": [path] * n, "kind": [kind] * n, "ok": [True] * n,
-                "line_no": range(1, n + 1), "line": lines,
-            })
+            if lines:
+                yield _frame(path, kind, True, lines)
 
 
 def decode_archives(files: DataFrame) -> DataFrame:
