@@ -41,6 +41,16 @@ def _lag_ignore_nulls(name: str, offset: int) -> Column:
     return F.expr(f"lag(`{name}`, {offset}) IGNORE NULLS")
 
 
+def bucket_of(ts_col: str = "ts", bucket_hours: int = 24) -> Column:
+    """The time bucket a row falls in (whole multiples of ``bucket_hours`` since 1970)."""
+    return F.floor(hour_index(ts_col) / F.lit(bucket_hours))
+
+
+def tail_columns(value_cols: Sequence[str], history: int = 3) -> list[str]:
+    """Columns of a tails table: ``_t1_<c>`` (newest) .. ``_t<history>_<c>`` per value column."""
+    return [f"_t{i}_{c}" for c in value_cols for i in range(1, history + 1)]
+
+
 def fill_gaps(
     df: DataFrame,
     key_cols: Sequence[str],
@@ -52,7 +62,9 @@ def fill_gaps(
     bucket_hours: int = 24,
     dedupe_cols: Sequence[str] | None = ("source_file", "line_no"),
     first_per: str | None = None,
-) -> DataFrame:
+    prior_tails: DataFrame | None = None,
+    with_tails: bool = False,
+):
     """Fill NULLs in ``value_cols`` by the rule in the module docstring.
 
     ``bucket_hours`` sets how much of a series one task sorts; the result does not
@@ -60,21 +72,23 @@ def fill_gaps(
     With ``first_per``, only the first row (in ``order_cols``) of each value of that
     column is kept; rows sharing it must share key and bucket (for example a digest of
     the source text, whose parse yields the key and time).
+
+    ``prior_tails`` lets a series continue from history that is not passed in: rows
+    ``(*key_cols, _fill_bucket, *tail_columns)`` for buckets before every bucket of
+    ``df`` (as returned with ``with_tails``).  With ``with_tails`` the result is
+    ``(filled, tails)``, ``tails`` holding each bucket's last valid values.
     """
     key_cols, value_cols, order_cols = list(key_cols), list(value_cols), list(order_cols)
     part = key_cols + [BUCKET]
-    columns = df.columns
-    rows = df.withColumn(BUCKET, F.floor(hour_index(ts_col) / F.lit(bucket_hours)))
+    columns = [c for c in df.columns if c not in (first_per, BUCKET)]
+    rows = df if BUCKET in df.columns else df.withColumn(BUCKET, bucket_of(ts_col, bucket_hours))
     if first_per:
         # One hash exchange on (key, bucket) then serves both the dedupe window, which
         # adds a partition column, and the fill windows.
         rows = rows.repartition(*part)
-    w = Window.partitionBy(*part).orderBy(*order_cols)
-
-    if first_per:
         wf = Window.partitionBy(*part, first_per).orderBy(*order_cols)
         rows = rows.withColumn("_first", F.row_number().over(wf) == 1).filter("_first").drop("_first", first_per)
-        columns = [c for c in columns if c != first_per]
+    w = Window.partitionBy(*part).orderBy(*order_cols)
 
     if dedupe_cols:
         same = None
@@ -101,7 +115,10 @@ def fill_gaps(
         for i in range(1, history + 1):
             pick = F.when(F.col(c).isNotNull() & (rc == tot - (i - 1)), F.col(c))
             tails.append(F.max(pick).alias(f"_t{i}_{c}"))
-    summary = rows.groupBy(*part).agg(*tails)
+    bucket_tails = rows.groupBy(*part).agg(*tails)
+    summary = bucket_tails
+    if prior_tails is not None:
+        summary = summary.unionByName(prior_tails.select(*part, *tail_columns(value_cols, history)))
 
     # Carry: the last `history` valid values of earlier buckets, newest first.
     wk = Window.partitionBy(*key_cols).orderBy(BUCKET)
@@ -123,8 +140,7 @@ def fill_gaps(
     carry = summary.select(*part, *carry_cols)
 
     # A null-safe condition keeps the optimizer from adding `IS NOT NULL` filters to one
-    # side only; both sides then share the same shuffle of the input (a reused exchange),
-    # so the input is read and parsed once.
+    # side only, which would change the plan of the shared input on that side.
     cond = None
     for c in part:
         term = rows[c].eqNullSafe(carry[c])
@@ -141,4 +157,8 @@ def fill_gaps(
         # |total| < 2^33, so the double quotient truncates to the exact integer mean.
         mean = F.when(F.size(hist) > 0, (total / F.size(hist)).cast("long").cast("int"))
         filled[c] = F.coalesce(F.col(c), mean, F.lit(default)).cast("int")
-    return joined.withColumns(filled).select(*columns)
+    out_cols = columns + ([BUCKET] if with_tails else [])
+    result = joined.withColumns(filled).select(*out_cols)
+    if with_tails:
+        return result, bucket_tails
+    return result

@@ -13,14 +13,18 @@ from sensorlag.session import new_run_dir
 from sensorlag.sources import tables
 
 SWEEP_OFFSETS = list(range(-12, 13))
+# A station reports at most every few minutes, so a day bounds one fill task; a city has
+# one reading an hour, so a week does.
+OBSERVATION_BUCKET_HOURS = 24
+TARGET_BUCKET_HOURS = 24 * 7
 
 
-def fill_observations(typed: DataFrame, bucket_hours: int = 24) -> DataFrame:
+def fill_observations(typed: DataFrame, bucket_hours: int = OBSERVATION_BUCKET_HOURS) -> DataFrame:
     """Gap-fill typed, masked observation rows per station (copies of a line count once)."""
     return fill_gaps(typed, ["stationId"], MEASURES, bucket_hours=bucket_hours).select(*ingest.OBSERVATION_COLUMNS)
 
 
-def fill_targets(typed: DataFrame, bucket_hours: int = 24 * 7) -> DataFrame:
+def fill_targets(typed: DataFrame, bucket_hours: int = TARGET_BUCKET_HOURS) -> DataFrame:
     """Gap-fill typed, masked air-quality rows per city (copies of a line count once)."""
     return fill_gaps(typed, ["cityName"], ["aqi"], bucket_hours=bucket_hours).select(*ingest.TARGET_COLUMNS)
 

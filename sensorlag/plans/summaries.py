@@ -29,7 +29,7 @@ def hourly_station_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def targets_with_missing_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filled readings with ``was_missing``: the value was NULL before filling."""
     typed = ingest.valid_targets(tables.target_lines(spark, data_dir)).withColumn("was_missing", F.col("aqi").isNull())
-    return fill_gaps(typed, ["cityName"], ["aqi"], bucket_hours=24 * 7)
+    return fill_gaps(typed, ["cityName"], ["aqi"], bucket_hours=common.TARGET_BUCKET_HOURS)
 
 
 def target_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
