@@ -30,8 +30,16 @@ def fill_targets(typed: DataFrame, bucket_hours: int = TARGET_BUCKET_HOURS) -> D
 
 
 def cleaned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated, typed, masked and gap-filled observations (lazy)."""
-    return fill_observations(ingest.valid_observations(tables.observation_lines(spark, data_dir)))
+    """Validated, typed, masked and gap-filled observations.
+
+    The typed rows are written once (a tenth of the raw text's width) before filling:
+    the fill reads its input twice (rows and per-bucket summary), and reading narrow
+    Parquet twice is far cheaper than parsing the wide delivered lines twice.  The write
+    also cuts the lineage, so a lost executor never sends the job back to the raw text.
+    """
+    typed = write_table(spark, ingest.valid_observations(tables.observation_lines(spark, data_dir)),
+                        "observations_typed")
+    return fill_observations(typed)
 
 
 def cleaned_targets(spark: SparkSession, data_dir: str) -> DataFrame:
