@@ -30,6 +30,12 @@ def lag_sweep(spark: SparkSession, data_dir: str, offsets=common.SWEEP_OFFSETS)
     return out.select(*correlate.CORRELATION_COLUMNS)
 
 
+def lag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched observation-reading pairs per lag; lags without pairs have no row."""
+    p = common.pairs(spark, data_dir, common.SWEEP_OFFSETS)
+    return p.groupBy("offset_hours").agg(F.count(F.lit(1)).alias("pairs")).orderBy("offset_hours")
+
+
 def lag_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag-by-measure report: one row per lag, cr x 100 as int per measure."""
     return correlate.lag_report(lag_sweep(spark, data_dir))

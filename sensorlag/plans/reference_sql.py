@@ -473,3 +473,6 @@ SELECT CAST(rank AS INTEGER) AS rank, cityName, stationId, ts, aqi, temp, dewpt,
   SELECT *, row_number() OVER (ORDER BY ts, cityName, stationId, obs_file, obs_line, aqi_file, aqi_line) AS rank
   FROM pairs
 ) WHERE rank <= 100"""
+
+LAG_COUNTS_SQL = _ALL + "," + LAG_PAIRS_CTE + """
+SELECT offset_hours, count(*) AS pairs FROM lag_pairs GROUP BY offset_hours"""

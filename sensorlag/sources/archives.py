@@ -180,3 +180,11 @@ def read_file_tree(spark: SparkSession, root: str, pattern: str | None = None) -
         reader = reader.option("pathGlobFilter", pattern)
     df = reader.load(root)
     return df.select("path", F.col("modificationTime").alias("modified_at"), "content")
+
+
+def delivered_lines(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
+    """Lines of every file below ``root`` (plain, gzip or Unix compress) as
+    ``(source_file, line_no, line)``, the layout the ingest jobs read.  Files that cannot
+    be fully decoded contribute no lines; see :func:`archive_failures`."""
+    decoded = decode_archives(read_file_tree(spark, root, pattern))
+    return archive_lines(decoded).select(F.col("path").alias("source_file"), "line_no", "line")

@@ -141,3 +141,19 @@ def test_archive_decoding_cases(spark):
     }
     failures = {(r.path, r.kind) for r in archives.archive_failures(decoded).collect()}
     assert failures == {("t/cut.csv.gz", "gz"), ("t/bad.csv", "plain"), ("t/junk.csv.Z", "Z")}
+
+
+def test_delivered_lines_from_a_file_tree(spark, tmp_path):
+    nested = tmp_path / "isd" / "2013"
+    nested.mkdir(parents=True)
+    (nested / "a.csv").write_bytes(b"x,1\ny,2\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"z,3\n"))
+    (tmp_path / "c.csv.Z").write_bytes(bytes.fromhex("1f9d90615888513086051905"))
+    (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"w,4\n")[:-5])
+    before = {p.name: p.read_bytes() for p in tmp_path.rglob("*") if p.is_file()}
+    got = {(r.source_file.rsplit("/", 1)[-1], r.line_no): r.line
+           for r in archives.delivered_lines(spark, str(tmp_path)).collect()}
+    assert got == {("a.csv", 1): "x,1", ("a.csv", 2): "y,2", ("b.csv.gz", 1): "z,3",
+                   ("c.csv.Z", 1): "a,b", ("c.csv.Z", 2): "c,d"}
+    after = {p.name: p.read_bytes() for p in tmp_path.rglob("*") if p.is_file()}
+    assert before == after

@@ -39,6 +39,7 @@ JOBS = [
     ("ordered_preview", analysis.ordered_preview, R.ORDERED_PREVIEW_SQL),
     ("lag_field_report", analysis.lag_field_report, R.LAG_FIELD_REPORT_SQL),
     ("best_lag_per_field", analysis.best_lag_per_field, R.BEST_LAG_PER_FIELD_SQL),
+    ("lag_counts", analysis.lag_counts, R.LAG_COUNTS_SQL),
     ("ring_lag_correlations", analysis.ring_lag_correlations, R.RING_LAG_CORRELATIONS_SQL),
     ("lag_sweep_custom_sql", views.lag_sweep_custom_sql, R.LAG_SWEEP_CUSTOM_SQL_SQL),
     ("station_catalogue", stations.station_catalogue, R.STATION_CATALOGUE_SQL),
