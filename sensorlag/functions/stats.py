@@ -8,8 +8,6 @@ side is constant or there are fewer than two pairs.  NULLs are deleted pairwise
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,7 +49,3 @@ def great_circle_km(lat1: str | Column, lon1: str | Column, lat2: str | Column,
     dlmb = F.radians(_col(lon2)) - F.radians(_col(lon1))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2.0 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
-
-
-def km_per_degree_latitude(radius_km: float = 6371.0) -> float:
-    return radius_km * math.pi / 180.0

@@ -35,7 +35,7 @@ def humidity_precipitation_features(spark: SparkSession, data_dir: str) -> DataF
     """
     lines = tables.observation_lines(spark, data_dir)
     classified = ingest.classify_observation_lines(lines).filter(F.col("reason").isNull())
-    head = fx.head_fields("line", PRESSURE_POSITION + 1)
+    head = F.split(fx.fields_before("line", PRESSURE_POSITION + 1), ",")
     pressure_text = F.trim(F.get(head, PRESSURE_POSITION))
     pressure = F.when(pressure_text.rlike(fx.DECIMAL_PATTERN), pressure_text.try_cast("double"))
     rows = classified.withColumn("pressure_hpa", F.when(pressure < PRESSURE_MISSING_AT, pressure))

@@ -138,6 +138,11 @@ def _long(source: str, keys: str, with_time: bool) -> str:
 
 
 INGEST_OBSERVATIONS_SQL = _ALL + "\nSELECT * FROM obs"
+
+
+def cleaned_observations_sql(source: str) -> str:
+    """Cleaned observations over any line table with the ``obs_lines`` columns."""
+    return "WITH" + masked_observations_cte(source) + _FILL_OBSERVATIONS + "\nSELECT * FROM obs"
 MASK_SENTINELS_SQL = "WITH" + MASKED_OBSERVATIONS_CTE + "\nSELECT * FROM obs_masked"
 INGEST_TARGETS_SQL = "WITH" + CLEANED_TARGETS_CTE + "\nSELECT * FROM tgt"
 ALIGNED_JOIN_SQL = _ALL + "," + PAIRS_CTE + "\nSELECT * FROM pairs"
