@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlag.functions.fields import hour_floor
+from sensorlag.functions.fields import hour_floor, hour_index
 from sensorlag.layouts import JOINED_ORDER
-from sensorlag.operators import align, correlate, ingest, stations, upsert
+from sensorlag.operators import align, ingest, moments, stations, upsert
 from sensorlag.plans import common, maintenance
 
 LINE_SCHEMA = "source_file string, line_no bigint, landed_at timestamp_ntz, line string"
@@ -154,37 +154,59 @@ def late_rows(spark: SparkSession, state_root: str) -> DataFrame:
 
 # -- lag-sweep correlations over both streams -----------------------------------------------------
 
+MOMENT_KEYS = ["offset_hours", "city", "obs_day"]
+
+
 def start_lag_correlations(spark: SparkSession, landing: str, station_lines: DataFrame, state_root: str,
                            checkpoint: str, offsets=common.SWEEP_OFFSETS, files_per_trigger: int = 1,
                            available_now: bool = True) -> StreamingQuery:
     """Keep the lag sweep current as observation and air-quality files land.
 
-    ``landing`` holds two folders, ``obs`` and ``aqi``.  Each micro-batch merges its
-    files into the cleaned observation and reading stores (refilling the series they
-    touch), then recomputes the sweep from the stores and writes it under the batch id.
+    ``landing`` holds two folders, ``obs`` and ``aqi``.  Each micro-batch merges its files
+    into the cleaned observation and reading stores (refilling only from the first bucket
+    each touched series gains), then recomputes correlation moments only for the
+    (lag, city, observation day) groups those changes can reach, and writes them under
+    its id.  The sweep merges the latest moments of every group (see ``operators.moments``),
+    so a late file costs work in proportion to what it changes.
     """
     obs_store = maintenance.SeriesStore(spark, f"{state_root}/observations", maintenance.OBSERVATION_SPEC)
     tgt_store = maintenance.SeriesStore(spark, f"{state_root}/targets", maintenance.TARGET_SPEC)
     log = maintenance.CommitLog(spark, f"{state_root}/_log")
     links = common.write_table(spark, stations.station_city(station_lines), "station_links", f"{state_root}/links")
+    obs_hours, tgt_hours = maintenance.OBSERVATION_SPEC.bucket_hours, maintenance.TARGET_SPEC.bucket_hours
+    reach = max(int(k) for k in offsets)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         name = batch_name(epoch_id)
         tagged = batch.persist()
+        affected = []
         try:
             obs_lines = tagged.filter(F.col("_path").contains("/obs/")).drop("_path")
             aqi_lines = tagged.filter(F.col("_path").contains("/aqi/")).drop("_path")
             if not obs_lines.isEmpty():
-                obs_store.apply(name, obs_lines)
+                starts = obs_store.apply(name, obs_lines)
+                affected.append(starts.join(links, on="stationId").select(
+                    "city", (F.col("_start") * obs_hours).alias("first_hour")))
             if not aqi_lines.isEmpty():
-                tgt_store.apply(name, aqi_lines)
+                starts = tgt_store.apply(name, aqi_lines)
+                affected.append(starts.select(
+                    F.lower("cityName").alias("city"), (F.col("_start") * tgt_hours - reach).alias("first_hour")))
         finally:
             tagged.unpersist()
         obs, tgt = obs_store.table(), tgt_store.table()
-        if obs is not None and tgt is not None:
-            pairs = align.pair_series(obs, tgt, links, offsets)
-            sweep = correlate.target_correlations(pairs).select(*correlate.CORRELATION_COLUMNS)
-            sweep.write.mode("overwrite").parquet(f"{state_root}/sweeps/batch={name}")
+        if affected and obs is not None and tgt is not None:
+            changed = affected[0]
+            for more in affected[1:]:
+                changed = changed.unionByName(more)
+            first = changed.groupBy("city").agg(F.floor(F.min("first_hour") / 24).alias("first_day"))
+            city_links = links.join(first.select("city"), on="city", how="left_semi")
+            pairs = align.pair_series(obs, tgt, city_links, offsets).withColumns({
+                "city": F.lower("cityName"),
+                "obs_day": F.floor(hour_index(F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("ts"))) / 24),
+            })
+            pairs = pairs.join(first, on="city").filter(F.col("obs_day") >= F.col("first_day"))
+            moments.pair_moments(pairs, MOMENT_KEYS, "aqi", JOINED_ORDER).write.mode("overwrite").parquet(
+                f"{state_root}/moments/batch={name}")
         log.commit(name)
 
     stream = line_stream(spark, f"{landing}/*/", files_per_trigger).withColumn("_path", F.col("_metadata.file_path"))
@@ -192,13 +214,17 @@ def start_lag_correlations(spark: SparkSession, landing: str, station_lines: Dat
 
 
 def latest_sweep(spark: SparkSession, state_root: str) -> DataFrame | None:
-    committed = maintenance.CommitLog(spark, f"{state_root}/_log").committed()
+    """The lag sweep over everything committed so far (NULL r for a constant side)."""
+    committed = sorted(maintenance.CommitLog(spark, f"{state_root}/_log").committed())
     try:
-        sweeps = spark.read.parquet(f"{state_root}/sweeps")
+        parts = spark.read.parquet(f"{state_root}/moments").filter(F.col("batch").isin(committed))
     except AnalysisException:
         return None
-    have = {r["batch"] for r in sweeps.select("batch").distinct().collect()} & committed
-    if not have:
-        return None
-    return sweeps.filter(F.col("batch") == max(have)).select(*correlate.CORRELATION_COLUMNS)
-
+    owner = parts.groupBy(*MOMENT_KEYS).agg(F.max("batch").alias("batch"))
+    current = parts.join(owner, on=[*MOMENT_KEYS, "batch"], how="left_semi")
+    merged = moments.merged_correlations(current, ["offset_hours"], "aqi", JOINED_ORDER)
+    entries = [F.struct(F.lit("ts").alias("y"), F.lit(0.0).alias("cr"), F.lit(1).alias("flag"))]
+    entries += [F.struct(F.lit(f).alias("y"), F.col(f"r_{f}").alias("cr"), F.lit(0).alias("flag")) for f in JOINED_ORDER]
+    return merged.select("offset_hours", "n", F.inline(F.array(*entries))).select(
+        F.col("offset_hours").cast("int"), F.lit("aqi").alias("x"), "y", F.col("cr").cast("double"),
+        F.col("flag").cast("int"), F.col("n").cast("long"))

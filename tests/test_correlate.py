@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlag.operators import align, correlate
 
@@ -88,3 +89,23 @@ def test_unknown_target_raises(series):
     obs, tgt, links = series
     with pytest.raises(ValueError):
         correlate.target_correlations(align.pair_series(obs, tgt, links, [0]), target="nope")
+
+
+def test_merged_moments_equal_direct_pearson(spark):
+    import random
+
+    from sensorlag.functions.stats import pearson
+    from sensorlag.operators import moments
+
+    rng = random.Random(8)
+    rows = [(rng.randint(0, 2), rng.randint(0, 9), rng.randint(0, 300), rng.randint(-20, 40), 7)
+            for _ in range(2000)]
+    df = spark.createDataFrame(rows, "g int, part int, aqi int, temp int, windSpd int")
+    parts = moments.pair_moments(df, ["g", "part"], "aqi", ["temp", "windSpd"])
+    merged = {r.g: r for r in moments.merged_correlations(parts, ["g"], "aqi", ["temp", "windSpd"]).collect()}
+    direct = {r.g: r for r in df.groupBy("g").agg(F.count(F.lit(1)).alias("n"),
+                                                  pearson("aqi", "temp").alias("r")).collect()}
+    for g, r in direct.items():
+        assert merged[g].n == r.n
+        assert merged[g].r_temp == pytest.approx(r.r, abs=1e-12)
+        assert merged[g].r_windSpd is None
