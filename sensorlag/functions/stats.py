@@ -17,15 +17,22 @@ def _col(c: str | Column) -> Column:
 
 
 def pearson(y: str | Column, x: str | Column) -> Column:
-    """Pearson's r of ``y`` and ``x``; NULL for a constant side or fewer than two pairs."""
+    """Pearson's r of ``y`` and ``x``; NULL for a constant side or fewer than two pairs.
+
+    "Constant" is decided exactly from the minimum and maximum of each side over the
+    rows where both are present: co-moments merged from partial aggregates can carry
+    rounding residue (1e-30 instead of 0), which would otherwise turn a constant column
+    into a meaningless coefficient.
+    """
     yc, xc = _col(y).cast("double"), _col(x).cast("double")
+    both = yc.isNotNull() & xc.isNotNull()
+    varies = (F.min(F.when(both, xc)) < F.max(F.when(both, xc))) & (F.min(F.when(both, yc)) < F.max(F.when(both, yc)))
     sxy = F.regr_sxy(yc, xc)
     sxx = F.regr_sxx(yc, xc)
     syy = F.regr_syy(yc, xc)
-    denom = F.sqrt(sxx * syy)
-    r = F.try_divide(sxy, denom)
+    r = F.try_divide(sxy, F.sqrt(sxx * syy))
     # Rounding can push |r| a hair past 1; clamp so downstream scaling stays in range.
-    return F.when(denom > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    return F.when(varies & (sxx * syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pair_count(y: str | Column, x: str | Column) -> Column:

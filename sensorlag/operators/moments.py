@@ -19,11 +19,11 @@ def pair_moments(pairs: DataFrame, group_cols: Sequence[str], target: str, field
     """Per group: ``n``, ``m_<target>``, ``s_<target>`` (M2), and per field ``m_f``, ``s_f``, ``c_f``
     (co-moment with the target).  Rows with a NULL on either side should be removed first."""
     n = F.count(F.lit(1))
-    aggs = [n.alias("n"), F.avg(target).alias(f"m_{target}"),
-            (F.var_pop(target) * n).alias(f"s_{target}")]
-    for f in fields:
-        aggs += [F.avg(f).alias(f"m_{f}"), (F.var_pop(f) * n).alias(f"s_{f}"),
-                 (F.covar_pop(target, f) * n).alias(f"c_{f}")]
+    aggs = [n.alias("n")]
+    for c in [target, *fields]:
+        aggs += [F.avg(c).alias(f"m_{c}"), (F.var_pop(c) * n).alias(f"s_{c}"),
+                 F.min(c).cast("double").alias(f"lo_{c}"), F.max(c).cast("double").alias(f"hi_{c}")]
+    aggs += [(F.covar_pop(target, f) * n).alias(f"c_{f}") for f in fields]
     return pairs.groupBy(*group_cols).agg(*aggs)
 
 
@@ -31,7 +31,8 @@ def merged_correlations(moments: DataFrame, group_cols: Sequence[str], target: s
                         fields: Sequence[str]) -> DataFrame:
     """Merge moment rows per ``group_cols`` and return Pearson's r per field.
 
-    Output: ``*group_cols, n, r_<field>...``; r is NULL when either side is constant.
+    Output: ``*group_cols, n, r_<field>...``; r is NULL when either side is constant,
+    decided exactly from merged minima and maxima (merged M2 can keep rounding residue).
     Two small aggregates over the moment table: pooled means first, then the deviations.
     """
     group_cols = list(group_cols)
@@ -41,10 +42,11 @@ def merged_correlations(moments: DataFrame, group_cols: Sequence[str], target: s
     means = moments.groupBy(*group_cols).agg(
         F.sum("n").alias("_n"),
         *[(F.sum(w * F.col(f"m_{c}")) / F.sum(w)).alias(f"_M_{c}") for c in [target, *fields]],
+        *[(F.min(f"lo_{c}") < F.max(f"hi_{c}")).alias(f"_V_{c}") for c in [target, *fields]],
     )
     joined = moments.join(means, on=group_cols)
     dev = {c: F.col(f"m_{c}") - F.col(f"_M_{c}") for c in [target, *fields]}
-    aggs = [F.first("_n").alias("n"),
+    aggs = [F.first("_n").alias("n"), *[F.first(f"_V_{c}").alias(f"_V_{c}") for c in [target, *fields]],
             F.sum(F.col(f"s_{target}") + w * dev[target] * dev[target]).alias(f"_S_{target}")]
     for f in fields:
         aggs += [F.sum(F.col(f"s_{f}") + w * dev[f] * dev[f]).alias(f"_S_{f}"),
@@ -53,5 +55,6 @@ def merged_correlations(moments: DataFrame, group_cols: Sequence[str], target: s
     out = []
     for f in fields:
         denom = F.col(f"_S_{target}") * F.col(f"_S_{f}")
-        out.append(F.when(denom > 0, F.col(f"_C_{f}") / F.sqrt(denom)).alias(f"r_{f}"))
+        varies = F.col(f"_V_{target}") & F.col(f"_V_{f}") & (denom > 0)
+        out.append(F.when(varies, F.col(f"_C_{f}") / F.sqrt(denom)).alias(f"r_{f}"))
     return totals.select(*group_cols, F.col("n").cast("long"), *out)

@@ -27,7 +27,7 @@ def _fill(col: str, key: str) -> str:
 
 
 def _pearson(y: str, x: str) -> str:
-    return (f"CASE WHEN regr_sxx({y}, {x}) * regr_syy({y}, {x}) > 0 THEN "
+    return (f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) THEN "
             f"regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})) END")
 
 
