@@ -106,32 +106,51 @@ def start_hourly_station_means(spark: SparkSession, landing: str, state_root: st
     counted per batch in ``late``.
     """
     log = maintenance.CommitLog(spark, f"{state_root}/_log")
+    # Newest kept report time and files seen so far; rebuilt from committed batches once
+    # per process, then kept in step with each commit.
+    state: dict = {}
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        name = batch_name(epoch_id)
-        committed = sorted(b for b in log.committed() if b < name)
-        rows = ingest.distinct_lines(ingest.valid_observations(batch))
-        newest = None
+    def load(before: str) -> None:
+        committed = sorted(b for b in log.committed() if b < before)
+        state["newest"], state["files"] = None, set()
         if committed:
             marks = spark.read.parquet(f"{state_root}/marks").filter(F.col("batch").isin(committed))
-            newest = marks.agg(F.max("max_ts")).first()[0]
+            state["newest"] = marks.agg(F.max("max_ts")).first()[0]
             seen = spark.read.parquet(f"{state_root}/rows").filter(F.col("batch").isin(committed))
-            rows = rows.join(seen.select("source_file", "line_no"), on=["source_file", "line_no"], how="left_anti")
-        hour_end = F.timestamp_add("HOUR", F.lit(1), hour_floor("ts"))
-        if newest is None:
-            late = F.lit(False)
-        else:
-            mark = F.timestamp_add("HOUR", F.lit(-delay_hours), F.lit(newest).cast("timestamp_ntz"))
-            late = hour_end <= mark
-        staged = rows.withColumn("_late", late).persist()
+            state["files"] = {r[0] for r in seen.select("source_file").distinct().collect()}
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        name = batch_name(epoch_id)
+        if not state or name in log.committed():
+            load(name)
+        base = ingest.distinct_lines(ingest.valid_observations(batch)).persist()
         try:
+            rows = base
+            files = {r[0] for r in rows.select("source_file").distinct().collect()}
+            repeated = sorted(files & state["files"])
+            if repeated:
+                earlier = sorted(b for b in log.committed() if b < name)
+                seen = spark.read.parquet(f"{state_root}/rows").filter(
+                    F.col("batch").isin(earlier) & F.col("source_file").isin(repeated))
+                rows = rows.join(seen.select("source_file", "line_no"), on=["source_file", "line_no"], how="left_anti")
+            hour_end = F.timestamp_add("HOUR", F.lit(1), hour_floor("ts"))
+            if state["newest"] is None:
+                late = F.lit(False)
+            else:
+                mark = F.timestamp_add("HOUR", F.lit(-delay_hours), F.lit(state["newest"]).cast("timestamp_ntz"))
+                late = hour_end <= mark
+            staged = rows.withColumn("_late", late)
             staged.filter(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(
                 f"{state_root}/rows/batch={name}")
-            staged.agg(F.count_if("_late").alias("late_rows"), F.max("ts").alias("max_ts")).write.mode(
-                "overwrite").parquet(f"{state_root}/marks/batch={name}")
+            summary = staged.agg(F.count_if("_late").alias("late_rows"), F.max("ts").alias("max_ts"))
+            summary.write.mode("overwrite").parquet(f"{state_root}/marks/batch={name}")
+            newest = spark.read.parquet(f"{state_root}/marks/batch={name}").first()["max_ts"]
         finally:
-            staged.unpersist()
+            base.unpersist()
         log.commit(name)
+        if newest is not None and (state["newest"] is None or newest > state["newest"]):
+            state["newest"] = newest
+        state["files"] |= files
 
     return _run(line_stream(spark, landing, files_per_trigger), handle, checkpoint, available_now)
 
