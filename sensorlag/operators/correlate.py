@@ -1,8 +1,9 @@
 """Pearson correlations of the target with weather measures, over lags and groups.
 
-Every statistic is one grouped aggregate over the pairs: Spark computes the
-co-moments partially on each task and merges them, so a sweep over 25 lags and six
-measures is a single join feeding a single aggregate, whatever the data size.
+Statistics over pair rows are one grouped aggregate: Spark computes the co-moments
+partially on each task and merges them.  Target-versus-field sweeps go further and
+never form the pairs: both series are summarised per (city, time) before the shuffle
+and the summaries' pair moments are merged exactly (``lagged_correlations``).
 Results come in long form ``(…, x, y, cr, flag, n)``; ``flag`` is 0 for a computed
 coefficient and 1 for a column that is reported but not correlated (time).
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sensorlag.functions.stats import pair_count, pearson, scaled_int
 from sensorlag.layouts import JOINED_ORDER
+from sensorlag.operators import moments
 
 CORRELATION_COLUMNS = ["offset_hours", "x", "y", "cr", "flag", "n"]
 
@@ -117,3 +119,44 @@ def grouped_correlations(pairs: DataFrame, group_cols: Sequence[str], target: st
     """``target`` against each field per group, as ``(*group_cols, y, cr, n)``."""
     out = target_correlations(pairs, target, fields, group_cols, report_time=False)
     return out.select(*group_cols, "y", "cr", "n")
+
+
+def lagged_correlations(
+    obs: DataFrame,
+    targets: DataFrame,
+    links: DataFrame,
+    offsets: Sequence[int],
+    target: str = "aqi",
+    fields: Sequence[str] = JOINED_ORDER,
+    obs_group: Sequence[str] = (),
+    target_group: Sequence[str] = (),
+    report_time: bool = True,
+) -> DataFrame:
+    """Target-versus-field correlations of lagged pairs, without forming the pairs.
+
+    Observations are summarised per (city, time[, obs_group]) and readings per
+    (city, time[, target_group]) -- partial aggregates that shrink both sides before
+    they are shuffled.  The reading summaries are replicated once per lag and joined to
+    the observation summaries on (city, time); each joined row stands for all pairs of
+    its two row sets, whose moments follow exactly (see ``moments.product_moments``),
+    and the rows are merged per lag and group with the stable parallel formulas.
+
+    Same result as :func:`target_correlations` over :func:`align.pair_series` output
+    when no value is NULL (as after gap filling), grouped by ``offset_hours``,
+    ``obs_group`` and ``target_group``.  ``links`` holds ``(stationId, city, ...)``.
+    """
+    obs_group, target_group, fields = list(obs_group), list(target_group), list(fields)
+    link_cols = ["stationId", "city", *[c for c in obs_group if c in links.columns and c != "stationId"]]
+    o = obs.join(links.select(*link_cols), on="stationId")
+    o_sum = moments.side_moments(o, ["city", "ts", *obs_group], fields, "n_o").withColumnRenamed("ts", "obs_ts")
+    t = targets.withColumn("city", F.lower(F.col("cityName")))
+    t_sum = moments.side_moments(t, ["city", "ts", *target_group], [target], "n_t")
+    t_sum = t_sum.withColumn("offset_hours", F.explode(F.array(*[F.lit(int(k)) for k in offsets])))
+    t_sum = t_sum.withColumn("obs_ts", F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("ts")))
+    joined = o_sum.join(t_sum.drop("ts"), on=["city", "obs_ts"])
+    groups = ["offset_hours", *obs_group, *target_group]
+    pair_m = moments.product_moments(joined, target, fields, groups)
+    merged = moments.merged_correlations(pair_m, groups, target, fields)
+    entries = [(target, "ts", None, "n", 1)] if report_time else []
+    entries += [(target, f, f"r_{f}", "n", 0) for f in fields]
+    return _long_form(merged, groups, entries)

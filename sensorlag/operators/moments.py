@@ -58,3 +58,31 @@ def merged_correlations(moments: DataFrame, group_cols: Sequence[str], target: s
         varies = F.col(f"_V_{target}") & F.col(f"_V_{f}") & (denom > 0)
         out.append(F.when(varies, F.col(f"_C_{f}") / F.sqrt(denom)).alias(f"r_{f}"))
     return totals.select(*group_cols, F.col("n").cast("long"), *out)
+
+
+def side_moments(df: DataFrame, key_cols: Sequence[str], value_cols: Sequence[str], count: str) -> DataFrame:
+    """Per key: row count (named ``count``) and, per value, mean, M2, minimum and maximum."""
+    n = F.count(F.lit(1))
+    aggs = [n.alias(count)]
+    for c in value_cols:
+        aggs += [F.avg(c).alias(f"m_{c}"), (F.var_pop(c) * n).alias(f"s_{c}"),
+                 F.min(c).cast("double").alias(f"lo_{c}"), F.max(c).cast("double").alias(f"hi_{c}")]
+    return df.groupBy(*key_cols).agg(*aggs)
+
+
+def product_moments(joined: DataFrame, target: str, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Moments of all pairs between the rows behind a target summary and a field summary.
+
+    ``joined`` holds one target summary (``n_t``) and one field summary (``n_o``) per row.
+    Every target row pairs with every field row, so the pair count is ``n_t * n_o``, each
+    side keeps its mean, its M2 is scaled by the other side's count, and the co-moment
+    within the row is exactly zero.
+    """
+    n_o, n_t = F.col("n_o").cast("long"), F.col("n_t").cast("long")
+    cols = [*keep, (n_o * n_t).alias("n"),
+            F.col(f"m_{target}"), (F.col(f"s_{target}") * n_o).alias(f"s_{target}"),
+            F.col(f"lo_{target}"), F.col(f"hi_{target}")]
+    for f in fields:
+        cols += [F.col(f"m_{f}"), (F.col(f"s_{f}") * n_t).alias(f"s_{f}"),
+                 F.col(f"lo_{f}"), F.col(f"hi_{f}"), F.lit(0.0).alias(f"c_{f}")]
+    return joined.select(*cols)

@@ -18,16 +18,21 @@ def aligned_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.pairs(spark, data_dir, [0]).select(*align.PAIR_COLUMNS)
 
 
+def _sweep(spark: SparkSession, data_dir: str, offsets, links=None, **groups) -> DataFrame:
+    return correlate.lagged_correlations(
+        common.cleaned_observations(spark, data_dir), common.cleaned_targets(spark, data_dir),
+        links if links is not None else common.city_links(spark, data_dir), offsets, **groups,
+    )
+
+
 def target_field_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-lag Pearson r of air quality against each joined column."""
-    out = correlate.target_correlations(common.pairs(spark, data_dir, [0]))
-    return out.select(*correlate.CORRELATION_COLUMNS)
+    return _sweep(spark, data_dir, [0]).select(*correlate.CORRELATION_COLUMNS)
 
 
 def lag_sweep(spark: SparkSession, data_dir: str, offsets=common.SWEEP_OFFSETS) -> DataFrame:
-    """Target correlations at every lag in ``offsets`` (one join, one aggregate)."""
-    out = correlate.target_correlations(common.pairs(spark, data_dir, offsets))
-    return out.select(*correlate.CORRELATION_COLUMNS)
+    """Target correlations at every lag in ``offsets``, from per-(city, time) summaries."""
+    return _sweep(spark, data_dir, offsets).select(*correlate.CORRELATION_COLUMNS)
 
 
 def lag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,22 +59,23 @@ def best_lag_per_field(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_lag_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag sweep per city (cityName as written)."""
-    p = common.pairs(spark, data_dir, common.SWEEP_OFFSETS)
-    return correlate.grouped_correlations(p, ["cityName", "offset_hours"])
+    out = _sweep(spark, data_dir, common.SWEEP_OFFSETS, target_group=["cityName"], report_time=False)
+    return out.select("cityName", "offset_hours", "y", "cr", "n")
 
 
 def ring_lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lag sweep per distance ring of the reporting station around the reading's city."""
-    p = align.pair_series(
-        common.cleaned_observations(spark, data_dir), common.cleaned_targets(spark, data_dir),
-        common.ring_links(spark, data_dir), common.SWEEP_OFFSETS, link_extra=["ring"],
-    )
-    return correlate.grouped_correlations(p, ["ring", "offset_hours"])
+    """Lag sweep per distance ring of the reporting station around the reading's city.
+
+    A station listed in two rings of a city counts in both."""
+    out = _sweep(spark, data_dir, common.SWEEP_OFFSETS, links=common.ring_links(spark, data_dir),
+                 obs_group=["ring"], report_time=False)
+    return out.select("ring", "offset_hours", "y", "cr", "n")
 
 
 def per_station_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-lag correlations station by station."""
-    return correlate.grouped_correlations(common.pairs(spark, data_dir, [0]), ["stationId"])
+    out = _sweep(spark, data_dir, [0], obs_group=["stationId"], report_time=False)
+    return out.select("stationId", "y", "cr", "n")
 
 
 def unmatched_observations(spark: SparkSession, data_dir: str) -> DataFrame:
