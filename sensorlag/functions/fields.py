@@ -138,3 +138,8 @@ def hour_floor(ts: str | Column) -> Column:
     """The zone-free timestamp truncated to its whole hour."""
     c = _col(ts)
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def timestamp_literal(value) -> Column:
+    """A zone-free timestamp literal from a Python datetime (no session-zone conversion)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sensorlag.functions.fields import timestamp_literal
 from sensorlag.layouts import FEATURE_ORDER, MEASURES
 from sensorlag.operators import align, correlate, model
 from sensorlag.plans import common
@@ -140,7 +141,7 @@ def next_day_forecast(spark: SparkSession, data_dir: str, horizon_hours: int = 2
     if last is None:
         schema = "cityName string, ts timestamp_ntz, reports bigint, predicted_aqi double"
         return spark.createDataFrame([], schema)
-    window_start = F.timestamp_add("HOUR", F.lit(-horizon_hours), F.lit(last).cast("timestamp_ntz"))
+    window_start = F.timestamp_add("HOUR", F.lit(-horizon_hours), timestamp_literal(last))
     recent = obs.filter(
         (F.col("ts") > window_start) & (F.minute("ts") == 0) & (F.second("ts") == 0)
     )

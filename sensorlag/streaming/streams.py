@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sensorlag.functions.fields import hour_floor, hour_index
+from sensorlag.functions.fields import hour_floor, hour_index, timestamp_literal
 from sensorlag.layouts import JOINED_ORDER
 from sensorlag.operators import align, ingest, moments, stations, upsert
 from sensorlag.plans import common, maintenance
@@ -137,7 +137,7 @@ def start_hourly_station_means(spark: SparkSession, landing: str, state_root: st
             if state["newest"] is None:
                 late = F.lit(False)
             else:
-                mark = F.timestamp_add("HOUR", F.lit(-delay_hours), F.lit(state["newest"]).cast("timestamp_ntz"))
+                mark = F.timestamp_add("HOUR", F.lit(-delay_hours), timestamp_literal(state["newest"]))
                 late = hour_end <= mark
             staged = rows.withColumn("_late", late)
             staged.filter(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(
