@@ -160,3 +160,36 @@ def lagged_correlations(
     entries = [(target, "ts", None, "n", 1)] if report_time else []
     entries += [(target, f, f"r_{f}", "n", 0) for f in fields]
     return _long_form(merged, groups, entries)
+
+
+def lagged_matrix(
+    obs: DataFrame,
+    targets: DataFrame,
+    links: DataFrame,
+    offsets: Sequence[int],
+    target: str = "aqi",
+    fields: Sequence[str] = JOINED_ORDER,
+) -> DataFrame:
+    """All ordered pairs of ``[target, *fields]`` over lagged pairs, without forming them.
+
+    Like :func:`lagged_correlations`, with cross co-moments among the observation
+    measures kept in the per-(city, time) summaries.  ``n(n-1)`` rows per lag, symmetric.
+    """
+    fields = list(fields)
+    cols = [target, *fields]
+    o = obs.join(links.select("stationId", "city"), on="stationId")
+    o_sum = moments.cross_side_moments(o, ["city", "ts"], fields, "n_o").withColumnRenamed("ts", "obs_ts")
+    t = targets.withColumn("city", F.lower(F.col("cityName")))
+    t_sum = moments.side_moments(t, ["city", "ts"], [target], "n_t")
+    t_sum = t_sum.withColumn("offset_hours", F.explode(F.array(*[F.lit(int(k)) for k in offsets])))
+    t_sum = t_sum.withColumn("obs_ts", F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("ts")))
+    joined = o_sum.join(t_sum.drop("ts"), on=["city", "obs_ts"])
+    pair_m = moments.product_matrix_moments(joined, target, fields, ["offset_hours"])
+    merged = moments.merged_matrix(pair_m, ["offset_hours"], cols)
+    entries = []
+    for a in cols:
+        for b in cols:
+            if a != b:
+                lo, hi = (a, b) if cols.index(a) < cols.index(b) else (b, a)
+                entries.append((a, b, f"r_{lo}__{hi}", "n", 0))
+    return _long_form(merged, ["offset_hours"], entries)

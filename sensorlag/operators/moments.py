@@ -86,3 +86,63 @@ def product_moments(joined: DataFrame, target: str, fields: Sequence[str], keep:
         cols += [F.col(f"m_{f}"), (F.col(f"s_{f}") * n_t).alias(f"s_{f}"),
                  F.col(f"lo_{f}"), F.col(f"hi_{f}"), F.lit(0.0).alias(f"c_{f}")]
     return joined.select(*cols)
+
+
+def _pairs_of(cols: Sequence[str]) -> list[tuple[str, str]]:
+    cols = list(cols)
+    return [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+
+
+def cross_side_moments(df: DataFrame, key_cols: Sequence[str], value_cols: Sequence[str], count: str) -> DataFrame:
+    """:func:`side_moments` plus the co-moment ``c_<a>__<b>`` of every pair of values."""
+    n = F.count(F.lit(1))
+    aggs = [n.alias(count)]
+    for c in value_cols:
+        aggs += [F.avg(c).alias(f"m_{c}"), (F.var_pop(c) * n).alias(f"s_{c}"),
+                 F.min(c).cast("double").alias(f"lo_{c}"), F.max(c).cast("double").alias(f"hi_{c}")]
+    aggs += [(F.covar_pop(a, b) * n).alias(f"c_{a}__{b}") for a, b in _pairs_of(value_cols)]
+    return df.groupBy(*key_cols).agg(*aggs)
+
+
+def product_matrix_moments(joined: DataFrame, target: str, fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """Pair moments for every pair of ``[target, *fields]`` from a target summary (``n_t``)
+    joined to a field summary with cross co-moments (``n_o``): field-side moments scale
+    by ``n_t``, target-side by ``n_o``, and target-field co-moments within a row are zero."""
+    n_o, n_t = F.col("n_o").cast("long"), F.col("n_t").cast("long")
+    cols = [*keep, (n_o * n_t).alias("n"),
+            F.col(f"m_{target}"), (F.col(f"s_{target}") * n_o).alias(f"s_{target}"),
+            F.col(f"lo_{target}"), F.col(f"hi_{target}")]
+    for f in fields:
+        cols += [F.col(f"m_{f}"), (F.col(f"s_{f}") * n_t).alias(f"s_{f}"), F.col(f"lo_{f}"), F.col(f"hi_{f}")]
+    for a, b in _pairs_of([target, *fields]):
+        if a == target:
+            cols.append(F.lit(0.0).alias(f"c_{a}__{b}"))
+        else:
+            cols.append((F.col(f"c_{a}__{b}") * n_t).alias(f"c_{a}__{b}"))
+    return joined.select(*cols)
+
+
+def merged_matrix(moments: DataFrame, group_cols: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Merge moment rows per group; Pearson's r for every pair of ``cols`` as ``r_<a>__<b>``
+    (``a`` before ``b`` in ``cols``), NULL when either side is constant."""
+    group_cols, cols = list(group_cols), list(cols)
+    if not group_cols:
+        raise ValueError("merged_matrix needs at least one group column")
+    w = F.col("n").cast("double")
+    means = moments.groupBy(*group_cols).agg(
+        F.sum("n").alias("_n"),
+        *[(F.sum(w * F.col(f"m_{c}")) / F.sum(w)).alias(f"_M_{c}") for c in cols],
+        *[(F.min(f"lo_{c}") < F.max(f"hi_{c}")).alias(f"_V_{c}") for c in cols],
+    )
+    joined = moments.join(means, on=group_cols)
+    dev = {c: F.col(f"m_{c}") - F.col(f"_M_{c}") for c in cols}
+    aggs = [F.first("_n").alias("n"), *[F.first(f"_V_{c}").alias(f"_V_{c}") for c in cols]]
+    aggs += [F.sum(F.col(f"s_{c}") + w * dev[c] * dev[c]).alias(f"_S_{c}") for c in cols]
+    aggs += [F.sum(F.col(f"c_{a}__{b}") + w * dev[a] * dev[b]).alias(f"_C_{a}__{b}") for a, b in _pairs_of(cols)]
+    totals = joined.groupBy(*group_cols).agg(*aggs)
+    out = []
+    for a, b in _pairs_of(cols):
+        denom = F.col(f"_S_{a}") * F.col(f"_S_{b}")
+        varies = F.col(f"_V_{a}") & F.col(f"_V_{b}") & (denom > 0)
+        out.append(F.when(varies, F.col(f"_C_{a}__{b}") / F.sqrt(denom)).alias(f"r_{a}__{b}"))
+    return totals.select(*group_cols, F.col("n").cast("long"), *out)

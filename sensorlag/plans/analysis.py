@@ -48,7 +48,10 @@ def lag_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise r among air quality and the six measures at zero lag (42 rows)."""
-    out = correlate.correlation_matrix(common.pairs(spark, data_dir, [0]), MATRIX_FIELDS)
+    out = correlate.lagged_matrix(
+        common.cleaned_observations(spark, data_dir), common.cleaned_targets(spark, data_dir),
+        common.city_links(spark, data_dir), [0], MATRIX_FIELDS[0], MATRIX_FIELDS[1:],
+    )
     return out.select(*correlate.CORRELATION_COLUMNS)
 
 

@@ -109,3 +109,16 @@ def test_merged_moments_equal_direct_pearson(spark):
         assert merged[g].n == r.n
         assert merged[g].r_temp == pytest.approx(r.r, abs=1e-12)
         assert merged[g].r_windSpd is None
+
+
+def test_pre_aggregated_sweeps_match_hand_values(series):
+    obs, tgt, links = series
+    m = correlate.lagged_matrix(obs, tgt, links, [0]).collect()
+    cr = {(r.x, r.y): r.cr for r in m}
+    assert len(m) == 42
+    assert cr[("visby", "temp")] == pytest.approx(0.8)
+    assert cr[("aqi", "dewpt")] == pytest.approx(-1.0)
+    assert cr[("windSpd", "aqi")] is None
+    sweep = correlate.lagged_correlations(obs, tgt, links, [-1, 0, 1, 10]).collect()
+    visby = {r.offset_hours: (round(r.cr, 6), r.n) for r in sweep if r.y == "visby"}
+    assert visby == {-1: (0.831522, 4), 0: (0.8, 5), 1: (0.6, 4)}
