@@ -34,5 +34,6 @@ def ingest_observations_with_archives(spark: SparkSession, data_dir: str, out_di
     common.write_table(spark, archives.archive_failures(decoded), "archive_failures")
     archived = archives.archive_lines(decoded).select(F.col("path").alias("source_file"), "line_no", "line")
     lines = tables.observation_lines(spark, data_dir).unionByName(archived)
-    cleaned = common.fill_observations(ingest.valid_observations(lines))
+    typed = common.write_table(spark, ingest.valid_observations(lines), "observations_typed")
+    cleaned = common.fill_observations(typed)
     return common.write_table(spark, cleaned, "observations_with_archives", out_dir)

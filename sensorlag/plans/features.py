@@ -9,6 +9,7 @@ from sensorlag.functions import fields as fx
 from sensorlag.layouts import MEASURES
 from sensorlag.operators import ingest
 from sensorlag.operators.fill import fill_gaps
+from sensorlag.plans import common
 from sensorlag.sources import tables
 
 PRESSURE_POSITION = 24
@@ -40,6 +41,7 @@ def humidity_precipitation_features(spark: SparkSession, data_dir: str) -> DataF
     pressure = F.when(pressure_text.rlike(fx.DECIMAL_PATTERN), pressure_text.try_cast("double"))
     rows = classified.withColumn("pressure_hpa", F.when(pressure < PRESSURE_MISSING_AT, pressure))
     typed = ingest.mask_measures(rows.select(*ingest.OBSERVATION_COLUMNS, "pressure_hpa"), ingest.OBSERVATIONS.sentinels)
+    typed = common.write_table(spark, typed, "observations_typed")
     filled = fill_gaps(typed, ["stationId"], MEASURES)
     return filled.select(
         "source_file", "line_no", "stationId", "ts", "temp", "dewpt",
