@@ -122,3 +122,13 @@ def test_pre_aggregated_sweeps_match_hand_values(series):
     sweep = correlate.lagged_correlations(obs, tgt, links, [-1, 0, 1, 10]).collect()
     visby = {r.offset_hours: (round(r.cr, 6), r.n) for r in sweep if r.y == "visby"}
     assert visby == {-1: (0.831522, 4), 0: (0.8, 5), 1: (0.6, 4)}
+
+
+def test_city_names_match_catalogue_folders_exactly(spark, series):
+    obs, _, links = series
+    # made-up readings: one city name written with a trailing space, one in capitals
+    tgt = spark.createDataFrame(
+        [("a", 1, "Town ", T0, 10), ("a", 2, "TOWN", T0, 20)],
+        "source_file string, line_no bigint, cityName string, ts timestamp_ntz, aqi int")
+    pairs = align.pair_series(obs, tgt, links, [0]).collect()
+    assert [(p.cityName, p.aqi_line) for p in pairs] == [("TOWN", 2)]
