@@ -1,0 +1 @@
+"""Column expressions: text fields, lenient typing, zone-free time, statistics."""

@@ -23,6 +23,10 @@ time buckets and the window runs per ``(key, bucket)``:
 
 Copies of one source line (equal ``dedupe_cols``) sort next to each other and are
 dropped inside the same partitioning, before the fill sees them.
+
+Incremental use.  The per-bucket tails can be returned and later passed back as
+``prior_tails``: a series can then be refilled from any bucket onward without reading
+its earlier rows, which is how maintained tables absorb new and late files.
 """
 
 from __future__ import annotations

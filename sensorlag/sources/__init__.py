@@ -1,0 +1 @@
+"""Readers for the delivered tables and decoders for archived files."""
