@@ -77,26 +77,29 @@ def aligned_pairs(obs: DataFrame, targets: DataFrame, links: DataFrame) -> DataF
 
 
 def unmatched_observations(obs: DataFrame, targets: DataFrame, links: DataFrame) -> DataFrame:
-    """Observations in no zero-lag pair, with why: ``no_city``, ``off_hour`` or ``no_reading``."""
-    reading_keys = targets.select(F.lower(F.col("cityName")).alias("city"), "ts").distinct()
-    with_city = obs.select("source_file", "line_no", "stationId", "ts").join(
-        links.select("stationId", "city"), on="stationId", how="left"
+    """Observations in no zero-lag pair, with why: ``no_city``, ``off_hour`` or ``no_reading``.
+
+    Each observation meets the distinct reading times of its cities in one left join;
+    one aggregate per observation then tells whether it has a city and a match.
+    """
+    reading_keys = (
+        targets.select(F.lower(F.col("cityName")).alias("city"), "ts").distinct()
+        .withColumn("_hit", F.lit(True))
     )
-    matched = (
-        with_city.join(reading_keys, on=["city", "ts"], how="left_semi")
-        .select("source_file", "line_no").distinct()
+    rows = obs.select("source_file", "line_no", "stationId", "ts").join(
+        links.select("stationId", "city"), on="stationId", how="left"
     )
-    has_city = links.select("stationId").distinct().withColumn("_has_city", F.lit(True))
-    rest = obs.select("source_file", "line_no", "stationId", "ts").join(
-        matched, on=["source_file", "line_no"], how="left_anti"
+    flagged = rows.join(reading_keys, on=["city", "ts"], how="left")
+    per_obs = flagged.groupBy("source_file", "line_no", "stationId", "ts").agg(
+        F.bool_or(F.col("city").isNotNull()).alias("_has_city"),
+        F.bool_or(F.coalesce(F.col("_hit"), F.lit(False))).alias("_matched"),
     )
-    rest = rest.join(has_city, on="stationId", how="left")
     reason = (
-        F.when(F.col("_has_city").isNull(), F.lit("no_city"))
+        F.when(~F.col("_has_city"), F.lit("no_city"))
         .when((F.second(F.col("ts")) != 0) | (F.minute(F.col("ts")) != 0), F.lit("off_hour"))
         .otherwise(F.lit("no_reading"))
     )
-    return rest.select("source_file", "line_no", "stationId", "ts", reason.alias("reason"))
+    return per_obs.filter(~F.col("_matched")).select("source_file", "line_no", "stationId", "ts", reason.alias("reason"))
 
 
 def asof_observations(
