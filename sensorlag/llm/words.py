@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 19
+PIECE_ROWS = 4000
 
 _BYTES = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -51,13 +52,13 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(batch: pa.RecordBatch, column: int, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of whole rows whose text takes about ``limit`` bytes."""
+    """Slices of at most ``PIECE_ROWS`` whole rows whose text takes about ``limit`` bytes."""
     if not batch.num_rows:
         return
     _, at = text_buffer(batch.column(column))
     start = 0
     while start < batch.num_rows:
-        stop = max(start + 1, int(np.searchsorted(at, at[start] + limit, "right")) - 1)
+        stop = min(start + PIECE_ROWS, max(start + 1, int(np.searchsorted(at, at[start] + limit, "right")) - 1))
         yield batch.slice(start, stop - start)
         start = stop
 
