@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlag.llm import credentials, decontaminate, mixing, topk, warc
+from sensorlag.llm import chat, credentials, decontaminate, jaccard, mixing, quality, repeats, topk, toxicity, warc
 from sensorlag.session import new_run_dir
 from sensorlag.sources.tables import read_table
 
@@ -41,3 +41,31 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document enters a mix of 1.5 times the corpus, sources weighing 5, 2, 1 in turn."""
     return mixing.mix_sources(mixing.measured(read_table(spark, data_dir, "documents", ["doc_id", "text", "source"])))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels by checksum of the id."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return toxicity.toxicity_report(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
+                                    read_table(spark, data_dir, "labels", ["doc_id", "toxic"]), held_out=held_out)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, its source as host and its language section as path."""
+    return quality.score_documents(read_table(spark, data_dir, "documents", ["doc_id", "text", "source", "lang"]),
+                                   read_table(spark, data_dir, "labels", ["doc_id", "quality"]))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"]), with_text=False)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies each document belongs to, and how many it is linked to."""
+    return jaccard.similar_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered turn by turn."""
+    return chat.repair_and_render(read_table(spark, data_dir, "conversations", ["conv_id", "turn", "role", "text"]))
