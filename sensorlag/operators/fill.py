@@ -71,6 +71,7 @@ def fill_gaps(
 ):
     """Fill NULLs in ``value_cols`` by the rule in the module docstring.
 
+    Rows without a key or a time belong to no series and are left out.
     ``bucket_hours`` sets how much of a series one task sorts; the result does not
     depend on it.  Rows equal in ``dedupe_cols`` count once (pass ``None`` to keep all).
     With ``first_per``, only the first row (in ``order_cols``) of each value of that
@@ -86,6 +87,7 @@ def fill_gaps(
     part = key_cols + [BUCKET]
     columns = [c for c in df.columns if c not in (first_per, BUCKET)]
     rows = df if BUCKET in df.columns else df.withColumn(BUCKET, bucket_of(ts_col, bucket_hours))
+    rows = rows.dropna(subset=part)
     if first_per:
         # One hash exchange on (key, bucket) then serves both the dedupe window, which
         # adds a partition column, and the fill windows.
@@ -143,13 +145,9 @@ def fill_gaps(
         carry_cols.append(F.array_compact(F.concat(*parts)).alias(f"_carry_{c}"))
     carry = summary.select(*part, *carry_cols)
 
-    # A null-safe condition keeps the optimizer from adding `IS NOT NULL` filters to one
-    # side only, which would change the plan of the shared input on that side.
-    cond = None
-    for c in part:
-        term = rows[c].eqNullSafe(carry[c])
-        cond = term if cond is None else cond & term
-    joined = rows.join(carry, on=cond, how="left").drop(*[carry[c] for c in part])
+    # Keys are never NULL here, so a plain join on them reuses the windows' partitioning:
+    # only the small summary moves.
+    joined = rows.join(carry, on=part, how="left")
     filled = {}
     for c in value_cols:
         prev = F.array(*[F.col(f"_p{i}_{c}") for i in range(1, history + 1)])

@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+FRAME_LINES = 5000
 DECODED_SCHEMA = "path string, kind string, ok boolean, line_no bigint, line string"
 
 
@@ -32,84 +33,53 @@ def archive_kind(path: str) -> str:
 
 
 def unix_uncompress(data: bytes) -> bytes:
-    """Decode a Unix ``compress`` (.Z, adaptive LZW) stream.
+    """Decode a Unix ``compress`` (.Z) stream.
 
-    Raises ``ValueError`` on a bad header or a code the dictionary cannot hold yet.
-    Codes are packed least-significant bit first in groups of ``n_bits`` bytes; when
-    the code width grows or the table is cleared, the rest of the group is skipped.
+    After a three-byte header come codes in groups of eight, so that a group of codes of
+    ``width`` bits takes ``width`` bytes, lowest bits first.  A code names a string of the
+    table, which starts with the single bytes and gains the last string plus one byte per
+    code.  Codes widen as the table grows; code 256 may empty it.  Either event ends the
+    current group early.
+
+    Raises ``ValueError`` for a bad header, a code without a string, or a stream whose
+    last bits cannot be the padding of a complete one.
     """
-    if len(data) < 3 or data[0] != 0x1F or data[1] != 0x9D:
+    if len(data) < 3 or data[:2] != b"\x1f\x9d":
         raise ValueError("not a compress stream")
-    max_bits = data[2] & 0x1F
-    block_mode = bool(data[2] & 0x80)
-    if not 9 <= max_bits <= 16:
+    widest, can_clear = data[2] & 0x1F, data[2] & 0x80
+    if not 9 <= widest <= 16:
         raise ValueError("unsupported code width")
-    max_max_code = 1 << max_bits
-    first = 257 if block_mode else 256
-    body = memoryview(data)[3:]
-    total_bits = len(body) * 8
-    n_bits = 9
-    max_code = max_max_code if n_bits == max_bits else (1 << n_bits) - 1
-    group_start = 0
-    pos = 0
-    prefix: list[int] = [0] * max_max_code
-    suffix: list[int] = list(range(256)) + [0] * (max_max_code - 256)
-    free = first
-    old = -1
-    fin = 0
-    out = bytearray()
-
-    def realign(p: int) -> int:
-        size = n_bits * 8
-        rel = p - group_start
-        return group_start + -(-rel // size) * size
-
-    while True:
-        if free > max_code:
-            pos = realign(pos)
-            group_start = pos
-            n_bits += 1
-            max_code = max_max_code if n_bits == max_bits else (1 << n_bits) - 1
-        if total_bits - pos < n_bits:
-            break
-        byte, shift = divmod(pos, 8)
-        chunk = int.from_bytes(body[byte:byte + 3], "little")
-        code = (chunk >> shift) & ((1 << n_bits) - 1)
-        pos += n_bits
-        if old == -1:
-            if code >= 256:
-                raise ValueError("corrupt stream: first code is not a literal")
-            old = fin = code
-            out.append(code)
-            continue
-        if code == 256 and block_mode:
-            pos = realign(pos)
-            group_start = pos
-            prefix = [0] * max_max_code
-            free = first - 1
-            n_bits = 9
-            max_code = (1 << n_bits) - 1
-            continue
-        incode = code
-        stack = bytearray()
-        if code >= free:
-            if code > free:
-                raise ValueError("corrupt stream: code beyond the table")
-            stack.append(fin)
-            code = old
-        while code >= 256:
-            stack.append(suffix[code])
-            code = prefix[code]
-        fin = suffix[code]
-        stack.append(fin)
-        stack.reverse()
-        out += stack
-        if free < max_max_code:
-            prefix[free] = old
-            suffix[free] = fin
-            free += 1
-        old = incode
-    return bytes(out)
+    start = [bytes([b]) for b in range(256)] + ([b""] if can_clear else [])
+    strings, last, width, at, out = start.copy(), b"", 9, 3, []
+    while at < len(data):
+        group = data[at:at + width]
+        at += width
+        bits, left = int.from_bytes(group, "little"), 8 * len(group)
+        this_width = width
+        while left >= this_width:
+            code = bits & ((1 << this_width) - 1)
+            bits >>= this_width
+            left -= this_width
+            if code == 256 and can_clear:
+                strings, last, width = start.copy(), b"", 9
+                break
+            if code < len(strings):
+                string = strings[code]
+            elif code == len(strings) and last:
+                string = last + last[:1]
+            else:
+                raise ValueError("corrupt stream: a code has no string")
+            out.append(string)
+            if last and len(strings) < 1 << widest:
+                strings.append(last + string[:1])
+            last = string
+            if len(strings) == 1 << width and width < widest:
+                width += 1
+                break
+        else:
+            if left >= 8 or bits:
+                raise ValueError("the stream ends early")
+    return b"".join(out)
 
 
 def decode_bytes(path: str, content: bytes) -> bytes:
@@ -129,13 +99,14 @@ def split_lines(text: str) -> list[str]:
     return parts
 
 
-def _frame(path: str, kind: str, ok: bool, lines: list[str] | None) -> pd.DataFrame:
-    n = len(lines) if lines is not None else 1
+def _frame(path: str, kind: str, lines: list[str] | None, first: int = 1) -> pd.DataFrame:
+    """Rows of some lines of a file, or its one failure row if ``lines`` is None."""
+    ok, n = lines is not None, 1 if lines is None else len(lines)
     return pd.DataFrame({
         "path": pd.Series([path] * n, dtype="object"),
         "kind": pd.Series([kind] * n, dtype="object"),
         "ok": pd.Series([ok] * n, dtype="bool"),
-        "line_no": pd.Series(range(1, n + 1) if ok else [None], dtype="Int64"),
+        "line_no": pd.Series(range(first, first + n) if ok else [None], dtype="Int64"),
         "line": pd.Series(lines if ok else [None], dtype="object"),
     })
 
@@ -147,10 +118,10 @@ def _decode_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             try:
                 lines = split_lines(decode_bytes(path, content).decode("utf-8", errors="strict"))
             except (OSError, EOFError, ValueError, zlib.error, UnicodeDecodeError):
-                yield _frame(path, kind, False, None)
+                yield _frame(path, kind, None)
                 continue
-            if lines:
-                yield _frame(path, kind, True, lines)
+            for first in range(0, len(lines), FRAME_LINES):
+                yield _frame(path, kind, lines[first:first + FRAME_LINES], first + 1)
 
 
 def decode_archives(files: DataFrame) -> DataFrame:

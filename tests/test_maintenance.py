@@ -29,10 +29,33 @@ def test_batch_merge_equals_one_shot_and_survives_reruns(spark, sf0001):
     assert q is not None and q.select("source_file", "line_no").distinct().count() > 0
 
 
-def test_merge_job_resumes_from_its_log(spark, sf0001):
-    root = tempfile.mkdtemp(prefix="merge-")
-    first = maintenance.merge_new_observation_files(spark, sf0001, root).count()
-    committed = maintenance.CommitLog(spark, f"{root}/_log").committed()
-    again = maintenance.merge_new_observation_files(spark, sf0001, root).count()
-    assert first == again
-    assert maintenance.CommitLog(spark, f"{root}/_log").committed() == committed
+def _deliver(lines, folder, files):
+    lines.filter(F.col("source_file").isin(files)).write.mode("append").parquet(f"{folder}/obs_lines.parquet")
+
+
+def test_merge_job_takes_every_new_file(spark, sf0001):
+    """Files of a merged day, of an older day and of unknown landing all enter later runs."""
+    folder, root = tempfile.mkdtemp(prefix="deliveries-"), tempfile.mkdtemp(prefix="merge-")
+    lines = tables.read_table(spark, sf0001, tables.OBS_LINES)
+    names = [r[0] for r in lines.select("source_file").distinct().orderBy("source_file").limit(6).collect()]
+    day = dict(zip(names, ["2013-02-05", "2013-02-09", None, "2013-02-05", "2013-01-20", None]))
+    landing = F.create_map(*[F.lit(x) for pair in day.items() for x in pair])
+    lines = lines.filter(F.col("source_file").isin(names)).withColumn("landed_at", landing[F.col("source_file")].cast("timestamp"))
+    for part in (names[:3], names[3:], []):
+        if part:
+            _deliver(lines, folder, part)
+        got = maintenance.merge_new_observation_files(spark, folder, root).toPandas()
+        want = common.cleaned_observations(spark, folder).toPandas()
+        assert canonical(got, list(want.columns)) == canonical(want, list(want.columns))
+
+
+def test_readings_upsert_keeps_earlier_deliveries(spark, sf0001):
+    lines = tables.read_table(spark, sf0001, tables.AQI_LINES)
+    names = [r[0] for r in lines.select("source_file").distinct().orderBy("source_file").collect()]
+    parts, root = [tempfile.mkdtemp(prefix="readings-") for _ in range(2)], tempfile.mkdtemp(prefix="current-")
+    for folder, chosen in zip(parts, (names[::2], names[1::2])):
+        lines.filter(F.col("source_file").isin(chosen)).write.parquet(f"{folder}/aqi_lines.parquet")
+    for folder in (*parts, parts[0]):
+        got = maintenance.target_readings_upsert(spark, folder, root)
+    want = maintenance.target_readings_upsert(spark, sf0001).toPandas()
+    assert canonical(got.toPandas(), list(want.columns)) == canonical(want, list(want.columns))

@@ -157,3 +157,11 @@ def test_delivered_lines_from_a_file_tree(spark, tmp_path):
                    ("c.csv.Z", 1): "a,b", ("c.csv.Z", 2): "c,d"}
     after = {p.name: p.read_bytes() for p in tmp_path.rglob("*") if p.is_file()}
     assert before == after
+
+
+def test_shortened_compress_streams_are_noticed():
+    whole = bytes.fromhex("1f9d90615888513086051905")
+    assert archives.unix_uncompress(whole) == b"a,b\nc,d\n"
+    for size in (0, 2, 4, 7, 9):  # some lengths cannot be told from a complete, shorter stream
+        with pytest.raises(ValueError):
+            archives.unix_uncompress(whole[:size])
