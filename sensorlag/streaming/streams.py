@@ -12,7 +12,7 @@ only when its id reaches the table's commit log.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -100,57 +100,39 @@ def start_hourly_station_means(spark: SparkSession, landing: str, state_root: st
                                available_now: bool = True) -> StreamingQuery:
     """Hourly per-station means of masked reports, leaving out reports that arrive too late.
 
-    The watermark at a micro-batch is the newest report time of all earlier batches
-    minus ``delay_hours``; a report whose hour ends at or before it is late.  Kept
-    reports are stored per batch (deduplicated on their source line); late ones are
-    counted per batch in ``late``.
+    Each file has its own watermark: the newest report time of all files that arrived
+    before it, minus ``delay_hours``; a report whose hour ends at or before it is late.
+    The result does not depend on how many files a micro-batch takes.  Kept reports are
+    stored per batch (once per source line); late ones are counted per file.
     """
     log = maintenance.CommitLog(spark, f"{state_root}/_log")
-    # Newest kept report time and files seen so far; rebuilt from committed batches once
-    # per process, then kept in step with each commit.
-    state: dict = {}
-
-    def load(before: str) -> None:
-        committed = sorted(b for b in log.committed() if b < before)
-        state["newest"], state["files"] = None, set()
-        if committed:
-            marks = spark.read.parquet(f"{state_root}/marks").filter(F.col("batch").isin(committed))
-            state["newest"] = marks.agg(F.max("max_ts")).first()[0]
-            seen = spark.read.parquet(f"{state_root}/rows").filter(F.col("batch").isin(committed))
-            state["files"] = {r[0] for r in seen.select("source_file").distinct().collect()}
+
+    def committed_before(name: str, table: str) -> DataFrame | None:
+        earlier = sorted(b for b in log.committed() if b < name)
+        return spark.read.parquet(f"{state_root}/{table}").filter(F.col("batch").isin(earlier)) if earlier else None
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         name = batch_name(epoch_id)
-        if not state or name in log.committed():
-            load(name)
-        base = ingest.distinct_lines(ingest.valid_observations(batch)).persist()
+        marks, seen = committed_before(name, "marks"), committed_before(name, "rows")
+        newest = None if marks is None else marks.agg(F.max("max_ts")).first()[0]
+        rows = ingest.distinct_lines(ingest.valid_observations(batch))
+        files = batch.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+        files = files.join(rows.groupBy("source_file").agg(F.max("ts").alias("max_ts")), "source_file")
+        # One row per file of this micro-batch: the newest report time before it arrived.
+        earlier = Window.orderBy(F.col("landed_at").asc_nulls_first(), "source_file").rowsBetween(Window.unboundedPreceding, -1)
+        before = F.greatest(F.max("max_ts").over(earlier), timestamp_literal(newest) if newest else F.lit(None).cast("timestamp_ntz"))
+        files = files.select("source_file", F.timestamp_add("HOUR", F.lit(-delay_hours), before).alias("_mark"))
+        if seen is not None:
+            rows = rows.join(seen.select("source_file", "line_no"), on=["source_file", "line_no"], how="left_anti")
+        hour_end = F.timestamp_add("HOUR", F.lit(1), hour_floor("ts"))
+        staged = rows.join(files, "source_file").withColumn("_late", F.coalesce(hour_end <= F.col("_mark"), F.lit(False))).drop("_mark").persist()
         try:
-            rows = base
-            files = {r[0] for r in rows.select("source_file").distinct().collect()}
-            repeated = sorted(files & state["files"])
-            if repeated:
-                earlier = sorted(b for b in log.committed() if b < name)
-                seen = spark.read.parquet(f"{state_root}/rows").filter(
-                    F.col("batch").isin(earlier) & F.col("source_file").isin(repeated))
-                rows = rows.join(seen.select("source_file", "line_no"), on=["source_file", "line_no"], how="left_anti")
-            hour_end = F.timestamp_add("HOUR", F.lit(1), hour_floor("ts"))
-            if state["newest"] is None:
-                late = F.lit(False)
-            else:
-                mark = F.timestamp_add("HOUR", F.lit(-delay_hours), timestamp_literal(state["newest"]))
-                late = hour_end <= mark
-            staged = rows.withColumn("_late", late)
-            staged.filter(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(
-                f"{state_root}/rows/batch={name}")
-            summary = staged.agg(F.count_if("_late").alias("late_rows"), F.max("ts").alias("max_ts"))
-            summary.write.mode("overwrite").parquet(f"{state_root}/marks/batch={name}")
-            newest = spark.read.parquet(f"{state_root}/marks/batch={name}").first()["max_ts"]
+            staged.filter(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{state_root}/rows/batch={name}")
+            staged.groupBy("source_file").agg(F.count_if("_late").alias("late_rows"), F.max("ts").alias("max_ts")).write.mode(
+                "overwrite").parquet(f"{state_root}/marks/batch={name}")
         finally:
-            base.unpersist()
+            staged.unpersist()
         log.commit(name)
-        if newest is not None and (state["newest"] is None or newest > state["newest"]):
-            state["newest"] = newest
-        state["files"] |= files
 
     return _run(line_stream(spark, landing, files_per_trigger), handle, checkpoint, available_now)
 
@@ -165,10 +147,10 @@ def hourly_station_means(spark: SparkSession, state_root: str) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, state_root: str) -> DataFrame:
-    """Late reports left out, per micro-batch (the side table)."""
+    """Late reports left out, per file (the side table)."""
     committed = sorted(maintenance.CommitLog(spark, f"{state_root}/_log").committed())
     return spark.read.parquet(f"{state_root}/marks").filter(F.col("batch").isin(committed)).select(
-        "batch", "late_rows")
+        "batch", "source_file", "late_rows")
 
 
 # -- lag-sweep correlations over both streams -----------------------------------------------------
@@ -200,8 +182,9 @@ def start_lag_correlations(spark: SparkSession, landing: str, station_lines: Dat
         tagged = batch.persist()
         affected = []
         try:
-            obs_lines = tagged.filter(F.col("_path").contains("/obs/")).drop("_path")
-            aqi_lines = tagged.filter(F.col("_path").contains("/aqi/")).drop("_path")
+            feed = F.element_at(F.split("_path", "/"), -2)  # the folder below the landing root
+            obs_lines = tagged.filter(feed == "obs").drop("_path")
+            aqi_lines = tagged.filter(feed == "aqi").drop("_path")
             if not obs_lines.isEmpty():
                 starts = obs_store.apply(name, obs_lines)
                 affected.append(starts.join(links, on="stationId").select(
