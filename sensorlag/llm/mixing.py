@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sensorlag.plans.common import write_table
 
-RANGE_ROWS = 100_000
+RANGE_ROWS = 5_000
 LEAST_QUALITY = 1e-3
 
 
