@@ -156,7 +156,8 @@ def lagged_correlations(
     joined = o_sum.join(t_sum.drop("ts"), on=["city", "obs_ts"])
     groups = ["offset_hours", *obs_group, *target_group]
     pair_m = moments.product_moments(joined, target, fields, groups)
-    merged = moments.merged_correlations(pair_m, groups, target, fields)
+    few_groups = not target_group and set(obs_group) <= {"ring"}
+    merged = moments.merged_correlations(pair_m, groups, target, fields, few_groups)
     entries = [(target, "ts", None, "n", 1)] if report_time else []
     entries += [(target, f, f"r_{f}", "n", 0) for f in fields]
     return _long_form(merged, groups, entries)
@@ -185,7 +186,7 @@ def lagged_matrix(
     t_sum = t_sum.withColumn("obs_ts", F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("ts")))
     joined = o_sum.join(t_sum.drop("ts"), on=["city", "obs_ts"])
     pair_m = moments.product_matrix_moments(joined, target, fields, ["offset_hours"])
-    merged = moments.merged_matrix(pair_m, ["offset_hours"], cols)
+    merged = moments.merged_matrix(pair_m, ["offset_hours"], cols, few_groups=True)
     entries = []
     for a in cols:
         for b in cols:

@@ -28,12 +28,14 @@ def pair_moments(pairs: DataFrame, group_cols: Sequence[str], target: str, field
 
 
 def merged_correlations(moments: DataFrame, group_cols: Sequence[str], target: str,
-                        fields: Sequence[str]) -> DataFrame:
+                        fields: Sequence[str], few_groups: bool = False) -> DataFrame:
     """Merge moment rows per ``group_cols`` and return Pearson's r per field.
 
     Output: ``*group_cols, n, r_<field>...``; r is NULL when either side is constant,
     decided exactly from merged minima and maxima (merged M2 can keep rounding residue).
     Two small aggregates over the moment table: pooled means first, then the deviations.
+    With ``few_groups`` (lags and rings, whose number does not grow with the data) the
+    pooled means go to every task, and no moment row is shuffled to meet them.
     """
     group_cols = list(group_cols)
     if not group_cols:
@@ -44,7 +46,7 @@ def merged_correlations(moments: DataFrame, group_cols: Sequence[str], target: s
         *[(F.sum(w * F.col(f"m_{c}")) / F.sum(w)).alias(f"_M_{c}") for c in [target, *fields]],
         *[(F.min(f"lo_{c}") < F.max(f"hi_{c}")).alias(f"_V_{c}") for c in [target, *fields]],
     )
-    joined = moments.join(means, on=group_cols)
+    joined = moments.join(F.broadcast(means) if few_groups else means, on=group_cols)
     dev = {c: F.col(f"m_{c}") - F.col(f"_M_{c}") for c in [target, *fields]}
     aggs = [F.first("_n").alias("n"), *[F.first(f"_V_{c}").alias(f"_V_{c}") for c in [target, *fields]],
             F.sum(F.col(f"s_{target}") + w * dev[target] * dev[target]).alias(f"_S_{target}")]
@@ -122,7 +124,8 @@ def product_matrix_moments(joined: DataFrame, target: str, fields: Sequence[str]
     return joined.select(*cols)
 
 
-def merged_matrix(moments: DataFrame, group_cols: Sequence[str], cols: Sequence[str]) -> DataFrame:
+def merged_matrix(moments: DataFrame, group_cols: Sequence[str], cols: Sequence[str],
+                  few_groups: bool = False) -> DataFrame:
     """Merge moment rows per group; Pearson's r for every pair of ``cols`` as ``r_<a>__<b>``
     (``a`` before ``b`` in ``cols``), NULL when either side is constant."""
     group_cols, cols = list(group_cols), list(cols)
@@ -134,7 +137,7 @@ def merged_matrix(moments: DataFrame, group_cols: Sequence[str], cols: Sequence[
         *[(F.sum(w * F.col(f"m_{c}")) / F.sum(w)).alias(f"_M_{c}") for c in cols],
         *[(F.min(f"lo_{c}") < F.max(f"hi_{c}")).alias(f"_V_{c}") for c in cols],
     )
-    joined = moments.join(means, on=group_cols)
+    joined = moments.join(F.broadcast(means) if few_groups else means, on=group_cols)
     dev = {c: F.col(f"m_{c}") - F.col(f"_M_{c}") for c in cols}
     aggs = [F.first("_n").alias("n"), *[F.first(f"_V_{c}").alias(f"_V_{c}") for c in cols]]
     aggs += [F.sum(F.col(f"s_{c}") + w * dev[c] * dev[c]).alias(f"_S_{c}") for c in cols]

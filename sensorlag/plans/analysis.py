@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlag.functions.fields import hour_floor
@@ -37,13 +39,17 @@ def lag_sweep(spark: SparkSession, data_dir: str, offsets=common.SWEEP_OFFSETS)
 
 def lag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched observation-reading pairs per lag; lags without pairs have no row."""
-    p = common.pairs(spark, data_dir, common.SWEEP_OFFSETS)
-    return p.groupBy("offset_hours").agg(F.count(F.lit(1)).alias("pairs")).orderBy("offset_hours")
+    counts = correlate.lagged_correlations(
+        common.masked_observations(spark, data_dir), common.unfilled_targets(spark, data_dir),
+        common.city_links(spark, data_dir), common.SWEEP_OFFSETS, fields=[],
+    )
+    return counts.select("offset_hours", F.col("n").alias("pairs")).orderBy("offset_hours")
 
 
 def lag_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lag-by-measure report: one row per lag, cr x 100 as int per measure."""
-    return correlate.lag_report(lag_sweep(spark, data_dir))
+    """Lag-by-measure report: one row per lag, cr x 100 as int per measure; written as a table."""
+    report = common.write_table(spark, correlate.lag_report(lag_sweep(spark, data_dir)), "lag_field_report")
+    return report.orderBy("offset_hours")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +66,61 @@ def best_lag_per_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate.best_lag(lag_sweep(spark, data_dir))
 
 
+def lag_sweep_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag sweep per calendar month of the reading, with the month's best lag per measure marked.
+
+    Shows whether air quality follows the weather faster in some seasons than in others.
+    Lags whose coefficients differ by no more than rounding count as equal; of these the
+    shortest is best.
+    """
+    targets = common.cleaned_targets(spark, data_dir).withColumn("month", F.trunc("ts", "month"))
+    sweep = correlate.lagged_correlations(
+        common.cleaned_observations(spark, data_dir), targets, common.city_links(spark, data_dir),
+        common.SWEEP_OFFSETS, target_group=["month"], report_time=False,
+    )
+    series = Window.partitionBy("month", "y")
+    near_best = F.coalesce(F.abs("cr") >= F.max(F.abs("cr")).over(series) - 1e-9, F.lit(False))
+    rank = F.row_number().over(series.orderBy(F.desc("_near"), F.abs("offset_hours"), "offset_hours"))
+    return sweep.withColumn("_near", near_best).withColumn("best", F.col("_near") & (rank == 1)).select(
+        "month", "offset_hours", "y", "cr", "n", "best")
+
+
+def chosen_fields_lag_sweep(spark: SparkSession, data_dir: str, fields: Sequence[str] = ("temp", "windSpd", "humidity")) -> DataFrame:
+    """Lag sweep of the named measures only; the others are listed without a coefficient.
+
+    Names that are no measure are ignored; an empty list means all measures.  The
+    correlations among air quality and the chosen measures are written beside it, as the
+    table ``chosen_fields_matrix``.
+    """
+    chosen = [f for f in JOINED_ORDER if f in fields or not fields]
+    obs, targets = common.cleaned_observations(spark, data_dir), common.cleaned_targets(spark, data_dir)
+    links = common.city_links(spark, data_dir)
+    common.write_table(spark, correlate.lagged_matrix(obs, targets, links, [0], "aqi", chosen), "chosen_fields_matrix")
+    sweep = common.write_table(spark, correlate.lagged_correlations(
+        obs, targets, links, common.SWEEP_OFFSETS, fields=chosen).select(*correlate.CORRELATION_COLUMNS), "chosen_fields_sweep")
+    others = F.array(*[F.lit(f) for f in JOINED_ORDER if f not in chosen]).cast("array<string>")
+    unasked = sweep.filter("flag = 1").withColumn("y", F.explode(others))
+    return sweep.unionByName(unasked)
+
+
+SECTORS = ["N", "NE", "E", "SE", "S", "SW", "W", "NW"]
+
+
+def pollution_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Air quality of each city by the compass sector the wind came from.
+
+    Only directions that a station reported count, not filled ones.
+    """
+    reported = common.masked_observations(spark, data_dir).filter("windDir BETWEEN 0 AND 360").select(
+        F.col("source_file").alias("obs_file"), F.col("line_no").alias("obs_line"))
+    sector = F.element_at(F.array(*[F.lit(s) for s in SECTORS]), (F.floor((F.col("windDir") + 22.5) / 45) % 8 + 1).cast("int"))
+    rose = (common.pairs(spark, data_dir).join(reported, ["obs_file", "obs_line"], "left_semi")
+            .groupBy("cityName", sector.alias("sector"))
+            .agg(F.count(F.lit(1)).alias("pairs"), F.avg("aqi").alias("mean_aqi"), F.avg("windSpd").alias("mean_windSpd")))
+    share = F.col("pairs") / F.sum("pairs").over(Window.partitionBy("cityName"))
+    return rose.select("cityName", "sector", "pairs", share.alias("share"), "mean_aqi", "mean_windSpd")
+
+
 def city_lag_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag sweep per city (cityName as written)."""
     out = _sweep(spark, data_dir, common.SWEEP_OFFSETS, target_group=["cityName"], report_time=False)
@@ -84,7 +145,7 @@ def per_station_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations that pair with no reading, with the reason."""
     return align.unmatched_observations(
-        common.cleaned_observations(spark, data_dir), common.cleaned_targets(spark, data_dir),
+        common.masked_observations(spark, data_dir), common.unfilled_targets(spark, data_dir),
         common.city_links(spark, data_dir),
     )
 

@@ -15,8 +15,13 @@ def decoded_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of every archive file that decodes completely, numbered from 1 per file."""
-    return archives.archive_lines(decoded_archives(spark, data_dir))
+    """Lines of every archive file that decodes completely, numbered from 1 per file.
+
+    Files that do not are listed in a table of their own, ``archive_failures``.
+    """
+    decoded = common.write_table(spark, decoded_archives(spark, data_dir), "archive_decoded")
+    common.write_table(spark, archives.archive_failures(decoded), "archive_failures")
+    return archives.archive_lines(decoded)
 
 
 def archive_read_failures(spark: SparkSession, data_dir: str) -> DataFrame:

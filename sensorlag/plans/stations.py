@@ -44,7 +44,7 @@ def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("usaf", "year", "month").agg(F.max("reported").alias("claimed"))
     )
     observed = (
-        common.cleaned_observations(spark, data_dir)
+        common.masked_observations(spark, data_dir)
         .groupBy(F.col("stationId").alias("usaf"), F.year("ts").alias("year"), F.month("ts").alias("month"))
         .agg(F.count(F.lit(1)).alias("observed"))
     )
