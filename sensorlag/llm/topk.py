@@ -131,7 +131,7 @@ def top_k(vectors: DataFrame, is_query: Column, *, vec_id: str = "vec_id", embed
             found = np.array(list(block.best(ids, queries_here, k)), np.int64).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([pa.array(found[:, c]) for c in range(3)], ["query_id", "vec_id", "score"])
 
-    found = (candidates.unionAll(queries).repartition(blocks, "block").sortWithinPartitions("block", "group")
+    found = (candidates.unionAll(queries).repartitionById(blocks, F.col("block").cast("int")).sortWithinPartitions("block", "group")
              .mapInArrow(search, "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
