@@ -148,7 +148,7 @@ def write_archive(pages: DataFrame, folder: str, *, page_id: str = "page_id", ur
                         F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("refers_to"))
     notices = revisits(pages).select("page_id", F.lit(0).alias("is_page"), F.lit(None).cast("string").alias("url"),
                                      F.lit(None).cast("binary").alias("payload"), "digest", "refers_to")
-    ordered = (rows.unionAll(notices).withColumn("shard", shard_of("page_id")).repartition(4 * (len(cuts) + 1), "shard")
+    ordered = (rows.unionAll(notices).withColumn("shard", shard_of("page_id")).repartitionById(len(cuts) + 1, F.col("shard").cast("int"))
                .sortWithinPartitions("shard", "page_id", "is_page", "url", "payload"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
