@@ -64,14 +64,16 @@ def rolling_target_means(spark: SparkSession, data_dir: str, hours: int = 24) ->
     """At each reading: count and mean of the city's readings in ``(ts - hours, ts]``.
 
     A range frame over seconds since epoch; readings tied on ts are peers, so each sees
-    its repeats.  A city holds about one reading per hour, so its series stays small.
+    its repeats.  Every reading also goes into the later days whose windows reach back to
+    it, so a task sorts a city's day and the hours before it, never the whole series.
     """
-    t = common.cleaned_targets(spark, data_dir).withColumn("_s", _seconds("ts"))
-    w = Window.partitionBy("cityName").orderBy("_s").rangeBetween(-(hours * 3600 - 1), 0)
-    return t.select(
-        "source_file", "line_no", "cityName", "ts",
-        F.count(F.lit(1)).over(w).alias("n"), F.avg("aqi").over(w).alias("mean_24h"),
-    )
+    day, second = 86_400, _seconds("ts")
+    t = common.cleaned_targets(spark, data_dir).withColumn("_s", second)
+    own, reach = F.floor(F.col("_s") / day), F.floor((F.col("_s") + hours * 3600 - 1) / day)
+    t = t.withColumn("_own", own).withColumn("_day", F.explode(F.sequence(own, reach)))
+    w = Window.partitionBy("cityName", "_day").orderBy("_s").rangeBetween(-(hours * 3600 - 1), 0)
+    windows = t.withColumns({"n": F.count(F.lit(1)).over(w), "mean_24h": F.avg("aqi").over(w)})
+    return windows.filter("_own = _day").select("source_file", "line_no", "cityName", "ts", "n", "mean_24h")
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
