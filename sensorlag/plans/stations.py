@@ -56,15 +56,21 @@ def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def city_centres(catalogue: DataFrame, ring: str = "100km") -> DataFrame:
+RINGS = ["100km", "300km", "600km", "1000km", "ocean"]
+
+
+def city_centres(catalogue: DataFrame) -> DataFrame:
     """Estimated city location: the spherical centroid of the stations in its innermost ring.
 
-    The catalogue has no city coordinates; stations within 100 km surround the city, so
-    their mean unit vector is a stable estimate.
+    The catalogue has no city coordinates; stations of a ring surround the city, so their
+    mean unit vector is an estimate, the better the smaller the ring.  Every city takes the
+    innermost ring that has a station with coordinates.
     """
-    pts = catalogue.filter(
-        (F.col("ring") == ring) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    )
+    located = catalogue.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    place = F.coalesce(F.array_position(F.array(*[F.lit(r) for r in RINGS]), F.col("ring")), F.lit(0))
+    located = located.withColumn("_ring", F.when(place > 0, place).otherwise(len(RINGS) + 1))
+    innermost = located.groupBy("city").agg(F.min("_ring").alias("_ring"))
+    pts = located.join(innermost, ["city", "_ring"])
     lat, lon = F.radians("latitude"), F.radians("longitude")
     agg = pts.groupBy("city").agg(
         F.avg(F.cos(lat) * F.cos(lon)).alias("x"), F.avg(F.cos(lat) * F.sin(lon)).alias("y"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlag.layouts import MEASURES
-from sensorlag.plans import analysis, common, features, modeling, views
+from sensorlag.plans import analysis, common, features, modeling, stations, views
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +65,17 @@ def test_default_sql_takes_the_earliest_rows(spark, sf0001, sf001):
         times = common.masked_observations(spark, folder).select("ts").join(common.unfilled_targets(spark, folder).select("ts"), "ts")
         earliest = [r.ts for r in times.orderBy("ts").limit(views.DEFAULT_CAP).collect()]
         assert [r.ts for r in views.capped_sql(spark, folder).collect()] == earliest
+
+
+def test_city_centre_needs_no_inner_ring(spark):
+    rows = [("a", "100km", 10.0, 20.0), ("a", "300km", 50.0, 60.0), ("b", "600km", 0.0, 10.0), ("b", "600km", 0.0, 20.0),
+            ("b", "100km", None, 5.0), ("c", None, 1.0, 2.0)]
+    catalogue = spark.createDataFrame(rows, "city string, ring string, latitude double, longitude double")
+    got = {r.city: (round(r.city_lat, 6), round(r.city_lon, 6)) for r in stations.city_centres(catalogue).collect()}
+    assert got == {"a": (10.0, 20.0), "b": (0.0, 15.0), "c": (1.0, 2.0)}
+
+
+def test_city_weather_by_distance(spark, sf0001):
+    rows = stations.city_distance_features(spark, sf0001).toPandas()
+    assert len(rows) and not rows.duplicated(["cityName", "hour"]).any()
+    assert (rows["stations"] > 0).all() and (rows["mean_distance_km"] >= 0).all()
