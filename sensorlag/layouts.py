@@ -57,8 +57,26 @@ class TargetLayout:
         return max(self.city, self.when, self.value) + 1
 
 
+@dataclass(frozen=True)
+class PrecipitationLayout:
+    """Where each value sits in a precipitation report line."""
+
+    min_fields: int = 7
+    station: int = 0
+    date: int = 2
+    time: int = 3
+    period: int = 4
+    depth: int = 5
+    longest_period: int = 98
+    depth_missing: float = 9999.0
+
+
 OBSERVATIONS = ObservationLayout()
 TARGETS = TargetLayout()
+PRECIPITATION = PrecipitationLayout()
+
+# Comma-separated list of places: name, then latitude and longitude in decimal degrees.
+PLACE_NAME, PLACE_LATITUDE, PLACE_LONGITUDE = 0, 2, 3
 
 # Fixed-width station catalogue and report-count files: name -> (1-based start, length).
 CATALOGUE_COLUMNS = {

@@ -19,6 +19,8 @@ from sensorlag.functions.stats import pair_count, pearson, scaled_int
 from sensorlag.layouts import JOINED_ORDER
 from sensorlag.operators import moments
 
+# Grouping columns whose number of values does not grow with the data.
+FEW_VALUED = {"ring", "item"}
 CORRELATION_COLUMNS = ["offset_hours", "x", "y", "cr", "flag", "n"]
 
 
@@ -156,7 +158,7 @@ def lagged_correlations(
     joined = o_sum.join(t_sum.drop("ts"), on=["city", "obs_ts"])
     groups = ["offset_hours", *obs_group, *target_group]
     pair_m = moments.product_moments(joined, target, fields, groups)
-    few_groups = not target_group and set(obs_group) <= {"ring"}
+    few_groups = not target_group and set(obs_group) <= FEW_VALUED
     merged = moments.merged_correlations(pair_m, groups, target, fields, few_groups)
     entries = [(target, "ts", None, "n", 1)] if report_time else []
     entries += [(target, f, f"r_{f}", "n", 0) for f in fields]

@@ -32,10 +32,10 @@ class ForestSettings:
     seed: int = 42
 
 
-def feature_table(pairs: DataFrame, features: Sequence[str] = FEATURE_ORDER) -> DataFrame:
-    """Label ``aqi`` and the features as doubles in model order, keeping the pair key and ts."""
+def feature_table(pairs: DataFrame, features: Sequence[str] = FEATURE_ORDER, keep: Sequence[str] = ()) -> DataFrame:
+    """Label ``aqi`` and the features as doubles in model order, keeping the pair key, ts and ``keep``."""
     return pairs.select(
-        *PAIR_KEY, "ts", F.col("aqi").cast("double").alias("label"),
+        *PAIR_KEY, "ts", *keep, F.col("aqi").cast("double").alias("label"),
         *[F.col(f).cast("double").alias(f) for f in features],
     )
 

@@ -18,6 +18,9 @@ from sensorlag.layouts import (
     INVENTORY_COLUMNS,
     INVENTORY_COUNT_WIDTH,
     INVENTORY_FIRST_COUNT_COLUMN,
+    PLACE_LATITUDE,
+    PLACE_LONGITUDE,
+    PLACE_NAME,
 )
 
 # stations/<city>/<city>-<ring>/<file>: the ring folder repeats the city name.
@@ -124,6 +127,18 @@ def first_listing(catalogue: DataFrame) -> DataFrame:
     return best.select("usaf", F.col("s.latitude").alias("latitude"), F.col("s.longitude").alias("longitude"))
 
 
+def parse_cities(lines: DataFrame) -> DataFrame:
+    """``(city, city_lat, city_lon)`` from a place list; the name trimmed and in lower case.
+
+    Of several lines of a city the one with the smallest (source_file, line_no) counts.
+    """
+    parts = F.split("line", ",")
+    first = lines.groupBy(F.lower(F.trim(F.get(parts, PLACE_NAME))).alias("city")).agg(F.min(F.struct(
+        "source_file", "line_no", _decimal(F.trim(F.get(parts, PLACE_LATITUDE))).alias("lat"),
+        _decimal(F.trim(F.get(parts, PLACE_LONGITUDE))).alias("lon"))).alias("_first"))
+    return first.select("city", F.col("_first.lat").alias("city_lat"), F.col("_first.lon").alias("city_lon"))
+
+
 def _unit_cell(df: DataFrame, cell_km: float, radius_km: float) -> DataFrame:
     lat, lon = F.radians("latitude"), F.radians("longitude")
     xyz = {

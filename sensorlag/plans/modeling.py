@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -124,6 +125,23 @@ def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def latest_weather(obs: DataFrame, targets: DataFrame, links: DataFrame, hours: int) -> DataFrame:
+    """On-the-hour observations of the last ``hours`` hours, once per city they stand for."""
+    last = obs.agg(F.max("ts")).first()[0]
+    start = F.timestamp_add("HOUR", F.lit(-hours), timestamp_literal(last)) if last else F.lit(None).cast("timestamp_ntz")
+    recent = obs.filter((F.col("ts") > start) & (F.minute("ts") == 0) & (F.second("ts") == 0))
+    names = targets.select("cityName", F.lower("cityName").alias("city")).distinct()
+    return recent.join(links, on="stationId").join(names, on="city").select(
+        "cityName", "ts", *[F.col(m).cast("double").alias(m) for m in MEASURES])
+
+
+def forecast_hours(fitted: PipelineModel, weather: DataFrame, lead_hours: int) -> DataFrame:
+    """``(cityName, ts, reports, predicted_aqi)`` for each hour ``lead_hours`` after an hour of weather."""
+    return fitted.transform(weather).groupBy(
+        "cityName", F.timestamp_add("HOUR", F.lit(lead_hours), F.col("ts")).alias("ts"),
+    ).agg(F.count(F.lit(1)).alias("reports"), F.avg("prediction").alias("predicted_aqi"))
+
+
 def next_day_forecast(spark: SparkSession, data_dir: str, horizon_hours: int = 24) -> DataFrame:
     """Forecast each city's readings for the ``horizon_hours`` after the weather ends.
 
@@ -133,27 +151,67 @@ def next_day_forecast(spark: SparkSession, data_dir: str, horizon_hours: int = 2
     obs = common.write_table(spark, common.cleaned_observations(spark, data_dir), "observations")
     targets = common.cleaned_targets(spark, data_dir)
     links = common.city_links(spark, data_dir)
-    pairs = align.pair_series(obs, targets, links, [horizon_hours])
-    split = split_features(spark, model.feature_table(pairs))
+    split = split_features(spark, model.feature_table(align.pair_series(obs, targets, links, [horizon_hours])))
+    if split.filter("is_train").isEmpty():
+        return spark.createDataFrame([], "cityName string, ts timestamp_ntz, reports bigint, predicted_aqi double")
     fitted, _ = fit_forest(spark, split)
+    return forecast_hours(fitted, latest_weather(obs, targets, links, horizon_hours), horizon_hours)
+
+
+def best_running_days(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
+    """Rank each city's next ``days`` days by forecast air quality, cleanest first.
 
+    Each day has a forest of its own, trained on readings that many days after the
+    weather; all score the last day of weather.  A day without training rows is left out.
+    """
+    obs = common.write_table(spark, common.cleaned_observations(spark, data_dir), "observations")
+    targets = common.write_table(spark, common.cleaned_targets(spark, data_dir), "targets")
+    links = common.city_links(spark, data_dir)
+    pairs = align.pair_series(obs, targets, links, [24 * d for d in range(1, days + 1)])
+    split = split_features(spark, model.feature_table(pairs, keep=["offset_hours"]))
+    weather = common.write_table(spark, latest_weather(obs, targets, links, 24), "latest_weather")
     last = obs.agg(F.max("ts")).first()[0]
-    if last is None:
-        schema = "cityName string, ts timestamp_ntz, reports bigint, predicted_aqi double"
-        return spark.createDataFrame([], schema)
-    window_start = F.timestamp_add("HOUR", F.lit(-horizon_hours), timestamp_literal(last))
-    recent = obs.filter(
-        (F.col("ts") > window_start) & (F.minute("ts") == 0) & (F.second("ts") == 0)
-    )
-    names = targets.select("cityName", F.lower("cityName").alias("city")).distinct()
-    to_score = recent.join(links, on="stationId").join(names, on="city").select(
-        "cityName", F.timestamp_add("HOUR", F.lit(horizon_hours), F.col("ts")).alias("ts"),
-        *[F.col(m).cast("double").alias(m) for m in MEASURES],
-    )
-    scored = fitted.transform(to_score)
-    return scored.groupBy("cityName", "ts").agg(
-        F.count(F.lit(1)).alias("reports"), F.avg("prediction").alias("predicted_aqi"),
-    )
+    found = spark.createDataFrame([], "cityName string, days_ahead int, from_ts timestamp_ntz, hours bigint, predicted_aqi double")
+    for day in range(1, days + 1):
+        known = split.filter(F.col("offset_hours") == 24 * day)
+        if known.filter("is_train").isEmpty():
+            continue
+        fitted, _ = fit_forest(spark, known)
+        found = found.unionByName(forecast_hours(fitted, weather, 24 * day).groupBy("cityName").agg(
+            F.lit(day).alias("days_ahead"), timestamp_literal(last + timedelta(days=day - 1)).alias("from_ts"),
+            F.count(F.lit(1)).alias("hours"), F.avg("predicted_aqi").alias("predicted_aqi")))
+    order = Window.partitionBy("cityName").orderBy("predicted_aqi", "days_ahead")
+    return found.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+BACKTEST_LEADS = [6, 12, 24, 48, 72]
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, leads: Sequence[int] = BACKTEST_LEADS) -> DataFrame:
+    """The forest's error at each lead, tested on later times than it was trained on.
+
+    Readings of the first 70% of the covered time train; forecasts made after it are
+    tested.  Pairs that reach across the cut are left out, so no forecast knows the future.
+    """
+    obs = common.write_table(spark, common.cleaned_observations(spark, data_dir), "observations")
+    targets = common.write_table(spark, common.cleaned_targets(spark, data_dir), "targets")
+    first, last = obs.agg(F.min("ts")).first()[0], targets.agg(F.max("ts")).first()[0]
+    schema = "lead_hours int, train_rows bigint, test_rows bigint, test_mse double, baseline_mse double"
+    found = []
+    if first and last:
+        cut = timestamp_literal(first + (last - first) * 7 / 10)
+        made_at = F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("ts"))
+        pairs = align.pair_series(obs, targets, common.city_links(spark, data_dir), leads)
+        sides = model.feature_table(pairs, keep=["offset_hours"]).withColumn(
+            "is_train", F.when(F.col("ts") < cut, True).when(made_at >= cut, False)).dropna(subset=["is_train"])
+        sides = common.write_table(spark, sides, "backtest_features")
+        sizes = {(r["offset_hours"], r["is_train"]) for r in sides.select("offset_hours", "is_train").distinct().collect()}
+        for lead in leads:
+            if {(lead, True), (lead, False)} <= sizes:
+                known = sides.filter(F.col("offset_hours") == lead)
+                fitted, _ = fit_forest(spark, known)
+                found.append((lead, *model.evaluate(fitted, known.filter("is_train"), known.filter("NOT is_train")).first()))
+    return spark.createDataFrame(found, schema)
 
 
 def observe_correlate_train(spark: SparkSession, data_dir: str) -> DataFrame:

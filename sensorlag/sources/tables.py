@@ -15,6 +15,8 @@ AQI_LINES = "aqi_lines"
 STATION_LINES = "station_lines"
 INVENTORY_LINES = "inventory_lines"
 OBS_ARCHIVES = "obs_archives"
+PRECIP_LINES = "precip_lines"
+CITY_LINES = "city_lines"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,5 +44,13 @@ def inventory_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, INVENTORY_LINES, ["source_file", "line_no", "line"])
 
 
+def precipitation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, PRECIP_LINES, ["source_file", "line_no", "line"])
+
+
+def city_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CITY_LINES, ["source_file", "line_no", "line"])
+
+
 def archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, OBS_ARCHIVES, ["path", "modified_at", "content"])

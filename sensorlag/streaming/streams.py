@@ -95,6 +95,11 @@ def current_readings(spark: SparkSession, state_root: str) -> DataFrame:
 
 # -- hourly station means with late data dropped ---------------------------------------------
 
+def arrival_order() -> list[F.Column]:
+    """Files arrive in order of landing time, those of unknown time first, then by name."""
+    return [F.col("landed_at").asc_nulls_first(), F.col("source_file")]
+
+
 def start_hourly_station_means(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                                delay_hours: int = 6, files_per_trigger: int = 1,
                                available_now: bool = True) -> StreamingQuery:
@@ -116,22 +121,28 @@ def start_hourly_station_means(spark: SparkSession, landing: str, state_root: st
         marks, seen = committed_before(name, "marks"), committed_before(name, "rows")
         newest = None if marks is None else marks.agg(F.max("max_ts")).first()[0]
         rows = ingest.distinct_lines(ingest.valid_observations(batch))
-        files = batch.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-        files = files.join(rows.groupBy("source_file").agg(F.max("ts").alias("max_ts")), "source_file")
+        files = batch.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"))
+        files = files.join(rows.groupBy("source_file").agg(F.max("ts").alias("max_ts")), "source_file", "left")
         # One row per file of this micro-batch: the newest report time before it arrived.
-        earlier = Window.orderBy(F.col("landed_at").asc_nulls_first(), "source_file").rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.orderBy(*arrival_order()).rowsBetween(Window.unboundedPreceding, -1)
         before = F.greatest(F.max("max_ts").over(earlier), timestamp_literal(newest) if newest else F.lit(None).cast("timestamp_ntz"))
-        files = files.select("source_file", F.timestamp_add("HOUR", F.lit(-delay_hours), before).alias("_mark"))
+        files = files.withColumn("watermark", F.timestamp_add("HOUR", F.lit(-delay_hours), before)).persist()
         if seen is not None:
             rows = rows.join(seen.select("source_file", "line_no"), on=["source_file", "line_no"], how="left_anti")
         hour_end = F.timestamp_add("HOUR", F.lit(1), hour_floor("ts"))
-        staged = rows.join(files, "source_file").withColumn("_late", F.coalesce(hour_end <= F.col("_mark"), F.lit(False))).drop("_mark").persist()
+        staged = rows.join(files.select("source_file", "watermark"), "source_file").withColumn(
+            "_late", F.coalesce(hour_end <= F.col("watermark"), F.lit(False))).persist()
+        behind = F.when(F.col("_late"), F.timestamp_diff("MINUTE", F.col("ts"), F.col("watermark")))
         try:
-            staged.filter(~F.col("_late")).drop("_late").write.mode("overwrite").parquet(f"{state_root}/rows/batch={name}")
-            staged.groupBy("source_file").agg(F.count_if("_late").alias("late_rows"), F.max("ts").alias("max_ts")).write.mode(
+            staged.filter(~F.col("_late")).drop("_late", "watermark").write.mode("overwrite").parquet(f"{state_root}/rows/batch={name}")
+            counts = staged.groupBy("source_file").agg(
+                F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late_rows"),
+                F.max(behind).alias("max_behind_minutes"), F.avg(behind).alias("mean_behind_minutes"))
+            files.join(counts, "source_file", "left").fillna(0, ["rows", "late_rows"]).write.mode(
                 "overwrite").parquet(f"{state_root}/marks/batch={name}")
         finally:
             staged.unpersist()
+            files.unpersist()
         log.commit(name)
 
     return _run(line_stream(spark, landing, files_per_trigger), handle, checkpoint, available_now)
@@ -146,11 +157,14 @@ def hourly_station_means(spark: SparkSession, state_root: str) -> DataFrame:
     )
 
 
-def late_rows(spark: SparkSession, state_root: str) -> DataFrame:
-    """Late reports left out, per file (the side table)."""
+def late_row_audit(spark: SparkSession, state_root: str) -> DataFrame:
+    """Per arrived file: its rows, how many of them came too late, and how far behind the watermark they were."""
     committed = sorted(maintenance.CommitLog(spark, f"{state_root}/_log").committed())
-    return spark.read.parquet(f"{state_root}/marks").filter(F.col("batch").isin(committed)).select(
-        "batch", "source_file", "late_rows")
+    files = spark.read.parquet(f"{state_root}/marks").filter(F.col("batch").isin(committed))
+    order = Window.orderBy("batch", *arrival_order())  # one row per file
+    return files.select(
+        "source_file", F.row_number().over(order).cast("long").alias("arrival"), "watermark", "rows", "late_rows",
+        F.col("max_behind_minutes").cast("long").alias("max_behind_minutes"), "mean_behind_minutes")
 
 
 # -- lag-sweep correlations over both streams -----------------------------------------------------

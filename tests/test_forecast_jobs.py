@@ -79,3 +79,29 @@ def test_city_weather_by_distance(spark, sf0001):
     rows = stations.city_distance_features(spark, sf0001).toPandas()
     assert len(rows) and not rows.duplicated(["cityName", "hour"]).any()
     assert (rows["stations"] > 0).all() and (rows["mean_distance_km"] >= 0).all()
+
+
+def test_running_days_are_ranked(spark, sf0001):
+    last = common.masked_observations(spark, sf0001).agg(F.max("ts")).first()[0]
+    rows = modeling.best_running_days(spark, sf0001).toPandas()
+    assert len(rows) and not rows.duplicated(["cityName", "days_ahead"]).any()
+    assert (rows["from_ts"] == last + pd.to_timedelta(rows["days_ahead"] - 1, "D")).all() and rows["hours"].between(1, 24).all()
+    for _, city in rows.groupby("cityName"):
+        ordered = city.sort_values(["predicted_aqi", "days_ahead"])
+        assert list(ordered["rank"]) == list(range(1, len(city) + 1))
+    one_day = modeling.next_day_forecast(spark, sf0001).groupBy("cityName").agg(F.avg("predicted_aqi")).collect()
+    tomorrow = rows[rows["days_ahead"] == 1].set_index("cityName")["predicted_aqi"]
+    assert dict(tomorrow) == {city: pytest.approx(mean, rel=0.2) for city, mean in one_day}
+
+
+def test_backtest_never_sees_the_future(spark, sf001):
+    pairs = common.pairs(spark, sf001, modeling.BACKTEST_LEADS).select("offset_hours", "ts").toPandas()
+    first = common.masked_observations(spark, sf001).agg(F.min("ts")).first()[0]
+    last = common.unfilled_targets(spark, sf001).agg(F.max("ts")).first()[0]
+    cut = first + (last - first) * 7 / 10
+    want = {}
+    for lead, group in pairs.groupby("offset_hours"):
+        made_at = group["ts"] - pd.Timedelta(hours=lead)
+        want[lead] = (int((group["ts"] < cut).sum()), int((made_at >= cut).sum()))
+    got = {r.lead_hours: (r.train_rows, r.test_rows) for r in modeling.forecast_backtest(spark, sf001).collect()}
+    assert got == {lead: sizes for lead, sizes in want.items() if all(sizes)} and got
