@@ -1,4 +1,8 @@
-"""Jobs that align the cleaned series and correlate weather with air quality."""
+"""Jobs that align the cleaned series and correlate weather with air quality.
+
+Those that take ``cleaned_dir`` read both series from a folder that
+``cleaning.ingest_series`` filled; without it they clean the delivered lines first.
+"""
 
 from __future__ import annotations
 
@@ -15,26 +19,26 @@ from sensorlag.plans import common
 MATRIX_FIELDS = ["aqi", *JOINED_ORDER]
 
 
-def aligned_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_join(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Each observation paired with its cities' readings at the same time."""
-    return common.pairs(spark, data_dir, [0]).select(*align.PAIR_COLUMNS)
+    return common.pairs(spark, data_dir, [0], cleaned_dir).select(*align.PAIR_COLUMNS)
 
 
-def _sweep(spark: SparkSession, data_dir: str, offsets, links=None, **groups) -> DataFrame:
+def _sweep(spark: SparkSession, data_dir: str, offsets, links=None, cleaned_dir: str | None = None, **groups) -> DataFrame:
     return correlate.lagged_correlations(
-        common.cleaned_observations(spark, data_dir), common.cleaned_targets(spark, data_dir),
+        common.cleaned_observations(spark, data_dir, cleaned_dir), common.cleaned_targets(spark, data_dir, cleaned_dir),
         links if links is not None else common.city_links(spark, data_dir), offsets, **groups,
     )
 
 
-def target_field_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_field_correlations(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Zero-lag Pearson r of air quality against each joined column."""
-    return _sweep(spark, data_dir, [0]).select(*correlate.CORRELATION_COLUMNS)
+    return _sweep(spark, data_dir, [0], cleaned_dir=cleaned_dir).select(*correlate.CORRELATION_COLUMNS)
 
 
-def lag_sweep(spark: SparkSession, data_dir: str, offsets=common.SWEEP_OFFSETS) -> DataFrame:
+def lag_sweep(spark: SparkSession, data_dir: str, offsets=common.SWEEP_OFFSETS, cleaned_dir: str | None = None) -> DataFrame:
     """Target correlations at every lag in ``offsets``, from per-(city, time) summaries."""
-    return _sweep(spark, data_dir, offsets).select(*correlate.CORRELATION_COLUMNS)
+    return _sweep(spark, data_dir, offsets, cleaned_dir=cleaned_dir).select(*correlate.CORRELATION_COLUMNS)
 
 
 def lag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,24 +50,24 @@ def lag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("offset_hours", F.col("n").alias("pairs")).orderBy("offset_hours")
 
 
-def lag_field_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def lag_field_report(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Lag-by-measure report: one row per lag, cr x 100 as int per measure; written as a table."""
-    report = common.write_table(spark, correlate.lag_report(lag_sweep(spark, data_dir)), "lag_field_report")
+    report = common.write_table(spark, correlate.lag_report(lag_sweep(spark, data_dir, cleaned_dir=cleaned_dir)), "lag_field_report")
     return report.orderBy("offset_hours")
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Pairwise r among air quality and the six measures at zero lag (42 rows)."""
     out = correlate.lagged_matrix(
-        common.cleaned_observations(spark, data_dir), common.cleaned_targets(spark, data_dir),
+        common.cleaned_observations(spark, data_dir, cleaned_dir), common.cleaned_targets(spark, data_dir, cleaned_dir),
         common.city_links(spark, data_dir), [0], MATRIX_FIELDS[0], MATRIX_FIELDS[1:],
     )
     return out.select(*correlate.CORRELATION_COLUMNS)
 
 
-def best_lag_per_field(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_lag_per_field(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """For each measure, the lag at which it tracks air quality most strongly."""
-    return correlate.best_lag(lag_sweep(spark, data_dir))
+    return correlate.best_lag(lag_sweep(spark, data_dir, cleaned_dir=cleaned_dir))
 
 
 def lag_sweep_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,24 +125,24 @@ def pollution_wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     return rose.select("cityName", "sector", "pairs", share.alias("share"), "mean_aqi", "mean_windSpd")
 
 
-def city_lag_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_lag_sweep(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Lag sweep per city (cityName as written)."""
-    out = _sweep(spark, data_dir, common.SWEEP_OFFSETS, target_group=["cityName"], report_time=False)
+    out = _sweep(spark, data_dir, common.SWEEP_OFFSETS, target_group=["cityName"], report_time=False, cleaned_dir=cleaned_dir)
     return out.select("cityName", "offset_hours", "y", "cr", "n")
 
 
-def ring_lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def ring_lag_correlations(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Lag sweep per distance ring of the reporting station around the reading's city.
 
     A station listed in two rings of a city counts in both."""
     out = _sweep(spark, data_dir, common.SWEEP_OFFSETS, links=common.ring_links(spark, data_dir),
-                 obs_group=["ring"], report_time=False)
+                 obs_group=["ring"], report_time=False, cleaned_dir=cleaned_dir)
     return out.select("ring", "offset_hours", "y", "cr", "n")
 
 
-def per_station_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def per_station_correlations(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Zero-lag correlations station by station."""
-    out = _sweep(spark, data_dir, [0], obs_group=["stationId"], report_time=False)
+    out = _sweep(spark, data_dir, [0], obs_group=["stationId"], report_time=False, cleaned_dir=cleaned_dir)
     return out.select("stationId", "y", "cr", "n")
 
 

@@ -17,6 +17,8 @@ SWEEP_OFFSETS = list(range(-12, 13))
 # one reading an hour, so a week does.
 OBSERVATION_BUCKET_HOURS = 24
 TARGET_BUCKET_HOURS = 24 * 7
+# Names of the cleaned tables within a folder of cleaned series.
+CLEAN_OBSERVATIONS, CLEAN_TARGETS = "observations", "targets"
 
 
 def fill_observations(typed: DataFrame, bucket_hours: int = OBSERVATION_BUCKET_HOURS) -> DataFrame:
@@ -29,21 +31,28 @@ def fill_targets(typed: DataFrame, bucket_hours: int = TARGET_BUCKET_HOURS) -> D
     return fill_gaps(typed, ["cityName"], ["aqi"], bucket_hours=bucket_hours).select(*ingest.TARGET_COLUMNS)
 
 
-def cleaned_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaned_observations(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
     """Validated, typed, masked and gap-filled observations.
 
+    With ``cleaned_dir``, a folder that ``cleaning.ingest_series`` filled, they are read
+    from there and no delivered line is parsed.
+
     The typed rows are written once (a tenth of the raw text's width) before filling:
     the fill reads its input twice (rows and per-bucket summary), and reading narrow
     Parquet twice is far cheaper than parsing the wide delivered lines twice.  The write
     also cuts the lineage, so a lost executor never sends the job back to the raw text.
     """
+    if cleaned_dir:
+        return spark.read.parquet(f"{cleaned_dir}/{CLEAN_OBSERVATIONS}")
     typed = write_table(spark, ingest.valid_observations(tables.observation_lines(spark, data_dir)),
                         "observations_typed")
     return fill_observations(typed)
 
 
-def cleaned_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated, typed, masked and gap-filled air-quality readings (lazy)."""
+def cleaned_targets(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
+    """Validated, typed, masked and gap-filled air-quality readings (lazy), or those of ``cleaned_dir``."""
+    if cleaned_dir:
+        return spark.read.parquet(f"{cleaned_dir}/{CLEAN_TARGETS}")
     return fill_targets(ingest.valid_targets(tables.target_lines(spark, data_dir)))
 
 
@@ -67,10 +76,10 @@ def ring_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_memberships(tables.station_lines(spark, data_dir)).filter("ring IS NOT NULL")
 
 
-def pairs(spark: SparkSession, data_dir: str, offsets: Sequence[int] = (0,)) -> DataFrame:
+def pairs(spark: SparkSession, data_dir: str, offsets: Sequence[int] = (0,), cleaned_dir: str | None = None) -> DataFrame:
     """Observation-reading pairs at each lag in ``offsets``."""
     return align.pair_series(
-        cleaned_observations(spark, data_dir), cleaned_targets(spark, data_dir),
+        cleaned_observations(spark, data_dir, cleaned_dir), cleaned_targets(spark, data_dir, cleaned_dir),
         city_links(spark, data_dir), offsets,
     )
 

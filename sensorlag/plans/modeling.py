@@ -19,9 +19,12 @@ from sensorlag.session import new_run_dir
 STRONG_CR = 0.1
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled training rows from the zero-lag pairs, features in model order."""
-    return model.feature_table(common.pairs(spark, data_dir, [0]))
+def feature_table(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None) -> DataFrame:
+    """Labelled training rows from the zero-lag pairs, features in model order.
+
+    With ``cleaned_dir`` both series come from a folder that ``cleaning.ingest_series`` filled.
+    """
+    return model.feature_table(common.pairs(spark, data_dir, [0], cleaned_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,27 +47,31 @@ def fit_forest(spark: SparkSession, split: DataFrame, features: Sequence[str] =
     return fitted, path
 
 
-def _trained(spark: SparkSession, data_dir: str):
-    split = split_features(spark, feature_table(spark, data_dir))
-    fitted, _ = fit_forest(spark, split)
-    return split, fitted
+def _trained(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None, model_dir: str | None = None):
+    """The split rows and the forest: the one saved in ``model_dir``, or one fitted on the training rows."""
+    split = split_features(spark, feature_table(spark, data_dir, cleaned_dir))
+    return split, PipelineModel.load(model_dir) if model_dir else fit_forest(spark, split)[0]
+
 
+def forest_train_evaluate(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Train the forest on weather and report its held-out and mean-baseline errors.
 
-def forest_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the forest on weather and report its held-out and mean-baseline errors."""
-    split, fitted = _trained(spark, data_dir)
+    The forest is saved in ``model_dir``, where the jobs that score or explain it can find it.
+    """
+    split = split_features(spark, feature_table(spark, data_dir, cleaned_dir))
+    fitted, _ = fit_forest(spark, split, model_dir=model_dir)
     return model.evaluate(fitted, split.filter("is_train"), split.filter("NOT is_train"))
 
 
-def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_predictions(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """The held-out rows scored by the forest."""
-    split, fitted = _trained(spark, data_dir)
+    split, fitted = _trained(spark, data_dir, cleaned_dir, model_dir)
     return fitted.transform(split.filter("NOT is_train")).select(*model.PAIR_KEY, "label", "prediction")
 
 
-def prediction_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_mse(spark: SparkSession, data_dir: str, cleaned_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Held-out mean squared error of the forest and of predicting the training mean."""
-    split, fitted = _trained(spark, data_dir)
+    split, fitted = _trained(spark, data_dir, cleaned_dir, model_dir)
     _, train_mean = model.training_stats(split.filter("is_train"))
     errs = model.test_errors(fitted, split.filter("NOT is_train"), train_mean)
     rows = F.array(
@@ -74,9 +81,9 @@ def prediction_mse(spark: SparkSession, data_dir: str) -> DataFrame:
     return errs.select("test_rows", F.inline(rows)).select("model", "mse", F.col("test_rows").alias("n"))
 
 
-def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's share of the forest's impurity decrease, ranked."""
-    _, fitted = _trained(spark, data_dir)
+def feature_importances(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each feature's share of the impurity decrease of the forest (saved in ``model_dir``, or a new one), ranked."""
+    fitted = PipelineModel.load(model_dir) if model_dir else _trained(spark, data_dir)[1]
     pairs = model.importances(fitted, FEATURE_ORDER)
     order = sorted(range(len(pairs)), key=lambda i: (-pairs[i][1], i))
     rank = {i: r + 1 for r, i in enumerate(order)}
