@@ -88,11 +88,12 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None
                 partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet (to ``path`` or a new run folder) and return the written table.
 
+    ``path`` must not exist yet: nothing that is already there is ever replaced.
     Reading the result back cuts the lineage: later stages restart from the files,
     not from the raw text, and survive lost executors.
     """
     out = path or new_run_dir(spark, name)
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(out)

@@ -40,10 +40,10 @@ def split_features(spark: SparkSession, features: DataFrame) -> DataFrame:
 def fit_forest(spark: SparkSession, split: DataFrame, features: Sequence[str] = FEATURE_ORDER,
                settings: model.ForestSettings = model.ForestSettings(),
                model_dir: str | None = None) -> tuple[PipelineModel, str]:
-    """Fit the forest on the training rows and save it; returns the model and where it is."""
+    """Fit the forest on the training rows and save it to a new folder; returns the model and where it is."""
     fitted = model.forest_pipeline(features, settings).fit(split.filter("is_train"))
     path = model_dir or new_run_dir(spark, "forest_model")
-    fitted.write().overwrite().save(path)
+    fitted.save(path)
     return fitted, path
 
 

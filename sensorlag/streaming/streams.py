@@ -3,10 +3,11 @@
 Every job reads a landing folder of line files (``source_file, line_no, landed_at,
 line``) with Spark's file stream source; each micro-batch holds whole files in the
 order they landed.  Output goes through ``foreachBatch`` into tables keyed by the
-micro-batch id: Spark replays an unfinished micro-batch with the same id and the
-same files after a restart, and the replay overwrites exactly what the first
-attempt wrote, so nothing is lost or counted twice.  A micro-batch becomes visible
-only when its id reaches the table's commit log.
+micro-batch id.  After a restart Spark replays an unfinished micro-batch with the same
+id and the same files.  Every attempt writes folders of its own, which become visible
+only when the attempt reaches the table's commit log; a micro-batch that is already
+there is skipped, so nothing is lost or counted twice.  A state folder belongs to one
+checkpoint: a new checkpoint counts micro-batches from the start and needs a new one.
 """
 
 from __future__ import annotations
@@ -37,6 +38,12 @@ def batch_name(epoch_id: int) -> str:
     return f"e{epoch_id:012d}"
 
 
+def _next_attempt(log: maintenance.CommitLog, epoch_id: int) -> str | None:
+    """A name for this attempt at a micro-batch; None if an earlier one is complete."""
+    name = batch_name(epoch_id)
+    return None if any(b.startswith(name) for b in log.committed()) else maintenance.new_attempt(name)
+
+
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -77,9 +84,10 @@ def start_target_upsert(spark: SparkSession, landing: str, state_root: str, chec
     log = maintenance.CommitLog(spark, f"{state_root}/_log")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        name = batch_name(epoch_id)
+        if not (name := _next_attempt(log, epoch_id)):
+            return
         reduced = maintenance.upsert_target_readings(None, batch)
-        reduced.write.mode("overwrite").parquet(f"{state_root}/batches/batch={name}")
+        reduced.write.parquet(f"{state_root}/batches/batch={name}")
         log.commit(name)
 
     return _run(line_stream(spark, landing, files_per_trigger), handle, checkpoint, available_now)
@@ -117,7 +125,8 @@ def start_hourly_station_means(spark: SparkSession, landing: str, state_root: st
         return spark.read.parquet(f"{state_root}/{table}").filter(F.col("batch").isin(earlier)) if earlier else None
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        name = batch_name(epoch_id)
+        if not (name := _next_attempt(log, epoch_id)):
+            return
         marks, seen = committed_before(name, "marks"), committed_before(name, "rows")
         newest = None if marks is None else marks.agg(F.max("max_ts")).first()[0]
         rows = ingest.distinct_lines(ingest.valid_observations(batch))
@@ -134,12 +143,12 @@ def start_hourly_station_means(spark: SparkSession, landing: str, state_root: st
             "_late", F.coalesce(hour_end <= F.col("watermark"), F.lit(False))).persist()
         behind = F.when(F.col("_late"), F.timestamp_diff("MINUTE", F.col("ts"), F.col("watermark")))
         try:
-            staged.filter(~F.col("_late")).drop("_late", "watermark").write.mode("overwrite").parquet(f"{state_root}/rows/batch={name}")
+            staged.filter(~F.col("_late")).drop("_late", "watermark").write.parquet(f"{state_root}/rows/batch={name}")
             counts = staged.groupBy("source_file").agg(
                 F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late_rows"),
                 F.max(behind).alias("max_behind_minutes"), F.avg(behind).alias("mean_behind_minutes"))
-            files.join(counts, "source_file", "left").fillna(0, ["rows", "late_rows"]).write.mode(
-                "overwrite").parquet(f"{state_root}/marks/batch={name}")
+            files.join(counts, "source_file", "left").fillna(0, ["rows", "late_rows"]).write.parquet(
+                f"{state_root}/marks/batch={name}")
         finally:
             staged.unpersist()
             files.unpersist()
@@ -187,12 +196,13 @@ def start_lag_correlations(spark: SparkSession, landing: str, station_lines: Dat
     obs_store = maintenance.SeriesStore(spark, f"{state_root}/observations", maintenance.OBSERVATION_SPEC)
     tgt_store = maintenance.SeriesStore(spark, f"{state_root}/targets", maintenance.TARGET_SPEC)
     log = maintenance.CommitLog(spark, f"{state_root}/_log")
-    links = common.write_table(spark, stations.station_city(station_lines), "station_links", f"{state_root}/links")
+    links = common.write_table(spark, stations.station_city(station_lines), "station_links")
     obs_hours, tgt_hours = maintenance.OBSERVATION_SPEC.bucket_hours, maintenance.TARGET_SPEC.bucket_hours
     reach = max(int(k) for k in offsets)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        name = batch_name(epoch_id)
+        if not (name := _next_attempt(log, epoch_id)):
+            return
         tagged = batch.persist()
         affected = []
         try:
@@ -200,11 +210,11 @@ def start_lag_correlations(spark: SparkSession, landing: str, station_lines: Dat
             obs_lines = tagged.filter(feed == "obs").drop("_path")
             aqi_lines = tagged.filter(feed == "aqi").drop("_path")
             if not obs_lines.isEmpty():
-                starts = obs_store.apply(name, obs_lines)
+                starts = obs_store.apply(batch_name(epoch_id), obs_lines)
                 affected.append(starts.join(links, on="stationId").select(
                     "city", (F.col("_start") * obs_hours).alias("first_hour")))
             if not aqi_lines.isEmpty():
-                starts = tgt_store.apply(name, aqi_lines)
+                starts = tgt_store.apply(batch_name(epoch_id), aqi_lines)
                 affected.append(starts.select(
                     F.lower("cityName").alias("city"), (F.col("_start") * tgt_hours - reach).alias("first_hour")))
         finally:
@@ -221,7 +231,7 @@ def start_lag_correlations(spark: SparkSession, landing: str, station_lines: Dat
                 "obs_day": F.floor(hour_index(F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("ts"))) / 24),
             })
             pairs = pairs.join(first, on="city").filter(F.col("obs_day") >= F.col("first_day"))
-            moments.pair_moments(pairs, MOMENT_KEYS, "aqi", JOINED_ORDER).write.mode("overwrite").parquet(
+            moments.pair_moments(pairs, MOMENT_KEYS, "aqi", JOINED_ORDER).write.parquet(
                 f"{state_root}/moments/batch={name}")
         log.commit(name)
 

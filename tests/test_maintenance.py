@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from helpers import canonical
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from sensorlag.plans import common, maintenance
@@ -29,6 +31,26 @@ def test_batch_merge_equals_one_shot_and_survives_reruns(spark, sf0001):
     assert q is not None and q.select("source_file", "line_no").distinct().count() > 0
 
 
+def test_stopped_merge_is_repeated_beside_its_leftovers(spark, sf0001, monkeypatch):
+    lines = tables.read_table(spark, sf0001, tables.OBS_LINES, ["source_file", "line_no", "landed_at", "line"])
+    store = maintenance.SeriesStore(spark, tempfile.mkdtemp(prefix="stopped-"))
+    with monkeypatch.context() as stop, pytest.raises(KeyboardInterrupt):
+        stop.setattr(store.log, "commit", lambda commit: (_ for _ in ()).throw(KeyboardInterrupt))
+        store.apply("all", lines)
+    assert store.table() is None
+    store.apply("all", lines)
+    got, want = store.table().toPandas(), common.cleaned_observations(spark, sf0001).toPandas()
+    assert canonical(got, list(want.columns)) == canonical(want, list(want.columns))
+
+
+def test_written_tables_never_replace_a_folder(spark):
+    folder = tempfile.mkdtemp(prefix="kept-") + "/table"
+    common.write_table(spark, spark.range(3), "first", folder)
+    with pytest.raises(AnalysisException):
+        common.write_table(spark, spark.range(1), "second", folder)
+    assert spark.read.parquet(folder).count() == 3
+
+
 def _deliver(lines, folder, files):
     lines.filter(F.col("source_file").isin(files)).write.mode("append").parquet(f"{folder}/obs_lines.parquet")
 
