@@ -9,7 +9,8 @@ from sensorlag.functions import fields as fx
 from sensorlag.layouts import MEASURES, OBSERVATIONS
 from sensorlag.operators import ingest
 from sensorlag.operators.runs import null_runs
-from sensorlag.plans import common
+from sensorlag.operators.upsert import APPLY_ORDER
+from sensorlag.plans import common, maintenance
 from sensorlag.sources import tables
 
 
@@ -115,3 +116,23 @@ def missing_target_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing.join(null_only, on=["cityName", "ts"], how="left").select(
         "cityName", "ts", F.coalesce(F.col("had_rows"), F.lit(False)).alias("had_rows"),
     )
+
+
+def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: how often later files bring a reading again, how often they change it, and by how much.
+
+    Tells how long to wait before a reading is final.  The first and the last value
+    delivered for an hour are compared; missing values are left out.  Both come from one
+    aggregate per city and hour, so copies of a line never count.
+    """
+    lines = tables.read_table(spark, data_dir, tables.AQI_LINES, ["source_file", "line_no", "landed_at", "line"])
+    readings = maintenance.reading_batch(lines).filter("aqi IS NOT NULL")
+    hours = readings.groupBy("cityName", "ts").agg(
+        F.min_by("aqi", APPLY_ORDER).alias("first"), F.max_by("aqi", APPLY_ORDER).alias("last"),
+        (F.min("source_file") < F.max("source_file")).alias("again"),
+    )
+    change = F.when(F.col("first") != F.col("last"), F.abs(F.col("last") - F.col("first")))
+    return hours.groupBy("cityName").agg(
+        F.count(F.lit(1)).alias("hours"), F.count_if("again").alias("delivered_again"), F.count(change).alias("revised"),
+        F.avg(change).alias("mean_change"), F.max(change).alias("largest_change"),
+    )
