@@ -13,7 +13,12 @@ whole corpus, so the work is cut first, without losing a match:
    neighbours with a common prefix of ``LENGTH`` bytes are repeated strings.
 
 Copies of a passage, however many, are counted before they are joined and sent on once.
-A task holds the distinct fragments of one anchor at a time.
+A passage in many documents still gives its anchor as many different fragments, since those
+at its edges hold each document's own text.  Fragments of an anchor with more than
+``GROUP_BYTES`` are therefore cut into shorter ones: strings that have the anchor's hash at
+nearly the same place share the bytes around it, which become the new anchor.  This goes on,
+equal fragments being merged each time, until a group is small enough to sort or each
+fragment is a single string, whose copies need only be counted.
 
 Defined cases: a null text is empty; texts shorter than ``LENGTH`` stay whole; strings
 never cross documents; document ids are unique.
@@ -23,11 +28,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlag.llm.streams import sorted_groups
@@ -38,6 +44,7 @@ from sensorlag.plans.common import write_table
 LENGTH = 200
 GRAM = 16
 BLOCK_BYTES = 1 << 18
+GROUP_BYTES = 1 << 21  # sorting takes up to about a hundred times as much memory
 
 _SEGMENT = 1 << 19  # strings handled at once; positions must fit the low bits of a key
 _PLACE = np.uint64((1 << 20) - 1)
@@ -75,7 +82,7 @@ def _smallest(keys: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:count], ahead[width - 1:width - 1 + count])
 
 
-def _segment(raw: np.ndarray, inside: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _segment(raw: np.ndarray, inside: np.ndarray, length: int, width: int | None) -> tuple[np.ndarray, ...]:
     """Fragments of one stretch; ``inside`` flags strings that lie in one document."""
     view = eight_bytes(raw)[:len(raw) - 7].copy()
     grams = view[:-8] * _ODD[0] + view[8:] * _ODD[1]
@@ -86,18 +93,27 @@ def _segment(raw: np.ndarray, inside: np.ndarray, length: int) -> tuple[np.ndarr
     starts = np.flatnonzero(inside)
     keys = keys[starts]
     anchors = keys >> np.uint64(20)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(grams * _UP[:len(grams)])])
+    content = lambda begin, end: mix((sums[end - GRAM + 1] - sums[begin]) * _DOWN[begin] + (end - begin).astype(np.uint64))
+    if width:
+        place = (keys & _PLACE).astype(np.int64)
+        least = (place - starts) // width * width
+        most = np.minimum(least + width - 1, length - GRAM)
+        anchors = content(place - least, place - most + length)
     breaks = np.ones(len(starts), bool)
     breaks[1:] = (anchors[1:] != anchors[:-1]) | (starts[1:] != starts[:-1] + 1)
     first = np.flatnonzero(breaks)
     last = np.append(first[1:], len(starts)) - 1
     begin, end = starts[first], starts[last] + length
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(grams * _UP[:len(grams)])])
-    content = mix((sums[end - GRAM + 1] - sums[begin]) * _DOWN[begin] + (end - begin).astype(np.uint64))
-    return begin, end, anchors[first], content, keys[first] != keys[last]
+    return begin, end, anchors[first], content(begin, end), keys[first] != keys[last]
 
 
-def find_fragments(raw: np.ndarray, at: np.ndarray, length: int = LENGTH) -> Fragments:
-    """All fragments of a piece of text, in order."""
+def find_fragments(raw: np.ndarray, at: np.ndarray, length: int = LENGTH, width: int | None = None) -> Fragments:
+    """All fragments of a piece of text, in order.
+
+    With ``width``, only strings whose smallest hash lies at one of ``width`` neighbouring
+    places make up a fragment, and the bytes that all such strings share are its anchor.
+    """
     strings = len(raw) - length + 1
     if strings <= 0:
         none = np.empty(0, np.int64)
@@ -111,10 +127,10 @@ def find_fragments(raw: np.ndarray, at: np.ndarray, length: int = LENGTH) -> Fra
     for begin in range(0, strings, _SEGMENT):
         stop = min(begin + _SEGMENT, strings)
         if inside[begin:stop].any():
-            found = _segment(raw[begin:stop + length - 1], inside[begin:stop], length)
+            found = _segment(raw[begin:stop + length - 1], inside[begin:stop], length, width)
             parts.append((found[0] + begin, found[1] + begin, *found[2:]))
     if not parts:
-        return find_fragments(raw[:0], at[:1], length)
+        return find_fragments(raw[:0], at[:1], length, width)
     start, end, anchor, content, inner = (np.concatenate(c) for c in zip(*parts))
     return Fragments(np.searchsorted(at, start, "right") - 1, start, end, anchor, content, inner)
 
@@ -133,17 +149,22 @@ def _summary(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(find, "anchor long, content long, doc_id long, inner boolean")
 
 
+def _kinds(fragments: DataFrame, sender: Column) -> DataFrame:
+    """``(anchor, content, n, sender, compare)``: how often each content occurs, which copy stands
+    for all, and whether it may share strings with others of its anchor or within itself."""
+    contents = fragments.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min(sender).alias("sender"), F.max("inner").alias("within"))
+    variants = contents.groupBy("anchor").agg(F.count("*").alias("variants"))
+    return (contents.join(variants, "anchor").withColumn("compare", F.expr("variants > 1 OR within"))
+            .filter("n > 1 OR compare").drop("within", "variants"))
+
+
 def _marks(docs: DataFrame, length: int) -> DataFrame:
     """``(doc_id, whole, sent)``: contents of a document's fragments that are repeated as a
     whole, and of those it sends on for comparison."""
     fragments = _summary(docs, length)
     repeated = fragments.groupBy("anchor").agg(F.count("*").alias("n"), F.max("inner").alias("within")).filter("n > 1 OR within")
     left = write_table(docs.sparkSession, fragments.join(repeated.select("anchor"), "anchor"), "repeated_anchors")
-    contents = left.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min("doc_id").alias("sender"), F.max("inner").alias("within"))
-    variants = contents.groupBy("anchor").agg(F.count("*").alias("variants"))
-    kinds = (contents.join(variants, "anchor").withColumn("compare", F.expr("variants > 1 OR within"))
-             .filter("n > 1 OR compare").drop("within", "variants"))
-    marked = left.select("anchor", "content", "doc_id").join(kinds, ["anchor", "content"])
+    marked = left.select("anchor", "content", "doc_id").join(_kinds(left, F.col("doc_id")), ["anchor", "content"])
     whole, sent = F.col("n") > 1, F.col("compare") & (F.col("doc_id") == F.col("sender"))
     return marked.filter(whole | sent).groupBy("doc_id").agg(
         F.collect_set(F.when(whole, F.col("content"))).alias("whole"), F.collect_set(F.when(sent, F.col("content"))).alias("sent"))
@@ -191,6 +212,48 @@ def _parts(docs: DataFrame, marks: DataFrame, length: int) -> DataFrame:
     return docs.join(marks, "doc_id").select("doc_id", "text", "whole", "sent").mapInArrow(cut, _PARTS)
 
 
+def _shorter(fragments: DataFrame, length: int, width: int) -> DataFrame:
+    """The fragments cut by place of the smallest hash; single strings go without text."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, 2):
+                raw, at = text_buffer(piece.column(2))
+                found = find_fragments(raw, at, length, width)
+                shift = piece.column(1).to_numpy()[found.row] - at[found.row]
+                texts = [raw[a:b].tobytes() for a, b in zip(found.start, found.end)] if width > 1 else [None] * len(found.row)
+                yield pa.RecordBatch.from_arrays([
+                    piece.column(0).take(pa.array(found.row)), pa.array(found.anchor.view(np.int64)), pa.array(found.content.view(np.int64)),
+                    pa.array(found.start + shift), pa.array(found.end + shift), pa.array(found.inner), pa.array(texts, pa.binary())],
+                    ["doc_id", "anchor", "content", "start", "end", "inner", "text"])
+
+    return fragments.select("doc_id", "start", "text").mapInArrow(
+        cut, "doc_id long, anchor long, content long, start long, end long, inner boolean, text binary")
+
+
+def divide_groups(fragments: DataFrame, length: int = LENGTH, group_bytes: int = GROUP_BYTES) -> tuple[DataFrame, list[DataFrame]]:
+    """``(doc_id, anchor, start, end, text)`` with at most ``group_bytes`` of text for each anchor,
+    and tables ``(doc_id, start, end)`` of what proved repeated on the way there."""
+    spark, width = fragments.sparkSession, length - GRAM + 1
+    columns, small, spans = ["doc_id", "anchor", "start", "end", "text"], [], []
+    while True:
+        sizes = fragments.groupBy("anchor").agg(F.sum(F.col("end") - F.col("start")).alias("bytes"))
+        large = write_table(spark, sizes.filter(F.col("bytes") > group_bytes).select("anchor"), "large_anchors")
+        if large.isEmpty():
+            return reduce(DataFrame.unionAll, [*small, fragments.select(columns)]), spans
+        small.append(fragments.join(large, "anchor", "left_anti").select(columns))
+        width = -(-width // 4)
+        cut = write_table(spark, _shorter(fragments.join(large, "anchor", "left_semi"), length, width), "shorter_fragments")
+        if width == 1:  # one anchor, one string
+            repeated = cut.groupBy("anchor").agg(F.count("*").alias("n"), F.max("inner").alias("within")).filter("n > 1 OR within")
+            spans.append(cut.join(repeated, "anchor").select("doc_id", "start", "end"))
+            return reduce(DataFrame.unionAll, small), spans
+        kinds = write_table(spark, _kinds(cut, F.struct("doc_id", "start")), "fragment_kinds")
+        spans.append(cut.join(kinds.filter("n > 1"), ["anchor", "content"]).select("doc_id", "start", "end"))
+        senders = kinds.filter("compare").select("anchor", "content", "sender.doc_id", "sender.start")
+        fragments = write_table(spark, cut.join(senders, ["anchor", "content", "doc_id", "start"]).select(columns), "repeat_fragments")
+
+
 def _compare(fragments: DataFrame, length: int, block_bytes: int) -> DataFrame:
     """``(doc_id, start, end)`` of what fragments with one anchor have in common."""
 
@@ -218,24 +281,26 @@ def _compare(fragments: DataFrame, length: int, block_bytes: int) -> DataFrame:
         if held:
             yield block(held)
 
-    sent = fragments.filter("text IS NOT NULL").select("anchor", "doc_id", "start", "text")
+    sent = fragments.select("anchor", "doc_id", "start", "text")
     return sent.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "doc_id long, start long, end long")
 
 
-def repeated_spans(docs: DataFrame, *, length: int = LENGTH, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def repeated_spans(docs: DataFrame, *, length: int = LENGTH, block_bytes: int = BLOCK_BYTES,
+                   group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``(doc_id, spans)`` for documents ``(doc_id, text)`` with repeated strings; spans are
     ``(start, end)`` in bytes of the text and may overlap."""
     parts = write_table(docs.sparkSession, _parts(docs, _marks(docs, length), length), "repeat_fragments")
-    spans = parts.filter("text IS NULL").select("doc_id", "start", "end").unionAll(_compare(parts, length, block_bytes))
+    groups, found = divide_groups(parts.filter("text IS NOT NULL"), length, group_bytes)
+    spans = reduce(DataFrame.unionAll, [parts.filter("text IS NULL").select("doc_id", "start", "end"), *found, _compare(groups, length, block_bytes)])
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
-                   block_bytes: int = BLOCK_BYTES, with_text: bool = True) -> DataFrame:
+                   block_bytes: int = BLOCK_BYTES, group_bytes: int = GROUP_BYTES, with_text: bool = True) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256[, kept])`` for every document;
     ``kept`` holds the bytes that are left."""
     picked = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    spans = repeated_spans(picked, length=length, block_bytes=block_bytes)
+    spans = repeated_spans(picked, length=length, block_bytes=block_bytes, group_bytes=group_bytes)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

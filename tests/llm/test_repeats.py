@@ -55,11 +55,25 @@ def test_equals_brute_force(spark):
     rows += [(300, None), (301, ""), (302, "z" * 700), (303, "ab" * 300), (304, "xyz" * 67), (305, "abc " * 60 + text(60) + "abc " * 60),
              (306, "q" * 199), (307, "q" * 199), (308, text(50) + passage + text(9) + passage), (309, "é" * 100), (310, "é" * 100)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, anchor string")
-    for block_bytes in (1, 1 << 18):
-        got = repeats.remove_repeats(docs, block_bytes=block_bytes, with_text=False)
+    for sizes in ({"block_bytes": 1}, {"block_bytes": 1 << 18}, {"group_bytes": 1}, {"group_bytes": 3000}):
+        got = repeats.remove_repeats(docs, **sizes, with_text=False)
         assert sorted(map(tuple, got.collect())) == _expected(rows, 200)
 
 
+def test_passage_of_many_documents_is_spread_over_groups(spark):
+    pick = random.Random(5)
+    text = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+    passage = text(300)
+    rows = [(i, text(250) + passage + text(250)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    parts = repeats._parts(docs, repeats._marks(docs, 200), 200).filter("text IS NOT NULL")
+    largest = lambda fragments: max([r[1] for r in fragments.selectExpr("anchor", "length(text) AS n").groupBy("anchor").sum("n").collect()], default=0)
+    assert largest(parts) > 50_000
+    assert largest(repeats.divide_groups(parts, 200, 20_000)[0]) <= 20_000
+    got = repeats.remove_repeats(docs, group_bytes=20_000, with_text=False)
+    assert sorted(map(tuple, got.collect())) == _expected(rows, 200)
+
+
 def test_long_texts_are_cut_into_segments():
     pick = np.random.default_rng(4)
     text = pick.integers(97, 123, 1_200_000).astype(np.uint8)
