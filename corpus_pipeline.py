@@ -6,6 +6,9 @@ that repeat benchmark passages go, secrets are blotted out, and the sources are
 their target weights.  Every stage's result is written as Parquet and read back, so a lost
 executor never repeats an earlier stage.
 
+Document ids may be missing or repeated: rows are numbered once, before the first stage, and
+every decision is made and applied by that number.  The last stage drops it.
+
     from corpus_pipeline import run
     corpus = run(spark, "/data/tables")
 """
@@ -19,20 +22,35 @@ from sensorlag.llm import credentials, decontaminate, jaccard, mixing, quality
 from sensorlag.plans.common import write_table
 from sensorlag.sources.tables import read_table
 
+ROW = "corpus_row"
+
+
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of its own for every row, written so that it never changes."""
+    if ROW in docs.columns:
+        return docs
+    return write_table(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus_rows")
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects."""
-    return quality.keep_good(docs, quality.score_documents(docs, read_table(spark, sf_dir, "labels", ["doc_id", "quality"])))
+    docs = numbered(spark, docs)
+    labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"]).join(docs.select(ROW, "doc_id"), "doc_id")
+    return quality.keep_good(docs, quality.score_documents(docs, labels, doc_id=ROW, draw="doc_id"), ROW)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    return jaccard.keep_one_of_each(docs, jaccard.similar_documents(docs))
+    docs = numbered(spark, docs)
+    found = write_table(spark, jaccard.similar_documents(docs, doc_id=ROW), "corpus_near_copies")
+    return jaccard.keep_one_of_each(docs, found, ROW, smallest="doc_id")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
-    return decontaminate.drop_documents(docs, decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"])))
+    docs = numbered(spark, docs)
+    found = decontaminate.find_passages(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]), doc_id=ROW)
+    return decontaminate.drop_documents(docs, found, ROW)
 
 
 def blot_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +61,11 @@ def blot_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until every source has its share."""
-    return mixing.repeat_documents(docs, mixing.mix_sources(mixing.measured(docs)))
+    docs = numbered(spark, docs)
+    # Drawn by content: row numbers may differ when the corpus is made again.
+    content = F.xxhash64(*[c for c in docs.columns if c != ROW])
+    mixed = mixing.mix_sources(mixing.measured(docs, doc_id=ROW, draw=content), draw="draw")
+    return mixing.repeat_documents(docs, mixed, ROW).drop(ROW)
 
 
 STAGES = [

@@ -218,6 +218,15 @@ def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     return members.unionAll(wordless.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
 
 
-def keep_one_of_each(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Documents without those whose group has a smaller id; texts and columns unchanged."""
+def keep_one_of_each(docs: DataFrame, found: DataFrame, doc_id: str = "doc_id", smallest: str | None = None) -> DataFrame:
+    """Documents without those whose group has a smaller id; texts and columns unchanged.
+
+    With ``smallest``, the one with the least value in that column stays, nulls last.
+    """
+    if smallest:
+        members = (found.filter("n_links > 0").select(F.col("doc_id").alias("_member"), "class_id")
+                   .join(docs.select(F.col(doc_id).alias("_member"), F.col(smallest).alias("_value")), "_member"))
+        first = members.groupBy("class_id").agg(F.min(F.struct(F.col("_value").isNull().alias("none"), "_value", "_member")).alias("first"))
+        others = members.join(first.select("first._member"), "_member", "left_anti")
+        return docs.join(others.select(F.col("_member").alias(doc_id)), doc_id, "left_anti").select(docs.columns)
     return docs.join(found.filter("doc_id <> class_id").select(F.col("doc_id").alias(doc_id)), doc_id, "left_anti").select(docs.columns)

@@ -5,7 +5,8 @@ Every source gets a token budget: its weight's part of the whole, but at most
 A budget first pays for complete passes over the source.  The rest is an
 Efraimidis-Spirakis sample: each document draws an exponential key scaled by its quality,
 and documents are taken in key order while the running total of tokens stays within the
-rest.  Keys derive from the document id, so repeated runs agree.
+rest.  Keys derive from the document id, or another column that is given, so repeated runs
+agree.
 
 A source may hold any part of the corpus: running totals are formed per key range, with
 about ``RANGE_ROWS`` documents each, after a small table of range totals.  Only the table
@@ -20,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlag.plans.common import write_table
@@ -29,15 +30,16 @@ RANGE_ROWS = 5_000
 LEAST_QUALITY = 1e-3
 
 
-def measured(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """``(doc_id, source, size, quality)``: words between white space, and the share of
+def measured(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+             draw: Column | None = None) -> DataFrame:
+    """``(doc_id, source, size, quality[, draw])``: words between white space, and the share of
     letters in the text's visible characters as quality."""
     words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
     visible = F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", ""))
     others = F.length(F.regexp_replace(text, r"[\p{L}\x20\x09-\x0D]+", ""))
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                        F.coalesce(words, F.lit(0)).cast("long").alias("size"),
-                       (1 - others / F.greatest(visible, F.lit(1))).alias("quality"))
+                       (1 - others / F.greatest(visible, F.lit(1))).alias("quality"), *([] if draw is None else [draw.alias("draw")]))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max_epochs: int) -> DataFrame:
@@ -64,8 +66,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
 
 
 def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: int = 2,
-                seed: int = 7, range_rows: int = RANGE_ROWS) -> DataFrame:
-    """``(doc_id, size, source_size, target, copies, taken)`` for ``(doc_id, source, size, quality)``."""
+                seed: int = 7, range_rows: int = RANGE_ROWS, draw: str = "doc_id") -> DataFrame:
+    """``(doc_id, size, source_size, target, copies, taken)`` for ``(doc_id, source, size, quality)``.
+
+    ``doc_id`` must be unique; keys derive from column ``draw``.
+    """
     docs = write_table(docs.sparkSession, docs, "mixing_sizes")
     quality = F.greatest(F.coalesce(F.nanvl("quality", F.lit(0.0)), F.lit(0.0)), F.lit(LEAST_QUALITY))
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"),
@@ -74,7 +79,9 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share:
                .withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
                .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
                .withColumnRenamed("source", "of_source"))
-    chance = (F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.lit(seed)), 11) + 0.5) / float(2**53)
+    # Empty documents take nothing, so their place is free: by id, they spread over all ranges.
+    drawn = F.when(F.col("size") > 0, F.xxhash64(F.col(draw), F.lit(seed))).otherwise(F.xxhash64(F.col("doc_id"), F.lit(seed)))
+    chance = (F.shiftrightunsigned(drawn, 11) + 0.5) / float(2**53)
     keyed = (docs.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
              .withColumn("key", -F.log(chance) / quality)
              .withColumn("key_range", F.floor((1 - F.exp(-F.col("key") * F.col("source_quality")))

@@ -99,8 +99,8 @@ class AdditiveClassifier:
 
 def fit_classifier(measured: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> AdditiveClassifier | None:
     """Learn from at most ``sample_rows`` labelled documents; None if a class is missing."""
-    sample = (measured.join(labels.filter("good IN (0, 1)").select("doc_id", "good"), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("features", "good").toArrow())
+    sample = (measured.join(labels.filter("good IN (0, 1)").select("doc_id", "good", "draw"), "doc_id")
+              .orderBy(F.xxhash64("draw"), "draw").limit(sample_rows).select("features", "good").toArrow())
     good = sample["good"].to_numpy().astype(float)
     if len(good) == 0 or good.min() == good.max():
         return None
@@ -124,16 +124,19 @@ def _shrinkage(sites: DataFrame, rate: Column) -> float:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, *, doc_id: str = "doc_id", text: str = "text", host: str | Column = "source",
-                    path: str | Column = "lang", good: str = "quality", sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                    path: str | Column = "lang", good: str = "quality", sample_rows: int = SAMPLE_ROWS,
+                    draw: str | None = None) -> DataFrame:
     """``(doc_id, host, path, text_quality, host_quality, path_quality, score, keep)``.
 
-    ``labels`` has the document id and 1 for good, 0 for bad in column ``good``.
+    ``labels`` has the document id and 1 for good, 0 for bad in column ``good``; a hash of its
+    column ``draw`` (the id, if not given) picks the sample to learn from.
     """
     as_column = lambda c: F.col(c) if isinstance(c, str) else c
     picked = docs.select(F.col(doc_id).alias("doc_id"), as_column(host).cast("string").alias("host"),
                          as_column(path).cast("string").alias("path"), F.col(text).cast("string").alias("text"))
     measured = write_table(docs.sparkSession, _with_features(picked), "quality_features")
-    model = fit_classifier(measured, labels.select(F.col(doc_id).alias("doc_id"), F.col(good).alias("good")), sample_rows)
+    picked_labels = labels.select(F.col(doc_id).alias("doc_id"), F.col(good).alias("good"), F.col(draw or doc_id).alias("draw"))
+    model = fit_classifier(measured, picked_labels, sample_rows)
     rate = model.rate if model else 0.5
 
     @F.pandas_udf("double")
