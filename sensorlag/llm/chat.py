@@ -4,8 +4,8 @@ A legal conversation may open with a system turn; then user and assistant altern
 user first.  Dynamic programming over this automaton chooses for every turn to keep it, to
 merge it into the message before, to change its role, or to put an empty message before it.
 
-Turns are handled in ranges of ``RANGE_TURNS`` turn numbers, so a conversation of any
-length is spread over tasks.  Each range first gives the least cost between any two states
+Turns are handled in ranges of ``RANGE_TURNS`` rows, whatever their numbers, so a conversation
+of any length is spread over tasks.  Each range first gives the least cost between any two states
 at its ends; these small tables are chained per conversation to find the states the whole
 optimum passes through; then every range settles its own turns between them.
 
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlag.llm.streams import sorted_groups
@@ -79,6 +79,24 @@ def settle(steps: list[np.ndarray], before: int, after: int | None = None) -> li
 KEYS = ["no_id", "conversation", "range"]
 
 
+def _in_ranges(turns: DataFrame, range_turns: int) -> DataFrame:
+    """Add ``range`` and ``place``, which follow the order of turns within each conversation.
+
+    Rows are dealt out in order and written; counts of each conversation's rows in each
+    partition then give every row its number.  Equal rows may change places.
+    """
+    order = ["no_id", "conversation", F.col("turn").asc_nulls_last(), "role", "text"]
+    dealt = turns.withColumn("tie", F.monotonically_increasing_id()).repartitionByRange(*order, "tie").sortWithinPartitions(*order)
+    rows = write_table(turns.sparkSession, dealt.drop("tie").withColumn("place", F.monotonically_increasing_id())
+                       .withColumn("part", F.shiftright("place", 33)), "chat_turns")
+    parts = rows.groupBy("no_id", "conversation", "part").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("no_id", "conversation").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+    number = F.col("place") - F.col("first") + F.col("before")
+    return (rows.join(parts, ["no_id", "conversation", "part"]).withColumn("range", F.floor(number / range_turns).cast("long"))
+            .select(*KEYS, "place", "turn", "role", "text"))
+
+
 def repair_and_render(turns: DataFrame, *, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
                       range_turns: int = RANGE_TURNS) -> DataFrame:
     """``(conv_id, range, step, turn, role, action, rendered)``: every turn, and every empty
@@ -86,11 +104,10 @@ def repair_and_render(turns: DataFrame, *, conv_id: str = "conv_id", turn: str =
     its text."""
     known = F.lower(F.trim(role))
     number = F.coalesce(*[F.when(known == name, F.lit(k)) for name, k in [*zip(ROLES[1:], (1, 2, 3)), *ALIASES.items()]], F.lit(0))
-    rows = write_table(turns.sparkSession, turns.select(
+    rows = _in_ranges(turns.select(
         F.col(conv_id).isNull().cast("int").alias("no_id"), F.coalesce(F.col(conv_id).cast("long"), F.lit(0)).alias("conversation"),
-        F.coalesce(F.floor(F.col(turn) / range_turns), F.lit((1 << 62))).cast("long").alias("range"), F.col(turn).cast("long").alias("turn"),
-        number.alias("role"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")), "chat_turns")
-    order = [*KEYS, F.col("turn").asc_nulls_last(), "role", "text"]
+        F.col(turn).cast("long").alias("turn"), number.alias("role"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")), range_turns)
+    order = [*KEYS, "place"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, 3):
@@ -105,7 +122,7 @@ def repair_and_render(turns: DataFrame, *, conv_id: str = "conv_id", turn: str =
                 "after", pa.array(states[1:], pa.int32())).append_column("last", pa.array(last)).combine_chunks().to_batches()
 
     keys = "no_id int, conversation long, range long"
-    ranges = (rows.select(*KEYS, "turn", "role", "text").repartition(*KEYS).sortWithinPartitions(*order).select(*KEYS, "role")
+    ranges = (rows.select(*KEYS, "place", "role").repartition(*KEYS).sortWithinPartitions(*order).select(*KEYS, "role")
               .mapInArrow(measure, f"{keys}, costs array<long>"))
     ends = (ranges.repartition("no_id", "conversation").sortWithinPartitions(*KEYS)
             .mapInArrow(chain, f"{keys}, before int, after int, last boolean"))
@@ -133,5 +150,5 @@ def repair_and_render(turns: DataFrame, *, conv_id: str = "conv_id", turn: str =
             yield pa.RecordBatch.from_arrays(columns + [pa.array(c, k) for c, k in zip(zip(*out), kinds)],
                                              ["conv_id", "range", "step", "turn", "role", "action", "rendered"])
 
-    return (rows.join(ends, KEYS).select(*KEYS, "turn", "role", "text", "before", "after", "last").repartition(*KEYS).sortWithinPartitions(*order)
+    return (rows.join(ends, KEYS).select(*KEYS, "place", "turn", "role", "text", "before", "after", "last").repartition(*KEYS).sortWithinPartitions(*order)
             .mapInArrow(render, "conv_id long, range long, step long, turn long, role string, action string, rendered string"))

@@ -60,5 +60,14 @@ def test_rendered_conversations_are_legal(spark, range_turns):
     assert paid <= chat.range_costs([chat.ROLES.index(t[2]) for t in TURNS if t[0] == 5])[0].min()
 
 
+def test_ranges_are_bounded_whatever_the_turn_numbers(spark):
+    # Made-up turns: without a number, with one number, and equal throughout.
+    rows = [(1, None, "user", str(i)) for i in range(50)] + [(2, 7, "gpt", str(i)) for i in range(50)] + [(None, 0, "user", "same")] * 50
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    out = chat.repair_and_render(turns, range_turns=8).filter("action <> 'insert'")
+    sizes = {(r.conv_id, r.range): r["count"] for r in out.groupBy("conv_id", "range").count().collect()}
+    assert sizes == {(c, k): 8 if k < 6 else 2 for c in (1, 2, None) for k in range(7)}
+
+
 def test_empty_table(spark):
     assert chat.repair_and_render(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
