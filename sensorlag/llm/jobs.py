@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlag.llm import chat, credentials, decontaminate, jaccard, mixing, quality, repeats, topk, toxicity, warc
+from sensorlag.llm import (
+    chat,
+    clusters,
+    credentials,
+    decontaminate,
+    jaccard,
+    lines,
+    mixing,
+    quality,
+    repeats,
+    topk,
+    toxicity,
+    warc,
+)
 from sensorlag.session import new_run_dir
 from sensorlag.sources.tables import read_table
 
@@ -69,3 +82,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered turn by turn."""
     return chat.repair_and_render(read_table(spark, data_dir, "conversations", ["conv_id", "turn", "role", "text"]))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector of 64 components in one of 40 clusters, after five rounds."""
+    found = clusters.cluster_vectors(read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"]))
+    return found.drop("centroid")
+
+
+def without_common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten documents or more share."""
+    kept = lines.drop_common_lines(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
