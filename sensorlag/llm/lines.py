@@ -11,8 +11,10 @@ The filters take two bytes a line up to ``max_bits``, 32 MB, which every task ca
 A corpus with more lines fills them up: more lines are suspected and counted than need be,
 with the same result.
 
-Keys that make up more than a ten-thousandth of all suspected lines, at most ten thousand
-by that rule, are looked up where the lines are, so no task gets all lines of a hot key.
+The keys that enough documents have are few, as a rule, and every task gets them all to cut its
+documents where they are.  Beyond ``held_keys`` keys (64 MB) the suspected lines are joined with
+them instead.  Keys that make up more than a ten-thousandth of these lines, at most ten thousand by
+that rule, are then still looked up where the lines are, so no task gets all lines of a hot key.
 
 Defined cases: a null text is an empty one, and an empty text is one empty line; repeated
 rows count as documents of their own; a key counts once a document; with ``keep_first`` the
@@ -39,6 +41,7 @@ MAX_BITS = 1 << 28
 SLICE_BITS = 1 << 20
 TASK_KEYS = 1 << 21
 MOST_HOT_KEYS = 10_000
+HELD_KEYS = 1 << 21
 
 
 def line_keys(text: bytes, min_chars: int) -> list[bytes | None]:
@@ -156,11 +159,14 @@ def suspected_lines(lines: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return lines.select("row", "id", "keys").mapInArrow(test, f"key binary, row long, id {kind}, places array<int>")
 
 
-def _common_places(suspects: DataFrame, min_docs: int, keep_first: bool) -> DataFrame:
-    """``(row, dropped)``: the numbers of the lines that each document loses."""
+def _common_keys(suspects: DataFrame, min_docs: int) -> DataFrame:
+    """``(key, n, first_row)``: keys that at least ``min_docs`` documents have, and the first of these."""
     first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
-    common = write_table(suspects.sparkSession, suspects.groupBy("key").agg(F.count("*").alias("n"), first.alias("first_row"))
-                         .filter(F.col("n") >= min_docs), "common_lines")
+    return suspects.groupBy("key").agg(F.count("*").alias("n"), first.alias("first_row")).filter(F.col("n") >= min_docs)
+
+
+def _joined_places(suspects: DataFrame, common: DataFrame, keep_first: bool) -> DataFrame:
+    """``(row, dropped)``: the numbers of the lines that each document loses."""
     hot = F.col("n") > suspects.count() / MOST_HOT_KEYS
     hot_keys = F.broadcast(common.filter(hot))
     found = suspects.join(hot_keys, "key").unionByName(
@@ -171,8 +177,30 @@ def _common_places(suspects: DataFrame, min_docs: int, keep_first: bool) -> Data
     return found.groupBy("row").agg(F.flatten(F.collect_list(places)).alias("dropped"))
 
 
+def _held_places(lines: DataFrame, common: DataFrame, keep_first: bool) -> DataFrame:
+    """``lines`` with ``dropped``, the numbers of the lines that each document loses; every task holds ``common``."""
+    held = lines.sparkSession.sparkContext.broadcast({bytes(r["key"]): r["first_row"] for r in common.select("key", "first_row").collect()})
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dropped = []
+            for row, keys in zip(batch["row"].to_pylist(), batch["keys"].to_pylist()):
+                kept = {k for k in keys if held.value.get(k) == row} if keep_first else set()
+                gone = []
+                for place, key in enumerate(keys):
+                    if key in kept:
+                        kept.remove(key)
+                    elif key in held.value:
+                        gone.append(place)
+                dropped.append(gone)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(dropped, pa.list_(pa.int32()))], [*batch.schema.names, "dropped"])
+
+    kind = lines.schema["id"].dataType.simpleString()
+    return lines.mapInArrow(mark, f"row long, id {kind}, text string, keys array<binary>, dropped array<int>")
+
+
 def drop_common_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_docs: int = 10, min_chars: int = 1,
-                      keep_first: bool = False, max_bits: int = MAX_BITS) -> DataFrame:
+                      keep_first: bool = False, max_bits: int = MAX_BITS, held_keys: int = HELD_KEYS) -> DataFrame:
     """``(doc_id, text, n_lines, n_dropped)``: every document without the lines of keys that at
     least ``min_docs`` documents have; ``keep_first`` leaves each of them once in the corpus."""
     spark = docs.sparkSession
@@ -180,7 +208,11 @@ def drop_common_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
                          F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     lines = write_table(spark, _with_keys(picked, min_chars), "document_lines")
     suspects = write_table(spark, suspected_lines(lines, max_bits), "suspected_lines")
-    dropped = write_table(spark, _common_places(suspects, min_docs, keep_first), "dropped_lines")
+    common = write_table(spark, _common_keys(suspects, min_docs), "common_lines")
+    if common.count() <= held_keys:
+        marked = _held_places(lines, common, keep_first)
+    else:
+        marked = lines.join(_joined_places(suspects, common, keep_first), "row", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,8 +224,7 @@ def drop_common_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(texts, pa.string()), batch["n_lines"], batch["n_dropped"]],
                                              ["doc_id", "text", "n_lines", "n_dropped"])
 
-    counted = lines.join(dropped, "row", "left").select(
-        "id", "text", "dropped", F.size("keys").cast("long").alias("n_lines"),
-        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+    counted = marked.select("id", "text", "dropped", F.size("keys").cast("long").alias("n_lines"),
+                            F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))
     kind = lines.schema["id"].dataType.simpleString()
     return counted.mapInArrow(cut, f"doc_id {kind}, text string, n_lines long, n_dropped long")

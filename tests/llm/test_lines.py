@@ -38,17 +38,18 @@ def rows():
     return out + [(500, None), (501, ""), (502, "\n\n"), (None, "Home | about"), (None, "x\nx"), (7, "x"), (7, "x"), (503, "long " * 50_000)]
 
 
-@pytest.mark.parametrize("min_docs,min_chars,max_bits", [(10, 1, 1 << 28), (5, 3, 1 << 10), (2, 1, 1 << 28)])
-def test_equals_brute_force(spark, rows, min_docs, min_chars, max_bits):
+@pytest.mark.parametrize("min_docs,min_chars,limits", [(10, 1, {}), (5, 3, {"max_bits": 1 << 10}), (2, 1, {"held_keys": 0})])
+def test_equals_brute_force(spark, rows, min_docs, min_chars, limits):
     docs = spark.createDataFrame([(*r, 1, b"k") for r in rows], "doc_id long, text string, row int, key binary").repartition(5)
-    got = drop_common_lines(docs, min_docs=min_docs, min_chars=min_chars, max_bits=max_bits)
+    got = drop_common_lines(docs, min_docs=min_docs, min_chars=min_chars, **limits)
     assert sorted(map(tuple, got.collect()), key=repr) == _brute(rows, min_docs, min_chars)
 
 
-def test_first_occurrence_stays(spark, rows):
+@pytest.mark.parametrize("held_keys", [0, 1000])
+def test_first_occurrence_stays(spark, rows, held_keys):
     rows = [r for r in rows if r[0] not in (None, 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    got = drop_common_lines(docs, min_docs=2, keep_first=True)
+    got = drop_common_lines(docs, min_docs=2, keep_first=True, held_keys=held_keys)
     assert sorted(map(tuple, got.collect()), key=repr) == _brute(rows, 2, keep_first=True)
 
 
