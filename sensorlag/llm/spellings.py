@@ -8,9 +8,9 @@ its edit, the trie node reached and the letters still to match.
   the edit.  So a state starts on the word's own path, where another edge leaves it: over that
   edge the letter is replaced, or one is inserted.  Deletions are insertions seen from the
   other word.
-* What remains must match exactly.  One level of the frontier takes the largest power of two
-  of letters that still fits, so words of n letters need log2(n) levels, not n.  Every state
-  is joined with the paths that leave its node by these letters and have as many left.
+* What remains must match exactly.  A level of the search spells up to eight letters, or the
+  largest power of two that still fits, so long words need few levels.  Every state is joined
+  with the paths that leave its node by these letters and have as many letters left.
 * States with no letter left have reached the end of another word, their neighbour, which is
   then checked letter by letter.
 
@@ -40,7 +40,9 @@ from sensorlag.plans.common import write_table
 # Latin letters in UTF-8: A-Z, a-z and U+00C0 to U+00FF.
 LETTER = rb"(?:[A-Za-z]|\xC3[\x80-\xBF])"
 HELD_WORDS = 1 << 20
-HELD_PLACES = 1 << 18
+HELD_LETTERS = 1 << 18
+# A level of the trie spells this many letters, or the largest power of two that fits.
+LEVEL_LETTERS = 8
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -77,13 +79,18 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+def _next_piece(left: np.ndarray) -> np.ndarray:
+    """How many of the letters left one level spells."""
+    return np.where(left <= LEVEL_LETTERS, left, 1 << np.maximum(np.frexp(left)[1] - 1, 0))
+
+
 def trie_paths(words: list[str], backwards: bool) -> dict[str, np.ndarray]:
     """The lower half of every word's path through the trie, one row a place.
 
-    ``word`` is the number of the word and ``node`` the node at this place, ``letter`` and
-    ``child`` the edge taken next (0 at the end), ``left`` the letters left.  These are matched in
-    pieces, the largest first: ``steps`` are the hashes of the pieces, ``reached`` is the node
-    after the first and ``rest`` the letters then left.
+    ``word`` is the number of the word, ``node`` the node at this place, ``letter`` the one that
+    follows (0 at the end) and ``left`` how many do.  Of these, the next level spells the piece with
+    hash ``spelt`` and gets to node ``reached``, where ``rest`` letters are left; ``more`` are the hashes
+    of the pieces after that, one column a level, 0 beyond the end.
     """
     lengths = np.array([len(w) for w in words], np.int64)
     codes = np.frombuffer("".join(w[::-1] if backwards else w for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
@@ -103,79 +110,81 @@ def trie_paths(words: list[str], backwards: bool) -> dict[str, np.ndarray]:
     def node(places: np.ndarray) -> np.ndarray:
         return mix(sums[first + places] - sums[first] + np.uint64(backwards) * _BASE + places.astype(np.uint64))
 
-    steps, at, rest, reached, after = [], place, left, node(place), np.zeros_like(left)
-    while rest.any():
-        size = np.where(rest > 0, 1 << np.maximum(np.frexp(rest)[1] - 1, 0), 0)
-        steps.append(np.where(size > 0, mix((sums[first + at + size] - sums[first + at]) * down[at]), 0))
+    pieces, at, rest = [], place, left
+    while not pieces or rest.any():
+        size = _next_piece(rest)
+        pieces.append(np.where(size > 0, mix((sums[first + at + size] - sums[first + at]) * down[at]), 0))
         at, rest = at + size, rest - size
-        if len(steps) == 1:
-            reached, after = node(at), rest
-    return {"word": word, "node": node(place), "left": left, "reached": reached, "rest": after,
-            "letter": np.where(left > 0, codes[np.minimum(first + place, len(codes) - 1)], 0),
-            "child": np.where(left > 0, node(place + (left > 0)), 0),
-            "steps": np.array(steps, np.uint64).reshape(len(steps), len(word)).T}
+    step = _next_piece(left)
+    return {"word": word, "node": node(place), "left": left, "letter": np.where(left > 0, codes[np.minimum(first + place, len(codes) - 1)], 0),
+            "spelt": pieces[0], "reached": node(place + step), "rest": left - step,
+            "more": np.array(pieces[1:], np.uint64).reshape(len(pieces) - 1, len(word)).T}
 
 
-PATHS = ("word string, node long, letter int, child long, left int, steps array<long>, steps_below array<long>, "
-         "reached long, rest int")
+_AHEAD = "struct<left:int,spelt:long,reached:long,rest:int,more:array<long>>"
+PATHS = f"id long, node long, letter int, here {_AHEAD}, below {_AHEAD}"
 
 
 def _paths(words: DataFrame) -> DataFrame:
-    """The paths of all words, forwards and backwards; ``steps_below`` are the steps one letter on."""
+    """The paths of all words ``(id, word)``, forwards and backwards: what lies ahead ``here``, and
+    ``below``, one letter on."""
 
-    def rows(words: list[str], backwards: bool) -> pa.RecordBatch:
+    def rows(ids: pa.Array, words: list[str], backwards: bool) -> pa.RecordBatch:
         found = trie_paths(words, backwards)
-        filled = found["steps"] != 0
+        filled = found["more"] != 0
         offsets = np.concatenate([[0], np.cumsum(filled.sum(axis=1))])
-        steps = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found["steps"][filled].view(np.int64)))
-        below = pa.array(np.minimum(np.arange(len(steps)) + 1, len(steps) - 1))
-        nodes = {c: pa.array(found[c].astype(np.uint64).view(np.int64)) for c in ("node", "child", "reached")}
-        small = {c: pa.array(found[c].astype(np.int32)) for c in ("letter", "left", "rest")}
-        columns = {"word": pa.array(words).take(pa.array(found["word"])), **nodes, **small, "steps": steps, "steps_below": steps.take(below)}
-        names = [column.split()[0] for column in PATHS.split(", ")]
-        return pa.RecordBatch.from_arrays([columns[n] for n in names], names)
+        ahead = pa.StructArray.from_arrays(
+            [pa.array(found["left"].astype(np.int32)), pa.array(found["spelt"].view(np.int64)), pa.array(found["reached"].view(np.int64)),
+             pa.array(found["rest"].astype(np.int32)),
+             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found["more"][filled].view(np.int64)))],
+            ["left", "spelt", "reached", "rest", "more"])
+        below = np.arange(len(ahead)) + 1
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(found["word"])), pa.array(found["node"].view(np.int64)), pa.array(found["letter"].astype(np.int32)), ahead,
+             ahead.take(pa.array(below, mask=found["left"] == 0))], ["id", "node", "letter", "here", "below"])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if words := batch.column(0).to_pylist():
-                parts = np.cumsum([len(w) for w in words]) // HELD_PLACES
+            if words := batch.column(1).to_pylist():
+                parts = np.cumsum([len(w) for w in words]) // HELD_LETTERS
                 for part in np.split(np.arange(len(words)), np.flatnonzero(np.diff(parts)) + 1):
                     for backwards in (False, True):
-                        yield rows([words[i] for i in part], backwards)
+                        yield rows(batch.column(0).take(pa.array(part)), [words[i] for i in part], backwards)
 
-    return words.select("word").mapInArrow(walk, PATHS)
+    return words.select("id", "word").mapInArrow(walk, PATHS)
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """``(word, near)``: all ordered pairs of the distinct words in column ``word`` that are one edit apart."""
-    spark = words.sparkSession
-    paths = write_table(spark, _paths(words), "trie_paths")
-    edges = paths.filter("left > 0").select("node", "left", F.col("letter").alias("other"), F.col("child").alias("reached")).distinct()
-    pieces = write_table(spark, paths.filter("left > 0").select(
-        "node", "left", F.col("steps")[0].alias("step"), "reached", "rest").distinct(), "trie_pieces")
-    ends = paths.filter("left = 0").select("node", F.col("word").alias("near"))
-
-    # Replacing a letter leaves one letter less to match; each pair is found from its smaller letter.
-    edits = F.array(F.struct(F.col("left").alias("edge_left"), F.col("letter").alias("above"), (F.col("left") - 1).alias("to_match"),
-                             F.col("steps_below").alias("to_spell")),
-                    F.struct((F.col("left") + 1).alias("edge_left"), F.lit(-1).alias("above"), F.col("left").alias("to_match"),
-                             F.col("steps").alias("to_spell")))
-    starts = paths.select("word", "node", "letter", F.inline(edits)).filter("to_match >= 0").withColumnRenamed("edge_left", "left")
-    frontier = starts.join(edges, ["node", "left"]).filter("other > above AND other <> letter").select(
-        "word", F.col("reached").alias("node"), F.col("to_match").alias("left"), F.col("to_spell").alias("steps"))
+    """``(id, near)``: pairs of numbers of words that are probably one edit apart, each pair once or
+    twice.  ``words`` holds distinct words and their numbers, ``(id, word)``."""
+    spark, paths = words.sparkSession, _paths(words)
+
+    def ahead(side: str) -> F.Column:
+        """What identifies a state: the node, how many letters are left, and those of the next level."""
+        return F.xxhash64("node", f"{side}.left", f"{side}.spelt")
+
+    # Over another edge the letter is replaced and the search goes on below it, or one is inserted and it
+    # goes on here.  Replacements are found from the smaller letter only.
+    edits = F.array(F.struct(ahead("below").alias("state"), F.col("letter").alias("above"), F.col("below.more").alias("more")),
+                    F.struct(ahead("here").alias("state"), F.lit(-1).alias("above"), F.col("here.more").alias("more")))
+    starts = paths.select("id", "letter", F.inline(edits)).filter("more IS NOT NULL")
+    edges = paths.filter("letter > 0").select(ahead("below").alias("state"), F.col("letter").alias("other"), "below.reached", "below.rest")
+    frontier = starts.join(edges.repartition("state").distinct(), "state").filter("other > above AND other <> letter").select(
+        "id", F.col("reached").alias("node"), F.col("rest").alias("left"), "more")
+    ends = paths.filter("letter = 0").select("node", F.col("id").alias("near"))
     found = None
     while True:
         frontier = write_table(spark, frontier, "trie_frontier")
-        arrived = frontier.filter("left = 0").join(ends, "node").select("word", "near")
+        arrived = frontier.filter("left = 0").join(ends, "node").select("id", "near")
         found = arrived if found is None else found.unionAll(arrived)
-        moving = frontier.filter("left > 0").withColumn("step", F.col("steps")[0])
+        moving = frontier.filter("left > 0")
         if moving.isEmpty():
-            break
-        frontier = moving.join(pieces, ["node", "left", "step"]).select(
-            "word", F.col("reached").alias("node"), F.col("rest").alias("left"),
-            F.slice("steps", F.lit(2), F.size("steps")).alias("steps"))
-    found = found.filter(F.levenshtein("word", "near", 1) == 1)
-    return found.unionAll(found.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
+            return found
+        # Only words too long for one level get here.
+        further = _paths(words.filter(F.length("word") > LEVEL_LETTERS)).filter("letter > 0").select(
+            "node", "here.left", F.col("here.spelt").alias("spelt"), "here.reached", "here.rest").distinct()
+        frontier = moving.withColumn("spelt", F.col("more")[0]).join(further, ["node", "left", "spelt"]).select(
+            "id", F.col("reached").alias("node"), F.col("rest").alias("left"), F.slice("more", F.lit(2), F.size("more")).alias("more"))
 
 
 def _with_roots(words: DataFrame) -> DataFrame:
@@ -198,12 +207,16 @@ def group_spellings(docs: DataFrame, *, text: str = "text", min_chars: int = 7,
     ``root`` the end of the chain of forms (the word itself without one).
     """
     spark = docs.sparkSession
-    words = write_table(spark, count_words(docs, text=text, min_chars=min_chars, min_count=min_count), "words")
-    best = F.min(F.struct((-F.col("near_n")).alias("n"), "near"))
-    near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near").groupBy("word").agg(
+    words = write_table(spark, count_words(docs, text=text, min_chars=min_chars, min_count=min_count)
+                        .withColumn("id", F.monotonically_increasing_id()), "words")
+    near = near_words(words)
+    near = near.unionAll(near.select(F.col("near").alias("id"), F.col("id").alias("near"))).distinct()
+    near = near.join(words.select(F.col("id").alias("near"), F.col("word").alias("near_word"), F.col("n").alias("near_n")), "near")
+    best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near_word").alias("word")))
+    found = near.join(words, "id").filter(F.levenshtein("word", "near_word", 1) == 1).groupBy("id").agg(
         F.count("*").alias("n_near"), best.alias("best"))
     common = -F.col("best.n") >= ratio * F.col("n")
-    grouped = write_table(spark, words.join(near, "word", "left").select(
-        "word", F.when(common, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
+    grouped = write_table(spark, words.join(found, "id", "left").select(
+        "word", F.when(common, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(common, -F.col("best.n")).alias("form_n")), "spelling_forms")
     return _with_roots(grouped).select("word", "form", "root", "n", "n_near", "form_n")

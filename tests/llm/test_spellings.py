@@ -53,4 +53,4 @@ def test_equals_brute_force(spark):
 
 def test_no_words(spark):
     assert group_spellings(spark.createDataFrame([(None,), ("12",)], "text string")).count() == 0
-    assert near_words(spark.createDataFrame([("lonely",)], "word string")).count() == 0
+    assert near_words(spark.createDataFrame([(1, "lonely")], "id long, word string")).count() == 0
