@@ -61,15 +61,21 @@ def capped_sql(spark: SparkSession, data_dir: str, text: str = SHIPPED_QUERY, ca
     return capped(spark, text, cap)
 
 
+def _temporary_view(spark: SparkSession, name: str) -> DataFrame | None:
+    """What the temporary view of this name shows; None if there is none, be there a table or not."""
+    try:
+        return spark.table(name) if spark.catalog.getTable(name).isTemporary else None
+    except AnalysisException:
+        return None
+
+
 @contextmanager
 def restored_views(spark: SparkSession, names: Sequence[str]):
-    """Put the named temporary views back as they were when the block ends."""
-    saved = {}
-    for name in names:
-        try:
-            saved[name] = spark.table(name)
-        except AnalysisException:
-            saved[name] = None
+    """Put the named temporary views back as they were when the block ends.
+
+    A permanent table of the same name is hidden meanwhile and visible again afterwards.
+    """
+    saved = {name: _temporary_view(spark, name) for name in names}
     try:
         yield
     finally:

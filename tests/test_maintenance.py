@@ -71,6 +71,34 @@ def test_merge_job_takes_every_new_file(spark, sf0001):
         assert canonical(got, list(want.columns)) == canonical(want, list(want.columns))
 
 
+def test_merge_job_takes_the_rest_of_a_file(spark, sf0001, monkeypatch):
+    """A file that lands in parts, also when a run stops between its landing days, loses no line."""
+    folder, root = tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="merge-parts-")
+    lines = tables.read_table(spark, sf0001, tables.OBS_LINES)
+    name = lines.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first()[0]
+    day = F.when(F.col("line_no") % 3 == 0, "2013-02-05").when(F.col("line_no") % 3 == 1, "2013-02-06").cast("timestamp")
+    lines = lines.filter(F.col("source_file") == name).withColumn("landed_at", day)
+    half = F.col("line_no") % 2 == 0
+    lines.filter(half).write.parquet(f"{folder}/obs_lines.parquet")
+    apply, calls = maintenance.SeriesStore.apply, []
+
+    def stopping(store, batch, batch_lines):
+        if len(calls) == 1:
+            raise KeyboardInterrupt
+        calls.append(batch)
+        return apply(store, batch, batch_lines)
+
+    with monkeypatch.context() as stop, pytest.raises(KeyboardInterrupt):
+        stop.setattr(maintenance.SeriesStore, "apply", stopping)
+        maintenance.merge_new_observation_files(spark, folder, root)
+    for run in range(2):
+        got = maintenance.merge_new_observation_files(spark, folder, root).toPandas()
+        want = common.cleaned_observations(spark, folder).toPandas()
+        assert len(want) and canonical(got, list(want.columns)) == canonical(want, list(want.columns))
+        if run == 0:
+            lines.filter(~half).write.mode("append").parquet(f"{folder}/obs_lines.parquet")
+
+
 def test_readings_upsert_keeps_earlier_deliveries(spark, sf0001):
     lines = tables.read_table(spark, sf0001, tables.AQI_LINES)
     names = [r[0] for r in lines.select("source_file").distinct().orderBy("source_file").collect()]

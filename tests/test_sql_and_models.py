@@ -42,6 +42,7 @@ def test_capped_ordered_query_keeps_smallest(spark, speed_view):
 
 
 def test_views_are_restored_after_a_sweep(spark):
+    spark.catalog.dropTempView("aqi")
     spark.range(3).createOrReplaceTempView("origin")
     with views.restored_views(spark, ["origin", "aqi"]):
         spark.range(10).createOrReplaceTempView("origin")
@@ -51,6 +52,19 @@ def test_views_are_restored_after_a_sweep(spark):
     spark.catalog.dropTempView("origin")
 
 
+def test_permanent_table_is_not_covered_after_a_sweep(spark):
+    spark.catalog.dropTempView("belongs")
+    spark.sql("CREATE TABLE belongs (id bigint) USING parquet")
+    try:
+        with views.restored_views(spark, ["belongs"]):
+            spark.range(2).createOrReplaceTempView("belongs")
+            assert spark.table("belongs").count() == 2
+        assert spark.table("belongs").count() == 0
+        assert not spark.catalog.getTable("belongs").isTemporary
+    finally:
+        spark.sql("DROP TABLE belongs")
+
+
 def test_split_bucket_is_md5_of_formatted_time(spark):
     import hashlib
 
