@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorlag.functions.fields import hour_floor
 from sensorlag.layouts import JOINED_ORDER
-from sensorlag.operators import align, correlate
+from sensorlag.operators import align, certainty, correlate, ranks
 from sensorlag.plans import common
 
 MATRIX_FIELDS = ["aqi", *JOINED_ORDER]
@@ -74,19 +74,34 @@ def lag_sweep_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag sweep per calendar month of the reading, with the month's best lag per measure marked.
 
     Shows whether air quality follows the weather faster in some seasons than in others.
-    Lags whose coefficients differ by no more than rounding count as equal; of these the
-    shortest is best.
     """
     targets = common.cleaned_targets(spark, data_dir).withColumn("month", F.trunc("ts", "month"))
     sweep = correlate.lagged_correlations(
         common.cleaned_observations(spark, data_dir), targets, common.city_links(spark, data_dir),
         common.SWEEP_OFFSETS, target_group=["month"], report_time=False,
     )
-    series = Window.partitionBy("month", "y")
-    near_best = F.coalesce(F.abs("cr") >= F.max(F.abs("cr")).over(series) - 1e-9, F.lit(False))
-    rank = F.row_number().over(series.orderBy(F.desc("_near"), F.abs("offset_hours"), "offset_hours"))
-    return sweep.withColumn("_near", near_best).withColumn("best", F.col("_near") & (rank == 1)).select(
-        "month", "offset_hours", "y", "cr", "n", "best")
+    return correlate.with_best_lag(sweep, ["month", "y"]).select("month", "offset_hours", "y", "cr", "n", "best")
+
+
+def _cleaned(spark: SparkSession, data_dir: str, cleaned_dir: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Observations, readings and the links between their stations and cities."""
+    return (common.cleaned_observations(spark, data_dir, cleaned_dir), common.cleaned_targets(spark, data_dir, cleaned_dir),
+            common.city_links(spark, data_dir))
+
+
+def rank_lag_sweep(spark: SparkSession, data_dir: str, offsets=common.SWEEP_OFFSETS, cleaned_dir: str | None = None) -> DataFrame:
+    """Lag sweep of ranks instead of values: bent relations show too, and a few extreme readings don't sway it."""
+    return ranks.rank_correlations(*_cleaned(spark, data_dir, cleaned_dir), offsets)
+
+
+def partial_lag_correlations(spark: SparkSession, data_dir: str, offsets=common.SWEEP_OFFSETS, cleaned_dir: str | None = None) -> DataFrame:
+    """What each measure still tells about air quality at each lag once the other five are accounted for."""
+    return correlate.partial_correlations(*_cleaned(spark, data_dir, cleaned_dir), offsets)
+
+
+def best_lag_certainty(spark: SparkSession, data_dir: str, replicates: int = 200, cleaned_dir: str | None = None) -> DataFrame:
+    """The best lag of each measure with the span it moves in when the days on record are drawn anew."""
+    return certainty.best_lag_certainty(*_cleaned(spark, data_dir, cleaned_dir), common.SWEEP_OFFSETS, replicates)
 
 
 def chosen_fields_lag_sweep(spark: SparkSession, data_dir: str, fields: Sequence[str] = ("temp", "windSpd", "humidity")) -> DataFrame:

@@ -65,6 +65,46 @@ def test_permanent_table_is_not_covered_after_a_sweep(spark):
         spark.sql("DROP TABLE belongs")
 
 
+@pytest.fixture(scope="module")
+def cleaned(spark, tmp_path_factory):
+    """Two hours of one station and city, as a folder of cleaned tables beside its station listing."""
+    folder = str(tmp_path_factory.mktemp("cleaned"))
+    times = [dt.datetime(2013, 1, 1, h) for h in range(6)]
+    obs = [("o", h, "111111", t, 90, h % 3, 100, 10 * h, h, 1, "") for h, t in enumerate(times)]
+    spark.createDataFrame(obs, "source_file string, line_no bigint, stationId string, ts timestamp_ntz, windDir int, windSpd int, "
+                          "cloudHigh int, visby int, temp int, dewpt int, remarks string").write.parquet(f"{folder}/observations")
+    spark.createDataFrame([("a", h, "Town", t, 7 * h) for h, t in enumerate(times)],
+                          "source_file string, line_no bigint, cityName string, ts timestamp_ntz, aqi int").write.parquet(f"{folder}/targets")
+    station = "111111 99999 NAME" + " " * 120 + "+10.000 +020.000 +0001.0"
+    spark.createDataFrame([("stations/town/town-100km/1234567890123stn.txt", n, text) for n, text in enumerate(["USAF", "----", station], 1)],
+                          "source_file string, line_no bigint, line string").write.parquet(f"{folder}/station_lines.parquet")
+    return folder
+
+
+def test_sql_batch_saves_results_and_notes_failures(spark, cleaned, tmp_path):
+    spark.range(4).createOrReplaceTempView("aqi")
+    texts = {"pairs": "select aqi, temp from origin join aqi using (ts) join belongs using (stationId) where city = lower(cityName)",
+             "typo": "select humidity from origin", "no sql": "selekt 1", "breaks": "select 1 / (aqi - aqi) as x from aqi",
+             "more": "select temp from origin limit 5"}
+    got = {r.name: tuple(r)[1:] for r in views.sql_batch(spark, cleaned, texts, cap=4, out_dir=str(tmp_path / "out"), cleaned_dir=cleaned).collect()}
+    assert got == {"pairs": (4, ["aqi", "temp"], False), "typo": (None, None, True), "no sql": (None, None, True),
+                   "breaks": (None, None, True), "more": (5, ["temp"], False)}
+    assert all(r.aqi == 7 * r.temp for r in spark.read.parquet(str(tmp_path / "out" / "pairs")).collect())
+    assert spark.table("aqi").count() == 4 and not spark.catalog.tableExists("belongs")
+    spark.catalog.dropTempView("aqi")
+
+
+def test_sweep_of_computed_columns(spark, cleaned):
+    text = ("select temp * 2.5 as warmth, aqi, if(windSpd > 0, visby, null) as seen, windDir from origin join aqi using (ts)")
+    got = {(r.offset_hours, r.y): tuple(r)[1:] for r in views.sql_chosen_target_sweep(
+        spark, cleaned, "warmth", ["aqi", "seen", "unknown"], text, offsets=[0, 2, 9], cleaned_dir=cleaned).collect()}
+    assert got == {(0, "aqi"): ("warmth", "aqi", pytest.approx(1), 0, 6), (0, "seen"): ("warmth", "seen", pytest.approx(1), 0, 4),
+                   (0, "windDir"): ("warmth", "windDir", 0.0, 1, 6), (2, "aqi"): ("warmth", "aqi", pytest.approx(1), 0, 4),
+                   (2, "seen"): ("warmth", "seen", pytest.approx(1), 0, 2), (2, "windDir"): ("warmth", "windDir", 0.0, 1, 4)}
+    with pytest.raises(ValueError):
+        views.sql_chosen_target_sweep(spark, cleaned, "warmth", ["aqi"], "select ts, aqi from aqi", cleaned_dir=cleaned)
+
+
 def test_split_bucket_is_md5_of_formatted_time(spark):
     import hashlib
 
