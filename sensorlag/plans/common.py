@@ -18,7 +18,7 @@ SWEEP_OFFSETS = list(range(-12, 13))
 OBSERVATION_BUCKET_HOURS = 24
 TARGET_BUCKET_HOURS = 24 * 7
 # Names of the cleaned tables within a folder of cleaned series.
-CLEAN_OBSERVATIONS, CLEAN_TARGETS = "observations", "targets"
+CLEAN_OBSERVATIONS, CLEAN_TARGETS, CLEAN_LINKS = "observations", "targets", "links"
 
 
 def fill_observations(typed: DataFrame, bucket_hours: int = OBSERVATION_BUCKET_HOURS) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from sensorlag.functions.fields import timestamp_literal
 from sensorlag.layouts import FEATURE_ORDER, MEASURES
-from sensorlag.operators import align, correlate, model
-from sensorlag.plans import common
+from sensorlag.operators import align, correlate, model, ranges
+from sensorlag.plans import cleaning, common, maintenance
 from sensorlag.session import new_run_dir
 
 STRONG_CR = 0.1
@@ -132,14 +132,18 @@ def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def hourly_city_weather(obs: DataFrame, targets: DataFrame, links: DataFrame) -> DataFrame:
+    """On-the-hour observations, once per city they stand for."""
+    names = targets.select("cityName", F.lower("cityName").alias("city")).distinct()
+    return obs.filter((F.minute("ts") == 0) & (F.second("ts") == 0)).join(links, on="stationId").join(names, on="city").select(
+        "cityName", "ts", *[F.col(m).cast("double").alias(m) for m in MEASURES])
+
+
 def latest_weather(obs: DataFrame, targets: DataFrame, links: DataFrame, hours: int) -> DataFrame:
     """On-the-hour observations of the last ``hours`` hours, once per city they stand for."""
     last = obs.agg(F.max("ts")).first()[0]
     start = F.timestamp_add("HOUR", F.lit(-hours), timestamp_literal(last)) if last else F.lit(None).cast("timestamp_ntz")
-    recent = obs.filter((F.col("ts") > start) & (F.minute("ts") == 0) & (F.second("ts") == 0))
-    names = targets.select("cityName", F.lower("cityName").alias("city")).distinct()
-    return recent.join(links, on="stationId").join(names, on="city").select(
-        "cityName", "ts", *[F.col(m).cast("double").alias(m) for m in MEASURES])
+    return hourly_city_weather(obs.filter(F.col("ts") > start), targets, links)
 
 
 def forecast_hours(fitted: PipelineModel, weather: DataFrame, lead_hours: int) -> DataFrame:
@@ -194,24 +198,31 @@ def best_running_days(spark: SparkSession, data_dir: str, days: int = 3) -> Data
 BACKTEST_LEADS = [6, 12, 24, 48, 72]
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, leads: Sequence[int] = BACKTEST_LEADS) -> DataFrame:
-    """The forest's error at each lead, tested on later times than it was trained on.
+def backtest_rows(spark: SparkSession, obs: DataFrame, targets: DataFrame, links: DataFrame,
+                  leads: Sequence[int]) -> tuple[DataFrame, F.Column] | None:
+    """Labelled pairs at each lead, with ``is_train``, and the time that parts them; None without both series.
 
     Readings of the first 70% of the covered time train; forecasts made after it are
     tested.  Pairs that reach across the cut are left out, so no forecast knows the future.
     """
+    first, last = obs.agg(F.min("ts")).first()[0], targets.agg(F.max("ts")).first()[0]
+    if not (first and last):
+        return None
+    cut = timestamp_literal(first + (last - first) * 7 / 10)
+    made_at = F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("ts"))
+    rows = model.feature_table(align.pair_series(obs, targets, links, leads), keep=["offset_hours"]).withColumn(
+        "is_train", F.when(F.col("ts") < cut, True).when(made_at >= cut, False)).dropna(subset=["is_train"])
+    return common.write_table(spark, rows, "backtest_features"), cut
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, leads: Sequence[int] = BACKTEST_LEADS) -> DataFrame:
+    """The forest's error at each lead, tested on later times than it was trained on (see :func:`backtest_rows`)."""
     obs = common.write_table(spark, common.cleaned_observations(spark, data_dir), "observations")
     targets = common.write_table(spark, common.cleaned_targets(spark, data_dir), "targets")
-    first, last = obs.agg(F.min("ts")).first()[0], targets.agg(F.max("ts")).first()[0]
     schema = "lead_hours int, train_rows bigint, test_rows bigint, test_mse double, baseline_mse double"
     found = []
-    if first and last:
-        cut = timestamp_literal(first + (last - first) * 7 / 10)
-        made_at = F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("ts"))
-        pairs = align.pair_series(obs, targets, common.city_links(spark, data_dir), leads)
-        sides = model.feature_table(pairs, keep=["offset_hours"]).withColumn(
-            "is_train", F.when(F.col("ts") < cut, True).when(made_at >= cut, False)).dropna(subset=["is_train"])
-        sides = common.write_table(spark, sides, "backtest_features")
+    if parted := backtest_rows(spark, obs, targets, common.city_links(spark, data_dir), leads):
+        sides, _ = parted
         sizes = {(r["offset_hours"], r["is_train"]) for r in sides.select("offset_hours", "is_train").distinct().collect()}
         for lead in leads:
             if {(lead, True), (lead, False)} <= sizes:
@@ -221,25 +232,67 @@ def forecast_backtest(spark: SparkSession, data_dir: str, leads: Sequence[int] =
     return spark.createDataFrame(found, schema)
 
 
-def observe_correlate_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole job: clean both series, report zero-lag correlations, train and evaluate."""
-    from sensorlag.plans import cleaning
+def forecast_ranges(spark: SparkSession, data_dir: str, leads: Sequence[int] = BACKTEST_LEADS, cleaned_dir: str | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Forecast each city's air quality at each lead, with a range that should hold the later reading nine times in ten.
 
-    obs = cleaning.ingest_observations(spark, data_dir)
-    targets = cleaning.ingest_targets(spark, data_dir)
-    links = common.city_links(spark, data_dir)
-    pairs = common.write_table(spark, align.aligned_pairs(obs, targets, links), "pairs")
-    report = common.write_table(
-        spark, correlate.lag_report(correlate.target_correlations(pairs.withColumn("offset_hours", F.lit(0)))),
-        "correlation_report",
-    )
+    One forest a lead (saved) learns from the first 70% of the covered time and forecasts every hour
+    after it, hours beyond the last reading included.  The ranges follow from earlier errors of
+    the same city and lead (see ``operators.ranges``).  The table of forecasts is written.
+    """
+    obs, targets = common.cleaned_observations(spark, data_dir, cleaned_dir), common.cleaned_targets(spark, data_dir, cleaned_dir)
+    if not cleaned_dir:
+        obs, targets = common.write_table(spark, obs, "observations"), common.write_table(spark, targets, "targets")
+    links = common.write_table(spark, common.city_links(spark, data_dir), "links")
+    found = spark.createDataFrame([], "cityName string, ts timestamp_ntz, reports bigint, predicted_aqi double, lead_hours int")
+    if parted := backtest_rows(spark, obs, targets, links, leads):
+        rows, cut = parted
+        weather = common.write_table(spark, hourly_city_weather(obs.filter(F.col("ts") >= cut), targets, links), "weather")
+        for lead in leads:
+            known = rows.filter((F.col("offset_hours") == lead) & F.col("is_train"))
+            if not known.isEmpty():
+                fitted, _ = fit_forest(spark, known)
+                found = found.unionByName(forecast_hours(fitted, weather, lead).withColumn("lead_hours", F.lit(lead)))
+    readings = maintenance.target_readings_upsert(spark, data_dir).select("cityName", "ts", "aqi")
+    forecasts = common.write_table(spark, found.join(readings, ["cityName", "ts"], "left"), "forecasts")
+    return common.write_table(spark, ranges.with_ranges(forecasts), "forecast_ranges", out_dir)
+
+
+def _report_and_train(spark: SparkSession, obs: DataFrame, targets: DataFrame, links: DataFrame, shift_hours: int = 0,
+                      model_dir: str | None = None) -> DataFrame:
+    """One row: the correlation report at one lag (written), then the errors of a forest trained on its pairs (saved)."""
+    pairs = common.write_table(spark, align.pair_series(obs, targets, links, [shift_hours]), "pairs")
+    report = common.write_table(spark, correlate.lag_report(correlate.target_correlations(pairs)), "correlation_report")
+    if report.isEmpty():
+        return report.select("*", *[F.lit(None).cast(t).alias(c) for c, t in EVALUATION.items()])
     split = split_features(spark, model.feature_table(pairs))
-    fitted, _ = fit_forest(spark, split)
+    fitted, _ = fit_forest(spark, split, model_dir=model_dir)
     ev = model.evaluate(fitted, split.filter("is_train"), split.filter("NOT is_train")).first()
-    row0 = report.filter(F.col("offset_hours") == 0)
-    return row0.select(
-        F.col("offset_hours").cast("int"), "temp", "dewpt", "visby", "windSpd", "cloudHigh", "windDir",
-        F.lit(ev["train_rows"]).cast("long").alias("train_rows"),
-        F.lit(ev["test_rows"]).cast("long").alias("test_rows"),
-        F.lit(ev["test_mse"]).cast("double").alias("test_mse"),
-    )
+    return report.select("*", *[F.lit(ev[c]).cast(t).alias(c) for c, t in EVALUATION.items()])
+
+
+EVALUATION = {"train_rows": "bigint", "test_rows": "bigint", "test_mse": "double", "baseline_mse": "double"}
+
+
+def observe_correlate_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """The whole job: clean both series, report zero-lag correlations, train and evaluate."""
+    return _report_and_train(spark, cleaning.ingest_observations(spark, data_dir), cleaning.ingest_targets(spark, data_dir),
+                             common.city_links(spark, data_dir), model_dir=model_dir).drop("baseline_mse")
+
+
+def correlate_train_from_text(spark: SparkSession, observations: str, targets: str, stations: str, cleaned_dir: str,
+                              shift_hours: int = 6, model_dir: str | None = None) -> DataFrame:
+    """From text paths to a trained forest in one call; each path is a file, a folder or a pattern.
+
+    Cleans the files into ``cleaned_dir``, reports how weather ``shift_hours`` earlier tracks air
+    quality, then trains, evaluates and saves the forest on the same pairs.
+    """
+    cleaning.ingest_text_paths(spark, observations, targets, cleaned_dir=cleaned_dir)
+    cleaning.ingest_station_text(spark, stations, cleaned_dir)
+    return correlate_train_cleaned(spark, cleaned_dir, shift_hours, model_dir)
+
+
+def correlate_train_cleaned(spark: SparkSession, cleaned_dir: str, shift_hours: int = 6, model_dir: str | None = None) -> DataFrame:
+    """:func:`correlate_train_from_text` over the tables that an earlier run of it left in ``cleaned_dir``."""
+    tables = [spark.read.parquet(f"{cleaned_dir}/{name}") for name in (common.CLEAN_OBSERVATIONS, common.CLEAN_TARGETS, common.CLEAN_LINKS)]
+    return _report_and_train(spark, *tables, shift_hours, model_dir)
