@@ -1,20 +1,25 @@
 """Exact top-k search by inner product, aggregated from sorted lists without random access.
 
 Vectors become whole numbers, ``floor(256 * x)`` per component.  The candidates are cut
-into blocks, one task each; a block keeps one sorted list per component.  Queries stream
-past every block in groups.  The lists are read from the end that favours the query, to
-growing depths.  What has been read bounds every candidate's score: an unread component
-is at most the list's last value read, and at least the value at its far end.  Reading
-stops for a query when no more than a few candidates can still reach its k-th best lower
-bound; their scores are then resolved exactly.  Each block returns its k best per query,
-and the best of these are the answer.
+into blocks, one task each; a block keeps one sorted list per component, whose entries name
+a candidate, its value and its vector's length.  Queries stream past every block in groups.
+
+A query reads all lists side by side, each from the end that favours it, to growing depths.
+Of a candidate met so far it knows part of the score.  The rest lies between two bounds: an
+unread value is at most the last one read from its list, and what is left of the query and
+of the candidate bounds their product by their lengths.  A candidate not met yet can reach
+the last values read, at most.  Reading stops when only a few candidates can still reach the
+k-th best lower bound; their scores are then resolved exactly.  Lists read to their ends need
+no resolving: all parts of the scores are known.  Each block returns its k best per query, and
+the best of these are the answer.
 
 Queries and candidates both grow with the table, so the work grows with their product;
 every task holds one block and one group of queries only.
 
 Defined cases: a vector that is null or holds a null or non-finite component takes no
-part; shorter vectors count as ending in zeros; equal scores go to the smaller id; with
-fewer than k candidates, all are returned.  Scores are exact while they stay below 2**53.
+part; shorter vectors count as ending in zeros; of rows with the same id the one with the
+smallest vector counts; rows without an id take no part; equal scores go to the smaller id;
+with fewer than k candidates, all are returned.  Scores are exact while they stay below 2**53.
 """
 
 from __future__ import annotations
@@ -30,7 +35,7 @@ from sensorlag.llm.streams import sorted_groups
 
 BLOCK_ROWS = 8192
 QUERY_ROWS = 512
-DEPTHS = (1 / 8, 1 / 2)
+DEPTHS = (5 / 8, 3 / 4, 7 / 8, 1)
 SCALE = 256
 
 
@@ -48,55 +53,63 @@ class Block:
     """Candidates with one sorted list per component."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        self.lists = np.sort(self.vectors, axis=0)
-
-    def bounds(self, wanted: np.ndarray, opposed: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds of all scores after ``depth`` entries of every list.
-
-        ``wanted`` holds the queries' positive parts, whose lists are read from the
-        largest value down; ``opposed`` the negative parts, read from the smallest up.
-        """
-        x, high, low = self.vectors, self.lists[-depth], self.lists[depth - 1]
-        upper = wanted @ np.maximum(x, high).T + opposed @ np.minimum(x, low).T
-        lower = wanted @ np.where(x >= high, x, self.lists[0]).T + opposed @ np.where(x <= low, x, self.lists[-1]).T
-        return lower, upper
+        by_id = np.argsort(ids, kind="stable")
+        self.ids, self.vectors = ids[by_id], vectors[by_id]
+        self.entries = np.argsort(self.vectors, axis=0, kind="stable").T.astype(np.int32, order="C")
+        self.values = np.sort(self.vectors, axis=0).T.copy()
+        self.lengths = (self.vectors**2).sum(axis=1)
+
+    def _read(self, query: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        """Entries ``start`` to ``stop`` of every list that matters to the query: the candidates, their values
+        and the query's; then the most that candidates not met in any list can score."""
+        n, parts, reach = len(self.ids), [], 0.0
+        for lists, span, last in ((np.flatnonzero(query > 0), slice(n - stop, n - start), n - stop),
+                                  (np.flatnonzero(query < 0), slice(start, stop), stop - 1)):
+            parts.append((self.entries[lists, span].ravel(), self.values[lists, span].ravel(), np.repeat(query[lists], stop - start)))
+            reach += query[lists] @ self.values[lists, last]
+        return *(np.concatenate(c) for c in zip(*parts)), reach
+
+    def _last_read(self, query: np.ndarray, depth: int) -> np.ndarray:
+        """Of every candidate: what it would score in the lists where it was met, with the last values read there."""
+        n, met, weights = len(self.ids), [], []
+        for lists, span, last in ((np.flatnonzero(query > 0), slice(n - depth, n), n - depth), (np.flatnonzero(query < 0), slice(0, depth), depth - 1)):
+            met.append(self.entries[lists, span].ravel())
+            weights.append(np.repeat(query[lists] * self.values[lists, last], depth))
+        return np.bincount(np.concatenate(met), np.concatenate(weights), n)
+
+    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """Positions and scores of a few candidates that hold the query's ``k`` best, and how deep the lists were read."""
+        n = len(self.ids)
+        known, met_query, met_length = np.zeros(n), np.zeros(n), np.zeros(n)
+        others, few, depth = self.ids != query_id, max(4 * k, n // 64), 0
+        for share in DEPTHS:
+            start, depth = depth, max(1, int(n * share))
+            at, values, weights, reach = self._read(query, start, depth)
+            known += np.bincount(at, values * weights, n)
+            if depth == n:
+                break
+            met_query += np.bincount(at, weights**2, n)
+            met_length += np.bincount(at, values**2, n)
+            rest = np.sqrt(np.maximum(query @ query - met_query, 0) * np.maximum(self.lengths - met_length, 0))
+            met = (met_query > 0) & others
+            upper = np.where(met, known + np.minimum(rest, reach - self._last_read(query, depth)), reach)
+            lower = np.where(met, known - rest, -np.inf)
+            if n > k:
+                # Scores are whole numbers, so half a point covers the rounding of the bounds.
+                possible = np.flatnonzero(others & (upper >= np.partition(lower, -k)[-k] - 0.5))
+                if len(possible) <= few:
+                    return possible, self.vectors[possible] @ query, depth
+        return np.flatnonzero(others), known[others], depth
 
     def best(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
         """``(query id, candidate id, score)`` of each query's k best, itself excluded."""
-        wanted, opposed = np.maximum(queries, 0), np.minimum(queries, 0)
-        own = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
-        own = np.where(self.ids[own] == ids, own, -1)
-        open_ = np.arange(len(ids))
-        few = max(4 * k, len(self.ids) // 64)
-        for depth in [max(1, int(len(self.ids) * d)) for d in DEPTHS]:
-            if len(self.ids) <= few or not len(open_):
-                break
-            lower, upper = self.bounds(wanted[open_], opposed[open_], depth)
-            inside = np.flatnonzero(own[open_] >= 0)
-            lower[inside, own[open_][inside]] = upper[inside, own[open_][inside]] = -np.inf
-            least = np.partition(lower, -k, axis=1)[:, -k]
-            possible = upper >= least[:, None]
-            closed = possible.sum(axis=1) <= few
-            for row in np.flatnonzero(closed):
-                query, left = open_[row], np.flatnonzero(possible[row])
-                yield from self._resolved(ids[query], left, self.vectors[left] @ queries[query], k)
-            open_ = open_[~closed]
-        if len(open_):  # every list has been read to its end
-            scores = queries[open_] @ self.vectors.T
-            for query, row in zip(open_, scores):
-                yield from self._resolved(ids[query], slice(None), row, k)
-
-    def _resolved(self, query: int, left, scores: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
-        candidates = self.ids[left]
-        keep = candidates != query
-        candidates, scores = candidates[keep], scores[keep]
-        if len(scores) > k:
-            enough = scores >= np.partition(scores, -k)[-k]
-            candidates, scores = candidates[enough], scores[enough]
-        for i in np.lexsort((candidates, -scores))[:k]:
-            yield int(query), int(candidates[i]), int(scores[i])
+        for query_id, query in zip(ids, queries):
+            at, scores, _ = self.search(query_id, query, k)
+            if len(scores) > k:
+                enough = scores >= np.partition(scores, -k)[-k]
+                at, scores = at[enough], scores[enough]
+            for i in np.lexsort((self.ids[at], -scores))[:k]:
+                yield int(query_id), int(self.ids[at[i]]), int(scores[i])
 
 
 def top_k(vectors: DataFrame, is_query: Column, *, vec_id: str = "vec_id", embedding: str = "embedding", k: int = 5,
@@ -107,7 +120,8 @@ def top_k(vectors: DataFrame, is_query: Column, *, vec_id: str = "vec_id", embed
         "vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = (vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(embedding).cast("array<double>").alias("vector"),
                            is_query.alias("is_query"))
-            .filter(F.col("id").isNotNull() & usable))
+            .filter(F.col("id").isNotNull() & usable)
+            .groupBy("id").agg(F.min("vector").alias("vector"), F.bool_or("is_query").alias("is_query")))
     counts = rows.agg(F.count("*").alias("n"), F.count_if("is_query").alias("q")).first()
     blocks, groups = max(1, -(-counts["n"] // block_rows)), max(1, -(-counts["q"] // query_rows))
     place = F.xxhash64("id")

@@ -3,7 +3,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from sensorlag.llm.topk import top_k
+from sensorlag.llm.topk import Block, top_k
 
 
 def _brute(rows, k, every):
@@ -21,7 +21,8 @@ def test_equals_brute_force(spark):
     rows = [(i, [float(np.float32(x)) for x in np.round(centres[i % 4] + pick.normal(size=6) * (0.1 if i % 3 else 1), 1)]) for i in range(600)]
     rows += [(1000 + i, rows[0][1]) for i in range(40)]  # equal vectors: ties
     rows += [(2000, None), (2002, [1.0, None]), (2004, [float("nan")] * 6), (2006, [float("inf")] * 6), (2008, []), (2010, [2.0]), (-4, [9.0] * 8)]
-    vectors = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<float>, rank int")
+    given = [*rows, *rows[:40], (None, rows[0][1])]  # some rows repeated, and one without an id
+    vectors = spark.createDataFrame([(*r, 1) for r in given], "vec_id long, embedding array<float>, rank int")
     for block_rows, query_rows in ((64, 16), (10_000, 512)):
         got = top_k(vectors, F.pmod("vec_id", F.lit(2)) == 0, block_rows=block_rows, query_rows=query_rows)
         assert sorted(map(tuple, got.collect())) == _brute(rows, 5, 2)
@@ -33,3 +34,17 @@ def test_few_and_no_candidates(spark):
     assert [tuple(r) for r in top_k(vectors, is_query).collect()] == [(0, 1, 1, 256 * 512)]
     assert top_k(vectors.limit(1), is_query).count() == 0
     assert top_k(vectors.limit(0), is_query).count() == 0
+
+
+def test_lists_are_left_before_their_ends():
+    pick = np.random.default_rng(0)
+    vectors = np.floor(256 * pick.normal(size=(4000, 16)) / 4)
+    vectors[::7] = vectors[0] + pick.integers(-9, 9, (len(vectors[::7]), 16))
+    block, depths = Block(np.arange(4000), vectors), []
+    for i in range(0, 4000, 100):
+        at, scores, depth = block.search(i, vectors[i], 5)
+        whole = np.sort(np.delete(vectors @ vectors[i], i))[-5:]
+        assert (np.sort(scores)[-5:] == whole).all() and i not in at
+        depths.append(depth)
+        assert depth == 4000 or len(at) <= 4000 // 64
+    assert np.mean(np.array(depths) < 4000) > 0.9
