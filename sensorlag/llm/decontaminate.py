@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlag.llm.words import LOWER, Words, find_words, ngrams, pieces, text_buffer
+from sensorlag.plans.common import write_table
 
 WINDOW_WORDS = 10
 MAX_WINDOWS = 2_000_000
@@ -130,12 +131,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, doc_id: str = "doc_i
     windows = benchmark_windows(benchmark, item_id, item_text, window_words)
     parts = max(1, -(-windows.count() // max_windows))
     picked = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    scans = [_scan(picked, windows.filter(F.pmod("hash", F.lit(parts)) == p).collect()) for p in range(parts)]
     if parts == 1:
-        return scans[0]
-    merged = reduce(DataFrame.unionAll, scans).groupBy("doc_id").agg(
+        return _scan(picked, windows.collect())
+    # Parts are put together by a number of each row, so documents without an id or with equal ones stay apart.
+    rows = write_table(docs.sparkSession, picked.withColumn("row", F.monotonically_increasing_id()), "scanned_documents")
+    numbered = rows.select(F.col("row").alias("doc_id"), "text")
+    scans = [_scan(numbered, windows.filter(F.pmod("hash", F.lit(parts)) == p).collect()) for p in range(parts)]
+    merged = reduce(DataFrame.unionAll, scans).withColumnRenamed("doc_id", "row").groupBy("row").agg(
         F.max("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    merged = merged.join(rows.select("row", "doc_id"), "row").select("doc_id", "n_words", "spans", "items")
     return merged.withColumn("spans", F.expr(f"""
         aggregate(array_sort(spans), cast(array() AS {SPANS}),
           (done, s) -> CASE WHEN size(done) > 0 AND s.first_word <= element_at(done, -1).end_word

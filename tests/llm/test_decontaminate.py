@@ -46,8 +46,10 @@ def test_equals_brute_force(spark, texts):
     b = spark.createDataFrame(benchmark, "item_id long, text string")
     got = decontaminate.contamination_report(d, b)
     assert sorted(map(tuple, got.collect())) == _expected(docs, benchmark)
+    d = d.drop("spans").unionAll(spark.createDataFrame([(i, docs[25][1]) for i in (None, None, 3, 3)], "doc_id long, text string"))
     whole = decontaminate.find_passages(d, b)
     parts = decontaminate.find_passages(d, b, max_windows=7)
+    assert parts.count() == len(docs) + 4
     assert sorted(map(repr, whole.collect())) == sorted(map(repr, parts.collect()))
 
 
