@@ -11,17 +11,22 @@ optimum passes through; then every range settles its own turns between them.
 
 Defined cases: turns without a number come last; turns with equal numbers are ordered by
 role and text; a null or unknown role takes whichever is cheapest; a null text is empty;
-a null conversation id is one conversation.
+a null conversation id is one conversation; ids may be numbers or text.
+
+A text may hold the markers that set off messages, by chance or to forge a turn.  They are
+escaped by a backslash (``<\\|user|>``), which :func:`unescaped` takes out again.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from sensorlag.llm.streams import sorted_groups
 from sensorlag.plans.common import write_table
@@ -76,6 +81,16 @@ def settle(steps: list[np.ndarray], before: int, after: int | None = None) -> li
     return states[::-1]
 
 
+def escaped(text: str) -> str:
+    """The text with one more backslash in everything that could be read as the start of a marker."""
+    return re.sub(r"<(\\*)\|", r"<\1\\|", text)
+
+
+def unescaped(text: str) -> str:
+    """The text that :func:`escaped` was given."""
+    return re.sub(r"<(\\*)\\\|", r"<\1|", text)
+
+
 KEYS = ["no_id", "conversation", "range"]
 
 
@@ -103,9 +118,10 @@ def repair_and_render(turns: DataFrame, *, conv_id: str = "conv_id", turn: str =
     message put in.  A conversation's ``rendered`` parts, in order of range and step, make up
     its text."""
     known = F.lower(F.trim(role))
+    kind, id_type = ("long", pa.int64()) if isinstance(turns.schema[conv_id].dataType, IntegralType) else ("string", pa.string())
     number = F.coalesce(*[F.when(known == name, F.lit(k)) for name, k in [*zip(ROLES[1:], (1, 2, 3)), *ALIASES.items()]], F.lit(0))
     rows = _in_ranges(turns.select(
-        F.col(conv_id).isNull().cast("int").alias("no_id"), F.coalesce(F.col(conv_id).cast("long"), F.lit(0)).alias("conversation"),
+        F.col(conv_id).isNull().cast("int").alias("no_id"), F.coalesce(F.col(conv_id).cast(kind), F.lit(0).cast(kind)).alias("conversation"),
         F.col(turn).cast("long").alias("turn"), number.alias("role"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")), range_turns)
     order = [*KEYS, "place"]
 
@@ -121,7 +137,7 @@ def repair_and_render(turns: DataFrame, *, conv_id: str = "conv_id", turn: str =
             yield from group.select(KEYS).append_column("before", pa.array(states[:-1], pa.int32())).append_column(
                 "after", pa.array(states[1:], pa.int32())).append_column("last", pa.array(last)).combine_chunks().to_batches()
 
-    keys = "no_id int, conversation long, range long"
+    keys = f"no_id int, conversation {kind}, range long"
     ranges = (rows.select(*KEYS, "place", "role").repartition(*KEYS).sortWithinPartitions(*order).select(*KEYS, "role")
               .mapInArrow(measure, f"{keys}, costs array<long>"))
     ends = (ranges.repartition("no_id", "conversation").sortWithinPartitions(*KEYS)
@@ -140,15 +156,15 @@ def repair_and_render(turns: DataFrame, *, conv_id: str = "conv_id", turn: str =
                     out.append((None, action[7:], "insert", f"{close}<|{action[7:]}|>\n"))
                     action, close = "keep", "<|end|>\n"
                 opening = "\n\n" if action == "merge" else f"{close}<|{ROLES[after]}|>\n"
-                out.append((number_, ROLES[after], action, opening + content))
+                out.append((number_, ROLES[after], action, opening + escaped(content)))
             if first["last"]:
                 out[-1] = (*out[-1][:3], out[-1][3] + "<|end|>\n")
             count = len(out)
-            columns = [pa.array([None if first["no_id"] else first["conversation"]] * count, pa.int64()), pa.array([first["range"]] * count),
+            columns = [pa.array([None if first["no_id"] else first["conversation"]] * count, id_type), pa.array([first["range"]] * count),
                        pa.array(range(count), pa.int64())]
             kinds = (pa.int64(), pa.string(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays(columns + [pa.array(c, k) for c, k in zip(zip(*out), kinds)],
                                              ["conv_id", "range", "step", "turn", "role", "action", "rendered"])
 
     return (rows.join(ends, KEYS).select(*KEYS, "place", "turn", "role", "text", "before", "after", "last").repartition(*KEYS).sortWithinPartitions(*order)
-            .mapInArrow(render, "conv_id long, range long, step long, turn long, role string, action string, rendered string"))
+            .mapInArrow(render, f"conv_id {kind}, range long, step long, turn long, role string, action string, rendered string"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 
 def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """Consecutive rows that agree in their first ``keys`` columns (numbers, never null).
+    """Consecutive rows that agree in their first ``keys`` columns (numbers or text, never null).
 
     The rows must arrive sorted by these columns.  Only one group is held at a time.
     """
@@ -17,7 +17,7 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.T
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = [batch.column(k).to_numpy() for k in range(keys)]
+        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in range(keys)]
         changes = np.zeros(batch.num_rows - 1, bool)
         for c in columns:
             changes |= c[1:] != c[:-1]
