@@ -4,7 +4,8 @@ Vectors become whole numbers, ``floor(256 * x)`` per component.  The candidates
 into blocks, one task each; a block keeps one sorted list per component, whose entries name
 a candidate, its value and its vector's length.  Queries stream past every block in groups.
 
-A query reads all lists side by side, each from the end that favours it, to growing depths.
+A query reads all lists side by side, each from the end that favours it, to growing depths.  A
+group of queries does so together: what is read of a block is a matrix with gaps.
 Of a candidate met so far it knows part of the score.  The rest lies between two bounds: an
 unread value is at most the last one read from its list, and what is left of the query and
 of the candidate bounds their product by their lengths.  A candidate not met yet can reach
@@ -35,7 +36,7 @@ from sensorlag.llm.streams import sorted_groups
 
 BLOCK_ROWS = 8192
 QUERY_ROWS = 512
-DEPTHS = (5 / 8, 3 / 4, 7 / 8, 1)
+DEPTHS = (3 / 4, 7 / 8)
 SCALE = 256
 
 
@@ -55,61 +56,55 @@ class Block:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         by_id = np.argsort(ids, kind="stable")
         self.ids, self.vectors = ids[by_id], vectors[by_id]
-        self.entries = np.argsort(self.vectors, axis=0, kind="stable").T.astype(np.int32, order="C")
-        self.values = np.sort(self.vectors, axis=0).T.copy()
+        self.entries = np.argsort(self.vectors, axis=0, kind="stable")
         self.lengths = (self.vectors**2).sum(axis=1)
 
-    def _read(self, query: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
-        """Entries ``start`` to ``stop`` of every list that matters to the query: the candidates, their values
-        and the query's; then the most that candidates not met in any list can score."""
-        n, parts, reach = len(self.ids), [], 0.0
-        for lists, span, last in ((np.flatnonzero(query > 0), slice(n - stop, n - start), n - stop),
-                                  (np.flatnonzero(query < 0), slice(start, stop), stop - 1)):
-            parts.append((self.entries[lists, span].ravel(), self.values[lists, span].ravel(), np.repeat(query[lists], stop - start)))
-            reach += query[lists] @ self.values[lists, last]
-        return *(np.concatenate(c) for c in zip(*parts)), reach
-
-    def _last_read(self, query: np.ndarray, depth: int) -> np.ndarray:
-        """Of every candidate: what it would score in the lists where it was met, with the last values read there."""
-        n, met, weights = len(self.ids), [], []
-        for lists, span, last in ((np.flatnonzero(query > 0), slice(n - depth, n), n - depth), (np.flatnonzero(query < 0), slice(0, depth), depth - 1)):
-            met.append(self.entries[lists, span].ravel())
-            weights.append(np.repeat(query[lists] * self.values[lists, last], depth))
-        return np.bincount(np.concatenate(met), np.concatenate(weights), n)
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """Positions and scores of a few candidates that hold the query's ``k`` best, and how deep the lists were read."""
-        n = len(self.ids)
-        known, met_query, met_length = np.zeros(n), np.zeros(n), np.zeros(n)
-        others, few, depth = self.ids != query_id, max(4 * k, n // 64), 0
-        for share in DEPTHS:
-            start, depth = depth, max(1, int(n * share))
-            at, values, weights, reach = self._read(query, start, depth)
-            known += np.bincount(at, values * weights, n)
-            if depth == n:
-                break
-            met_query += np.bincount(at, weights**2, n)
-            met_length += np.bincount(at, values**2, n)
-            rest = np.sqrt(np.maximum(query @ query - met_query, 0) * np.maximum(self.lengths - met_length, 0))
-            met = (met_query > 0) & others
-            upper = np.where(met, known + np.minimum(rest, reach - self._last_read(query, depth)), reach)
-            lower = np.where(met, known - rest, -np.inf)
-            if n > k:
-                # Scores are whole numbers, so half a point covers the rounding of the bounds.
-                possible = np.flatnonzero(others & (upper >= np.partition(lower, -k)[-k] - 0.5))
-                if len(possible) <= few:
-                    return possible, self.vectors[possible] @ query, depth
-        return np.flatnonzero(others), known[others], depth
+    def bounds(self, queries: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """Lower and upper bounds of all scores after ``depth`` entries of every list."""
+        met = np.zeros((2, *self.vectors.shape))  # from the largest value down, and from the smallest up
+        np.put_along_axis(met[0], self.entries[-depth:], 1, axis=0)
+        np.put_along_axis(met[1], self.entries[:depth], 1, axis=0)
+        columns = np.arange(self.vectors.shape[1])
+        last = np.concatenate([self.vectors[self.entries[-depth], columns], self.vectors[self.entries[depth - 1], columns]])
+        values, met = np.hstack(met * self.vectors).T, np.hstack(met).T
+        sides = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)])
+        known, met_query = sides @ values, sides**2 @ met
+        rest = np.sqrt(np.maximum((queries**2).sum(axis=1)[:, None] - met_query, 0)
+                       * np.maximum(self.lengths - (sides != 0).astype(float) @ values**2, 0))
+        reach = sides @ last
+        upper = known + np.minimum(rest, reach[:, None] - (sides * last) @ met)
+        return np.where(met_query > 0, known - rest, -np.inf), np.where(met_query > 0, upper, reach[:, None])
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, float]]:
+        """Per query its place in ``ids``, then positions and scores of candidates that hold its ``k`` best, and
+        the part of the lists that was read."""
+        n, open_ = len(self.ids), np.arange(len(ids))
+        few = max(4 * k, n // 64)
+        for share in DEPTHS if n > few else ():
+            if not len(open_):
+                return
+            lower, upper = self.bounds(queries[open_], int(n * share))
+            own = self.ids == ids[open_][:, None]
+            lower[own] = upper[own] = -np.inf
+            # Scores are whole numbers, so half a point covers the rounding of the bounds.
+            possible = upper >= np.partition(lower, -k)[:, -k:][:, :1] - 0.5
+            closed = possible.sum(axis=1) <= few
+            for row in np.flatnonzero(closed):
+                at = np.flatnonzero(possible[row] & ~own[row])
+                yield open_[row], at, self.vectors[at] @ queries[open_[row]], share
+            open_ = open_[~closed]
+        for query, scores in zip(open_, queries[open_] @ self.vectors.T):  # read to the end: every part is known
+            at = np.flatnonzero(self.ids != ids[query])
+            yield query, at, scores[at], 1.0
 
     def best(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, int, int]]:
         """``(query id, candidate id, score)`` of each query's k best, itself excluded."""
-        for query_id, query in zip(ids, queries):
-            at, scores, _ = self.search(query_id, query, k)
+        for query, at, scores, _ in self.search(ids, queries, k):
             if len(scores) > k:
                 enough = scores >= np.partition(scores, -k)[-k]
                 at, scores = at[enough], scores[enough]
             for i in np.lexsort((self.ids[at], -scores))[:k]:
-                yield int(query_id), int(self.ids[at[i]]), int(scores[i])
+                yield int(ids[query]), int(self.ids[at[i]]), int(scores[i])
 
 
 def top_k(vectors: DataFrame, is_query: Column, *, vec_id: str = "vec_id", embedding: str = "embedding", k: int = 5,

@@ -40,11 +40,11 @@ def test_lists_are_left_before_their_ends():
     pick = np.random.default_rng(0)
     vectors = np.floor(256 * pick.normal(size=(4000, 16)) / 4)
     vectors[::7] = vectors[0] + pick.integers(-9, 9, (len(vectors[::7]), 16))
-    block, depths = Block(np.arange(4000), vectors), []
-    for i in range(0, 4000, 100):
-        at, scores, depth = block.search(i, vectors[i], 5)
-        whole = np.sort(np.delete(vectors @ vectors[i], i))[-5:]
-        assert (np.sort(scores)[-5:] == whole).all() and i not in at
-        depths.append(depth)
-        assert depth == 4000 or len(at) <= 4000 // 64
-    assert np.mean(np.array(depths) < 4000) > 0.9
+    block, queries = Block(np.arange(4000), vectors), np.arange(0, 4000, 100)
+    found = list(block.search(queries, vectors[queries], 5))
+    assert sorted(q for q, *_ in found) == list(range(40))
+    for q, at, scores, share in found:
+        whole = np.sort(np.delete(vectors @ vectors[queries[q]], queries[q]))[-5:]
+        assert (np.sort(scores)[-5:] == whole).all() and queries[q] not in at
+        assert share == 1 or len(at) <= 4000 // 64
+    assert np.mean([share < 1 for *_, share in found]) > 0.9
