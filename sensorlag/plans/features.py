@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlag.functions import fields as fx
-from sensorlag.layouts import MEASURES
 from sensorlag.operators import ingest
-from sensorlag.operators.fill import fill_gaps
-from sensorlag.plans import common
-from sensorlag.sources import tables
 
 PRESSURE_POSITION = 24
 PRESSURE_MISSING_AT = 9999.0
@@ -26,25 +22,11 @@ def relative_humidity(temp_c: str = "temp", dewpt_c: str = "dewpt") -> F.Column:
     return F.when((t > -MAGNUS_B) & (d > -MAGNUS_B), F.least(F.lit(100.0), F.greatest(F.lit(0.0), rh)))
 
 
-def humidity_precipitation_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned observations with relative humidity and sea-level pressure added.
-
-    Humidity follows from the filled temperature and dew point.  The delivered layout
-    carries no precipitation field, so precipitation cannot be derived; sea-level
-    pressure (field 24, hPa; 9999.9 means missing) is added as the nearest available
-    moisture-related measure.
-    """
-    lines = tables.observation_lines(spark, data_dir)
+def with_pressure(lines: DataFrame) -> DataFrame:
+    """Typed and masked observations of valid lines, with sea-level pressure (field 24, hPa; 9999.9 means missing)."""
     classified = ingest.classify_observation_lines(lines).filter(F.col("reason").isNull())
     head = F.split(fx.fields_before("line", PRESSURE_POSITION + 1), ",")
     pressure_text = F.trim(F.get(head, PRESSURE_POSITION))
     pressure = F.when(pressure_text.rlike(fx.DECIMAL_PATTERN), pressure_text.try_cast("double"))
     rows = classified.withColumn("pressure_hpa", F.when(pressure < PRESSURE_MISSING_AT, pressure))
-    typed = ingest.mask_measures(rows.select(*ingest.OBSERVATION_COLUMNS, "pressure_hpa"), ingest.OBSERVATIONS.sentinels)
-    typed = common.write_table(spark, typed, "observations_typed")
-    filled = fill_gaps(typed, ["stationId"], MEASURES)
-    return filled.select(
-        "source_file", "line_no", "stationId", "ts", "temp", "dewpt",
-        relative_humidity().alias("rel_humidity"), "pressure_hpa",
-    )
-
+    return ingest.mask_measures(rows.select(*ingest.OBSERVATION_COLUMNS, "pressure_hpa"), ingest.OBSERVATIONS.sentinels)

@@ -12,8 +12,8 @@ from pyspark.sql import types as T
 
 from sensorlag.functions.fields import timestamp_literal
 from sensorlag.layouts import FEATURE_ORDER, MEASURES
-from sensorlag.operators import align, correlate, model, ranges
-from sensorlag.plans import cleaning, common, maintenance
+from sensorlag.operators import align, correlate, model, ranges, similar_days
+from sensorlag.plans import cleaning, common, maintenance, summaries
 from sensorlag.session import new_run_dir
 
 STRONG_CR = 0.1
@@ -258,6 +258,15 @@ def forecast_ranges(spark: SparkSession, data_dir: str, leads: Sequence[int] = B
     return common.write_table(spark, ranges.with_ranges(forecasts), "forecast_ranges", out_dir)
 
 
+def similar_day_forecast(spark: SparkSession, data_dir: str, k: int = 5, cleaned_dir: str | None = None) -> DataFrame:
+    """Forecast each city's next day from what followed its ``k`` most similar days, which are listed with it."""
+    days = similar_days.day_patterns(common.cleaned_observations(spark, data_dir, cleaned_dir), common.city_links(spark, data_dir))
+    daily = common.write_table(spark, summaries.target_daily_summary(spark, data_dir), "daily_targets")
+    names = daily.select("cityName", F.lower("cityName").alias("city")).distinct()
+    following = daily.select("cityName", F.date_sub("day", 1).alias("day"), F.col("mean_aqi").alias("next_aqi"))
+    return similar_days.forecast_from_similar_days(days.join(names, "city").join(following, ["cityName", "day"], "left").drop("city"), k)
+
+
 def _report_and_train(spark: SparkSession, obs: DataFrame, targets: DataFrame, links: DataFrame, shift_hours: int = 0,
                       model_dir: str | None = None) -> DataFrame:
     """One row: the correlation report at one lag (written), then the errors of a forest trained on its pairs (saved)."""

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from sensorlag.functions import fields as fx
 from sensorlag.layouts import MEASURES, OBSERVATIONS
-from sensorlag.operators import ingest
+from sensorlag.operators import breaks, ingest
 from sensorlag.operators.runs import null_runs
 from sensorlag.operators.upsert import APPLY_ORDER
-from sensorlag.plans import common, maintenance
+from sensorlag.plans import common, maintenance, stations
 from sensorlag.sources import tables
 
 
@@ -136,3 +136,12 @@ def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("hours"), F.count_if("again").alias("delivered_again"), F.count(change).alias("revised"),
         F.avg(change).alias("mean_change"), F.max(change).alias("largest_change"),
     )
+
+
+def station_record_breaks(spark: SparkSession, data_dir: str, max_km: float = 100.0) -> DataFrame:
+    """Each station's record in stretches that keep the same distance to its neighbours within ``max_km``.
+
+    A record in more than one stretch has breaks: the station moved, or got another sensor.
+    """
+    near = common.write_table(spark, stations.nearby_station_pairs(spark, data_dir, max_km), "station_pairs")
+    return breaks.record_segments(breaks.hourly_differences(common.masked_observations(spark, data_dir), near))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from sensorlag.functions.fields import hour_floor
 from sensorlag.functions.stats import great_circle_km
+from sensorlag.layouts import MEASURES
 from sensorlag.operators import correlate, model, stations
+from sensorlag.operators.fill import fill_gaps
 from sensorlag.operators.ingest import quarantine
 from sensorlag.operators.precipitation import classify_precipitation_lines, hourly_precipitation
 from sensorlag.plans import common, features, modeling
@@ -43,6 +45,18 @@ def with_items(rows: DataFrame, hourly: DataFrame) -> DataFrame:
     return rows.join(rain, ["stationId", "_hour"], "left").drop("_hour")
 
 
+def humidity_precipitation_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned observations with relative humidity, the last full hour's precipitation and sea-level pressure.
+
+    Humidity follows from the filled temperature and dew point.  Precipitation is NULL where the
+    station reported none for that hour.
+    """
+    typed = common.write_table(spark, features.with_pressure(tables.observation_lines(spark, data_dir)), "observations_typed")
+    rows = with_items(fill_gaps(typed, ["stationId"], MEASURES), ingest_precipitation(spark, data_dir))
+    return rows.select("source_file", "line_no", "stationId", "ts", "temp", "dewpt", features.relative_humidity().alias("rel_humidity"),
+                       "precipitation", "pressure_hpa")
+
+
 def humidity_rain_lag_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag sweep of humidity and precipitation: how strongly each tracks air quality at every lag.
 

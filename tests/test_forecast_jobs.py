@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from sensorlag.layouts import MEASURES
-from sensorlag.plans import analysis, common, features, modeling, stations, views
+from sensorlag.plans import analysis, common, modeling, stations, views, weather_items
 
 
 @pytest.fixture(scope="module")
@@ -54,9 +55,15 @@ def test_forecast_covers_the_day_after_the_data(spark, sf0001):
     assert (rows["ts"].dt.minute == 0).all() and (rows["reports"] > 0).all()
 
 
-def test_humidity_stays_in_range(spark, sf0001):
-    rows = features.humidity_precipitation_features(spark, sf0001)
-    assert rows.count() == common.cleaned_observations(spark, sf0001).count()
+def test_humidity_and_precipitation_features(spark, sf0001):
+    rows = weather_items.humidity_precipitation_features(spark, sf0001).toPandas()
+    assert len(rows) == common.cleaned_observations(spark, sf0001).count()
+    vapour = [np.exp(17.625 * t / (243.04 + t)) for t in (rows["dewpt"].astype(float), rows["temp"].astype(float))]
+    assert np.allclose(rows["rel_humidity"], np.clip(100 * vapour[0] / vapour[1], 0, 100))
+    rain = {(r.stationId, r.hour): r.mm for r in weather_items.ingest_precipitation(spark, sf0001).collect()}
+    before = [rain.get((s, t.floor("h") - pd.Timedelta(hours=1))) for s, t in zip(rows["stationId"], rows["ts"])]
+    assert rows["precipitation"].notna().any()
+    assert [None if pd.isna(p) else p for p in rows["precipitation"]] == before
 
 
 def test_default_sql_takes_the_earliest_rows(spark, sf0001, sf001):
