@@ -41,17 +41,23 @@ _USER = re.compile(r"""(?:user(?:name)?|login|client_?id|account)["']?\x20*[:=]\
                    re.ASCII | re.IGNORECASE)
 _ENDPOINT = re.compile(r"(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp|ftp)://[^\s\"'<>]+")
 
+_BLANK_LINE = re.compile(r"\n[ \t\r]*\n")
+
 Span = tuple[int, int, int]
 
 
-def _near(spans: list[Span], others: list[Span], reach: int) -> np.ndarray:
-    """For each span, whether any of ``others`` begins or ends within ``reach`` of it."""
+def _near(spans: list[Span], others: list[Span], blocks: np.ndarray, reach: int) -> np.ndarray:
+    """For each span, whether any of ``others`` lies in its block or begins or ends within ``reach`` of it.
+
+    ``blocks`` are the places of blank lines, in order.
+    """
     if not spans or not others:
         return np.zeros(len(spans), bool)
     own, other = np.array(spans), np.array(sorted(others))
     last = np.searchsorted(other[:, 0], own[:, 1] + reach, "right")
     furthest = np.concatenate([[-1], np.maximum.accumulate(other[:, 1])])
-    return furthest[last] >= np.maximum(own[:, 0] - reach, 0)
+    same_block = np.isin(np.searchsorted(blocks, own[:, 0]), np.searchsorted(blocks, other[:, 0]))
+    return same_block | (furthest[last] >= np.maximum(own[:, 0] - reach, 0))
 
 
 def find_spans(text: str, reach: int = REACH) -> list[Span]:
@@ -64,13 +70,15 @@ def find_spans(text: str, reach: int = REACH) -> list[Span]:
     }
     secrets = [s for k in SECRETS for s in found[k]]
     if secrets:  # without any secret, no weak identifier or address has its complement
+        blocks = np.array([m.start() for m in _BLANK_LINE.finditer(text)])
         users = [(*m.span(), 3) for m in _USER.finditer(text)]
-        found["user"] = [s for s, near in zip(users, _near(users, secrets, reach)) if near]
+        found["user"] = [s for s, near in zip(users, _near(users, secrets, blocks, reach)) if near]
         identifiers = found["access"] + found["user"]
-        found["opaque"] = [s for s, near in zip(found["opaque"], _near(found["opaque"], identifiers, reach)) if near]
+        found["opaque"] = [s for s, near in zip(found["opaque"], _near(found["opaque"], identifiers, blocks, reach)) if near]
+        secrets = [s for k in SECRETS for s in found[k]]  # those that are reported
         if identifiers:
             urls = [(*m.span(), 5) for m in _ENDPOINT.finditer(text)]
-            both = _near(urls, identifiers, reach) & _near(urls, secrets, reach)
+            both = _near(urls, identifiers, blocks, reach) & _near(urls, secrets, blocks, reach)
             found["endpoint"] = [s for s, near in zip(urls, both) if near]
     return sorted((s for spans in found.values() for s in spans), key=lambda s: (s[0], s[2]))
 

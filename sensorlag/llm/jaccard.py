@@ -199,7 +199,9 @@ def _verify(hoods: DataFrame, docs: DataFrame, size: int, similarity: float, blo
 def similar_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", ngram_words: int = NGRAM_WORDS,
                       similarity: float = SIMILARITY, recall: float = RECALL, block_classes: int = BLOCK_CLASSES) -> DataFrame:
     """``(doc_id, class_id, n_links)`` for every document: the smallest id among all documents
-    it is linked to, directly or through others, and how many it is linked to directly."""
+    it is linked to, directly or through others, and how many it is linked to directly.
+
+    Ids must be there and unique; number the rows first where they may not be."""
     spark = docs.sparkSession
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     signatures = write_table(spark, _signatures(docs, ngram_words, *choose_bands(similarity, recall)), "ngram_signatures")

@@ -298,7 +298,9 @@ def repeated_spans(docs: DataFrame, *, length: int = LENGTH, block_bytes: int =
 def remove_repeats(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH,
                    block_bytes: int = BLOCK_BYTES, group_bytes: int = GROUP_BYTES, with_text: bool = True) -> DataFrame:
     """``(doc_id, n_bytes, n_removed, n_spans, kept_sha256[, kept])`` for every document;
-    ``kept`` holds the bytes that are left."""
+    ``kept`` holds the bytes that are left.
+
+    Ids must be there and unique; number the rows first where they may not be."""
     picked = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     spans = repeated_spans(picked, length=length, block_bytes=block_bytes, group_bytes=group_bytes)
 

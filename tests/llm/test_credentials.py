@@ -41,10 +41,20 @@ def test_weak_parts_need_their_complement():
     kinds = lambda text: [credentials.KINDS[k] for *_, k in credentials.find_spans(text)]
     assert kinds(TEXTS[0]) == ["access", "opaque", "endpoint"]
     assert kinds(TEXTS[1]) == []
-    assert kinds(TEXTS[3]) == ["assign"]  # the user stands too far away
+    assert kinds(TEXTS[3]) == ["user", "assign"]  # far apart, but in one block
+    assert kinds(TEXTS[3].replace("." * 500, "\n \n" + "." * 500)) == ["assign"]
     assert kinds(TEXTS[4]) == ["hex", "user", "endpoint"]
 
 
+def test_blocks_of_any_length_link_their_parts():
+    kinds = lambda text: [credentials.KINDS[k] for *_, k in credentials.find_spans(text)]
+    block = f"login: jane\n{'# a comment' * 200}\nurl: https://service.example/\n{'# more' * 500}\nkey {OPAQUE}\n"
+    assert kinds(block) == ["user", "endpoint", "opaque"]
+    assert kinds(block.replace("\nkey", "\n\nkey")) == []
+    # The address has an identifier in its own block; a string that is not reported doesn't justify it.
+    assert kinds(f"{KEY_ID} https://service.example/ {'.' * 150}\n\n{'.' * 100}{OPAQUE}") == ["access"]
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, f"id {KEY_ID}, fine", None), (2, None, "x"), (3, "clean", "y")], "doc_id long, text string, spans string")
     out = credentials.redact_documents(docs)
