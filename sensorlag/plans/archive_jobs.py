@@ -14,13 +14,13 @@ def decoded_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.decode_archives(tables.archives(spark, data_dir))
 
 
-def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_archives(spark: SparkSession, data_dir: str, failures_dir: str | None = None) -> DataFrame:
     """Lines of every archive file that decodes completely, numbered from 1 per file.
 
-    Files that do not are listed in a table of their own, ``archive_failures``.
+    Files that do not are listed in a table of their own, written to ``failures_dir``.
     """
     decoded = common.write_table(spark, decoded_archives(spark, data_dir), "archive_decoded")
-    common.write_table(spark, archives.archive_failures(decoded), "archive_failures")
+    common.write_table(spark, archives.archive_failures(decoded), "archive_failures", failures_dir)
     return archives.archive_lines(decoded)
 
 

@@ -165,3 +165,19 @@ def test_shortened_compress_streams_are_noticed():
     for size in (0, 2, 4, 7, 9):  # some lengths cannot be told from a complete, shorter stream
         with pytest.raises(ValueError):
             archives.unix_uncompress(whole[:size])
+
+
+def test_archive_job_lists_what_it_cannot_read(spark, tmp_path):
+    """Made-up archives: two whole ones, one cut short, one that is no archive at all."""
+    import gzip
+
+    from sensorlag.plans import archive_jobs
+
+    whole = gzip.compress(b"a,b\nc,d\n" * 50)
+    files = [("x/1.csv.gz", None, whole), ("x/2.csv", None, b"e\nf"), ("x/3.csv.gz", None, whole[:-12]), ("x/4.csv.Z", None, b"no archive")]
+    spark.createDataFrame(files, "path string, modified_at timestamp, content binary").write.parquet(f"{tmp_path}/obs_archives.parquet")
+    lines = archive_jobs.ingest_archives(spark, str(tmp_path), f"{tmp_path}/failures").collect()
+    assert {(r.path, r.line_no): r.line for r in lines} == {
+        **{("x/1.csv.gz", n): ("c,d", "a,b")[n % 2] for n in range(1, 101)}, ("x/2.csv", 1): "e", ("x/2.csv", 2): "f"}
+    failed = {r.path for r in spark.read.parquet(f"{tmp_path}/failures").collect()}
+    assert failed == {"x/3.csv.gz", "x/4.csv.Z"} == {r.path for r in archive_jobs.archive_read_failures(spark, str(tmp_path)).collect()}
