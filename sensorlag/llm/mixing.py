@@ -9,8 +9,9 @@ rest.  Keys derive from the document id, or another column that is given, so rep
 agree.
 
 A source may hold any part of the corpus: running totals are formed per key range, with
-about ``RANGE_ROWS`` documents each, after a small table of range totals.  Only the table
-of sources (one row each) is ever ordered as a whole.
+about ``RANGE_ROWS`` documents each, after a small table of range totals.  The ranges follow
+from how many documents of each quality the source has, so they stay even however qualities
+are spread.  Only the table of sources (one row each) is ever ordered as a whole.
 
 Defined cases: a document without words, or with a null text, has size 0 and takes
 nothing; a null source is a source of its own, the last in order; a missing or
@@ -28,6 +29,7 @@ from sensorlag.plans.common import write_table
 
 RANGE_ROWS = 5_000
 LEAST_QUALITY = 1e-3
+QUALITY_STEPS = 10  # quality classes for each factor e
 
 
 def measured(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source",
@@ -65,6 +67,32 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, max
             .drop("weight", "cap", "fills_at", "total", "spent_then"))
 
 
+def _quality() -> Column:
+    return F.greatest(F.coalesce(F.nanvl("quality", F.lit(0.0)), F.lit(0.0)), F.lit(LEAST_QUALITY))
+
+
+def source_sizes(docs: DataFrame) -> DataFrame:
+    """``(source, source_size, source_rows, qualities)``: the last lists how many documents each class of quality has."""
+    classes = docs.groupBy("source", F.floor(F.log(_quality()) * QUALITY_STEPS).alias("class")).agg(
+        F.sum("size").alias("size"), F.count("*").alias("rows"), F.avg(_quality()).alias("quality"))
+    return classes.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("rows").alias("source_rows"),
+                                         F.sort_array(F.collect_list(F.struct("quality", "rows"))).alias("qualities"))
+
+
+def with_keys(docs: DataFrame, sources: DataFrame, seed: int, range_rows: int, draw: str) -> DataFrame:
+    """Add the columns of ``sources``, each document's ``key`` and its ``key_range``; ranges hold about ``range_rows`` each."""
+    # Empty documents take nothing, so their place is free: by id, they spread over all ranges.
+    drawn = F.when(F.col("size") > 0, F.xxhash64(F.col(draw), F.lit(seed))).otherwise(F.xxhash64(F.col("doc_id"), F.lit(seed)))
+    chance = (F.shiftrightunsigned(drawn, 11) + 0.5) / float(2**53)
+    # Of documents with quality q, the part exp(-key * q) has a larger key.
+    larger = F.aggregate("qualities", F.lit(0.0), lambda total, c: total + c["rows"] * F.exp(-F.col("key") * c["quality"]))
+    sources = sources.withColumnRenamed("source", "of_source")
+    return (docs.join(sources, F.col("source").eqNullSafe(F.col("of_source")))
+            .withColumn("key", -F.log(chance) / _quality())
+            .withColumn("key_range", F.floor((1 - larger / F.col("source_rows")) * F.ceil(F.col("source_rows") / float(range_rows))))
+            .drop("of_source", "qualities"))
+
+
 def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, max_epochs: int = 2,
                 seed: int = 7, range_rows: int = RANGE_ROWS, draw: str = "doc_id") -> DataFrame:
     """``(doc_id, size, source_size, target, copies, taken)`` for ``(doc_id, source, size, quality)``.
@@ -72,20 +100,10 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share:
     ``doc_id`` must be unique; keys derive from column ``draw``.
     """
     docs = write_table(docs.sparkSession, docs, "mixing_sizes")
-    quality = F.greatest(F.coalesce(F.nanvl("quality", F.lit(0.0)), F.lit(0.0)), F.lit(LEAST_QUALITY))
-    sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"),
-                                         F.avg(quality).alias("source_quality"))
-    targets = (source_targets(sources, weights, share, max_epochs)
+    targets = (source_targets(source_sizes(docs), weights, share, max_epochs)
                .withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
-               .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-               .withColumnRenamed("source", "of_source"))
-    # Empty documents take nothing, so their place is free: by id, they spread over all ranges.
-    drawn = F.when(F.col("size") > 0, F.xxhash64(F.col(draw), F.lit(seed))).otherwise(F.xxhash64(F.col("doc_id"), F.lit(seed)))
-    chance = (F.shiftrightunsigned(drawn, 11) + 0.5) / float(2**53)
-    keyed = (docs.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-             .withColumn("key", -F.log(chance) / quality)
-             .withColumn("key_range", F.floor((1 - F.exp(-F.col("key") * F.col("source_quality")))
-                                              * F.ceil(F.col("source_rows") / float(range_rows)))))
+               .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")))
+    keyed = with_keys(docs, targets, seed, range_rows, draw)
     ranges = keyed.groupBy("source", "key_range").agg(F.sum("size").alias("range_size"))
     earlier = Window.partitionBy("source").orderBy("key_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.select(F.col("source").alias("of_source"), F.col("key_range").alias("of_range"),
@@ -102,6 +120,12 @@ def mix_sources(docs: DataFrame, *, weights: Sequence[float] = (5, 2, 1), share:
 
 
 def repeat_documents(docs: DataFrame, mixed: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """The mix itself: each document as often as it was taken, numbered by ``copy``."""
-    taken = mixed.filter("copies > 0").select(F.col("doc_id").alias(doc_id), "copies")
-    return docs.join(taken, doc_id).select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    """The mix itself: each document as often as it was taken, numbered by ``copy``.
+
+    If the documents have a column of that name, as an earlier mix has, the number is
+    ``copy_2``, or the next that is free.
+    """
+    used = {c.lower() for c in docs.columns}
+    number = next(name for name in ["copy", *(f"copy_{n}" for n in range(2, len(used) + 3))] if name not in used)
+    taken = mixed.filter("copies > 0").select(F.col("doc_id").alias("_taken_id"), F.sequence(F.lit(1), "copies").alias("_taken"))
+    return docs.join(taken, F.col(doc_id) == F.col("_taken_id")).select(*docs.columns, F.explode("_taken").alias(number))

@@ -65,3 +65,16 @@ def test_repeats_and_empty_table(spark, docs):
     out = mixing.repeat_documents(docs, mixed)
     assert out.count() == sum(r.copies for r in mixed.collect()) and out.columns == [*docs.columns, "copy"]
     assert mixing.mix_sources(mixing.measured(docs.limit(0))).count() == 0
+
+
+def test_key_ranges_stay_even_when_qualities_differ(spark):
+    rows = [(i, "s" if i % 4 else None, 0 if i % 7 == 0 else 5, 0.05 if i % 10 < 3 else None if i % 10 == 3 else 0.9) for i in range(40_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, quality double")
+    sizes = mixing.with_keys(docs, mixing.source_sizes(docs), 7, 500, "doc_id").groupBy("source", "key_range").count().collect()
+    assert len(sizes) >= 80 and max(r["count"] for r in sizes) < 750
+
+
+def test_an_earlier_mix_can_be_mixed_again(docs):
+    first = mixing.repeat_documents(docs, mixing.mix_sources(mixing.measured(docs))).dropDuplicates(["doc_id"])
+    again = mixing.repeat_documents(first, mixing.mix_sources(mixing.measured(first)))
+    assert again.columns == [*first.columns, "copy_2"] and not again.isEmpty()
