@@ -109,3 +109,17 @@ def test_readings_upsert_keeps_earlier_deliveries(spark, sf0001):
         got = maintenance.target_readings_upsert(spark, folder, root)
     want = maintenance.target_readings_upsert(spark, sf0001).toPandas()
     assert canonical(got.toPandas(), list(want.columns)) == canonical(want, list(want.columns))
+
+
+def test_a_small_last_part_delivered_alone_is_merged(spark, sf0001):
+    """The second folder holds only the few lines of a file that the first one lacked."""
+    parts, root = [tempfile.mkdtemp(prefix="last-part-") for _ in range(2)], tempfile.mkdtemp(prefix="merge-last-part-")
+    lines = tables.read_table(spark, sf0001, tables.OBS_LINES)
+    name = lines.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").first()[0]
+    lines = lines.filter(F.col("source_file") == name)
+    for folder, rest in zip(parts, ("line_no % 5 <> 0", "line_no % 5 = 0")):
+        lines.filter(rest).write.parquet(f"{folder}/obs_lines.parquet")
+        got = maintenance.merge_new_observation_files(spark, folder, root).toPandas()
+    lines.write.parquet(f"{root}/whole/obs_lines.parquet")
+    want = common.cleaned_observations(spark, f"{root}/whole").toPandas()
+    assert len(want) and canonical(got, list(want.columns)) == canonical(want, list(want.columns))
