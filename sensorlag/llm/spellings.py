@@ -18,6 +18,9 @@ Near the root almost every edge exists and the frontier would explode.  A first
 the first half of a word is a last difference in the second half of the reversed one, so the
 trie also holds the words reversed, and no search starts above the middle of a word.
 
+A word has many paths, which Spark cannot foresee from the size of the word table.  All joins
+therefore sort both sides; none sends a table of words or paths to every task.
+
 Defined cases: a null or empty text has no words; repeated documents count as often as they
 occur; an empty table gives no rows; of forms with equal counts the first in code-point order
 wins.  Words may have any length.
@@ -169,9 +172,9 @@ def near_words(words: DataFrame) -> DataFrame:
                     F.struct(ahead("here").alias("state"), F.lit(-1).alias("above"), F.col("here.more").alias("more")))
     starts = paths.select("id", "letter", F.inline(edits)).filter("more IS NOT NULL")
     edges = paths.filter("letter > 0").select(ahead("below").alias("state"), F.col("letter").alias("other"), "below.reached", "below.rest")
-    frontier = starts.join(edges.repartition("state").distinct(), "state").filter("other > above AND other <> letter").select(
+    frontier = starts.join(edges.repartition("state").distinct().hint("merge"), "state").filter("other > above AND other <> letter").select(
         "id", F.col("reached").alias("node"), F.col("rest").alias("left"), "more")
-    ends = paths.filter("letter = 0").select("node", F.col("id").alias("near"))
+    ends = paths.filter("letter = 0").select("node", F.col("id").alias("near")).hint("merge")
     found = None
     while True:
         frontier = write_table(spark, frontier, "trie_frontier")
@@ -182,7 +185,7 @@ def near_words(words: DataFrame) -> DataFrame:
             return found
         # Only words too long for one level get here.
         further = _paths(words.filter(F.length("word") > LEVEL_LETTERS)).filter("letter > 0").select(
-            "node", "here.left", F.col("here.spelt").alias("spelt"), "here.reached", "here.rest").distinct()
+            "node", "here.left", F.col("here.spelt").alias("spelt"), "here.reached", "here.rest").distinct().hint("merge")
         frontier = moving.withColumn("spelt", F.col("more")[0]).join(further, ["node", "left", "spelt"]).select(
             "id", F.col("reached").alias("node"), F.col("rest").alias("left"), F.slice("more", F.lit(2), F.size("more")).alias("more"))
 
@@ -190,14 +193,14 @@ def near_words(words: DataFrame) -> DataFrame:
 def _with_roots(words: DataFrame) -> DataFrame:
     """Add ``root``: where following forms from word to word ends.  Every step multiplies the count."""
     spark = words.sparkSession
-    steps = words.filter("form IS NOT NULL").select(F.col("word").alias("root"), F.col("form").alias("next"))
+    steps = words.filter("form IS NOT NULL").select(F.col("word").alias("root"), F.col("form").alias("next")).hint("merge")
     roots = words.filter("form IS NOT NULL").select("word", F.col("form").alias("root"))
     while True:
         roots = write_table(spark, roots.join(steps, "root", "left"), "spelling_roots")
         moved = roots.filter("next IS NOT NULL").isEmpty()
         roots = roots.select("word", F.coalesce("next", "root").alias("root"))
         if moved:
-            return words.join(roots, "word", "left").withColumn("root", F.coalesce("root", "word"))
+            return words.join(roots.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
 def group_spellings(docs: DataFrame, *, text: str = "text", min_chars: int = 7, min_count: int = 2, ratio: int = 10) -> DataFrame:
@@ -211,12 +214,12 @@ def group_spellings(docs: DataFrame, *, text: str = "text", min_chars: int = 7,
                         .withColumn("id", F.monotonically_increasing_id()), "words")
     near = near_words(words)
     near = near.unionAll(near.select(F.col("near").alias("id"), F.col("id").alias("near"))).distinct()
-    near = near.join(words.select(F.col("id").alias("near"), F.col("word").alias("near_word"), F.col("n").alias("near_n")), "near")
+    near = near.join(words.select(F.col("id").alias("near"), F.col("word").alias("near_word"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = F.min(F.struct((-F.col("near_n")).alias("n"), F.col("near_word").alias("word")))
-    found = near.join(words, "id").filter(F.levenshtein("word", "near_word", 1) == 1).groupBy("id").agg(
+    found = near.join(words.hint("merge"), "id").filter(F.levenshtein("word", "near_word", 1) == 1).groupBy("id").agg(
         F.count("*").alias("n_near"), best.alias("best"))
     common = -F.col("best.n") >= ratio * F.col("n")
-    grouped = write_table(spark, words.join(found, "id", "left").select(
+    grouped = write_table(spark, words.join(found.hint("merge"), "id", "left").select(
         "word", F.when(common, F.col("best.word")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(common, -F.col("best.n")).alias("form_n")), "spelling_forms")
     return _with_roots(grouped).select("word", "form", "root", "n", "n_near", "form_n")

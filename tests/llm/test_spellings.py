@@ -54,3 +54,11 @@ def test_equals_brute_force(spark):
 def test_no_words(spark):
     assert group_spellings(spark.createDataFrame([(None,), ("12",)], "text string")).count() == 0
     assert near_words(spark.createDataFrame([(1, "lonely")], "id long, word string")).count() == 0
+
+
+def test_paths_of_words_are_not_sent_to_every_task(spark, tmp_path):
+    spark.createDataFrame([(0, "weather"), (1, "weathr"), (2, "whether")], "id long, word string").write.parquet(str(tmp_path / "words"))
+    found = near_words(spark.read.parquet(str(tmp_path / "words")))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert {frozenset(r) for r in found.collect()} == {frozenset((0, 1))}
