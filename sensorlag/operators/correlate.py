@@ -148,11 +148,16 @@ def grouped_correlations(pairs: DataFrame, group_cols: Sequence[str], target: st
 
 
 def _lagged_targets(targets: DataFrame, target: str, group: Sequence[str], offsets: Sequence[int]) -> DataFrame:
-    """Readings summarised per (city, time[, group]), once per lag at the time of the weather they meet."""
+    """Readings summarised per (city, time[, group]), once per lag at the time of the weather they meet.
+
+    Spark judges their size before they are copied for every lag, so it would send them to every
+    task however many they have become; both sides of the join are sorted instead.
+    """
     t = targets.withColumn("city", F.lower(F.col("cityName")))
     t_sum = moments.side_moments(t, ["city", "ts", *group], [target], "n_t")
     t_sum = t_sum.withColumn("offset_hours", F.explode(F.array(*[F.lit(int(k)) for k in offsets])))
-    return t_sum.withColumn("obs_ts", F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("ts"))).drop("ts")
+    t_sum = t_sum.withColumn("obs_ts", F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("ts"))).drop("ts")
+    return t_sum.hint("merge") if len(offsets) > 1 else t_sum
 
 
 def lagged_moments(

@@ -124,6 +124,26 @@ def test_pre_aggregated_sweeps_match_hand_values(series):
     assert visby == {-1: (0.831522, 4), 0: (0.8, 5), 1: (0.6, 4)}
 
 
+def _joined_on_time(df):
+    """The lines of the plan that join observations and readings on city and time."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return [line for line in plan.splitlines() if "Join" in line and "obs_ts" in line]
+
+
+def _from_file(df, path):
+    df.write.parquet(str(path))
+    return df.sparkSession.read.parquet(str(path))
+
+
+def test_readings_copied_for_every_lag_are_not_sent_to_every_task(series, tmp_path):
+    obs, tgt, links = series
+    # Spark knows the size of files, and would broadcast readings from so small a one.
+    obs, tgt, lags = _from_file(obs, tmp_path / "obs"), _from_file(tgt, tmp_path / "readings"), range(-12, 13)
+    for swept in (correlate.lagged_correlations(obs, tgt, links, lags), correlate.partial_correlations(obs, tgt, links, lags)):
+        joins = _joined_on_time(swept)
+        assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_city_names_match_catalogue_folders_exactly(spark, series):
     obs, _, links = series
     # made-up readings: one city name written with a trailing space, one in capitals
