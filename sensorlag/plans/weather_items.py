@@ -42,7 +42,8 @@ def with_items(rows: DataFrame, hourly: DataFrame) -> DataFrame:
     """Rows of observations with ``humidity`` and the ``precipitation`` of the last full hour before ``ts``."""
     rain = hourly.select("stationId", F.timestamp_add("HOUR", F.lit(1), F.col("hour")).alias("_hour"), F.col("mm").alias("precipitation"))
     rows = rows.withColumns({"humidity": humidity(), "_hour": hour_floor("ts")})
-    return rows.join(rain, ["stationId", "_hour"], "left").drop("_hour")
+    # Hourly values take little room in files and much in memory, so their size on disk must not get them broadcast.
+    return rows.join(rain.hint("merge"), ["stationId", "_hour"], "left").drop("_hour")
 
 
 def humidity_precipitation_features(spark: SparkSession, data_dir: str) -> DataFrame:

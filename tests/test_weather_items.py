@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -136,3 +137,12 @@ def test_neighbours_fill_first(spark, sf0001):
             assert got[key][m] == (fill if r[m] is None else r[m])
             borrowed += r[m] is None and bool(around)
     assert borrowed
+
+
+def test_hourly_precipitation_is_not_sent_to_every_task(spark, tmp_path):
+    hour = dt.datetime(2013, 1, 1)
+    spark.createDataFrame([("S1", hour, 2.5)], "stationId string, hour timestamp_ntz, mm double").write.parquet(str(tmp_path / "hourly"))
+    rows = spark.createDataFrame([("S1", hour + dt.timedelta(minutes=80), 10, 5)], "stationId string, ts timestamp_ntz, temp int, dewpt int")
+    found = weather_items.with_items(rows, spark.read.parquet(str(tmp_path / "hourly")))
+    assert "Broadcast" not in found._jdf.queryExecution().sparkPlan().toString()
+    assert [r.precipitation for r in found.collect()] == [2.5]
