@@ -58,7 +58,8 @@ def pair_series(
         t = t.withColumn("offset_hours", F.lit(0)).withColumn("obs_ts", F.col("aqi_ts"))
     else:
         t = t.withColumn("offset_hours", F.explode(F.array(*[F.lit(int(k)) for k in offsets])))
-        t = t.withColumn("obs_ts", F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("aqi_ts")))
+        # Spark judges the readings' size before they are copied for every lag, and would broadcast them all.
+        t = t.withColumn("obs_ts", F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("aqi_ts"))).hint("merge")
     o = _observations_with_city(obs, links, link_extra).select(
         F.col("source_file").alias("obs_file"), F.col("line_no").alias("obs_line"),
         "stationId", "city", F.col("ts").alias("obs_ts"), *MEASURES, *link_extra,

@@ -139,7 +139,8 @@ def test_readings_copied_for_every_lag_are_not_sent_to_every_task(series, tmp_pa
     obs, tgt, links = series
     # Spark knows the size of files, and would broadcast readings from so small a one.
     obs, tgt, lags = _from_file(obs, tmp_path / "obs"), _from_file(tgt, tmp_path / "readings"), range(-12, 13)
-    for swept in (correlate.lagged_correlations(obs, tgt, links, lags), correlate.partial_correlations(obs, tgt, links, lags)):
+    for swept in (correlate.lagged_correlations(obs, tgt, links, lags), correlate.partial_correlations(obs, tgt, links, lags),
+                  align.pair_series(obs, tgt, links, lags)):
         joins = _joined_on_time(swept)
         assert joins and all("SortMergeJoin" in line for line in joins)
 
