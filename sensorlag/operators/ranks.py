@@ -45,8 +45,9 @@ def rank_correlations(obs: DataFrame, targets: DataFrame, links: DataFrame, offs
     counts = pairs.select("offset_hours", F.col(target).alias("_target"), F.inline(values)).groupBy(
         *SERIES, "_target", "_value").agg(F.count(F.lit(1)).alias("n"))
     counts = write_table(obs.sparkSession, counts, "value_pairs")
-    ranked = (counts.join(centred_ranks(counts, "_target", "_a", range_values), [*SERIES, "_target"])
-              .join(centred_ranks(counts, "_value", "_b", range_values), [*SERIES, "_value"]))
+    # The counts take little room in files and much in memory, so their size on disk must not get them broadcast.
+    ranked = (counts.join(centred_ranks(counts, "_target", "_a", range_values).hint("merge"), [*SERIES, "_target"])
+              .join(centred_ranks(counts, "_value", "_b", range_values).hint("merge"), [*SERIES, "_value"]))
     n, a, b = F.col("n").cast("double"), F.col("_a"), F.col("_b")
     spread = F.sqrt(F.sum(n * a * a)) * F.sqrt(F.sum(n * b * b))
     r = F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.sum(n * a * b), spread))))

@@ -116,3 +116,9 @@ def test_no_pairs(series):
     for found in (ranks.rank_correlations(obs, targets.limit(0), links, LAGS), correlate.partial_correlations(obs.limit(0), targets, links, LAGS),
                   certainty.best_lag_certainty(obs, targets.limit(0), links, LAGS)):
         assert found.count() == 0
+
+
+def test_counts_of_value_pairs_are_not_sent_to_every_task(series):
+    plan = ranks.rank_correlations(*series[:3], [0, 1])._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and ("_target#" in line or "_value#" in line)]
+    assert len(joins) == 2 and all("SortMergeJoin" in line for line in joins)
