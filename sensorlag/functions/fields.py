@@ -41,15 +41,13 @@ def fields_before(line: str | Column, n: int, delim: str = ",") -> Column:
 def has_fields(line: str | Column, n: int, delim: str = ",", prefix: Column | None = None) -> Column:
     """True when the line has at least ``n`` fields, trailing empty fields not counted.
 
-    That holds exactly when some field at position ``n - 1`` or later is non-empty, so
-    only the text after the ``n - 1``-th delimiter is inspected; nothing is copied or
-    counted across the whole line.  ``prefix`` may pass in ``fields_before(line, n - 1)``.
+    That holds exactly when the line, less its trailing delimiters, is longer than its first
+    ``n - 1`` fields; lengths in bytes compare alike and need no decoding of the line.
+    ``prefix`` may pass in ``fields_before(line, n - 1)``.
     """
     c = _col(line)
     head = prefix if prefix is not None else fields_before(c, n - 1, delim)
-    cut = F.length(head)
-    rest = F.substr(c, cut + 2)
-    return (cut < F.length(c)) & rest.rlike(f"[^{delim}]")
+    return F.octet_length(strip_trailing_delims(c, delim)) > F.octet_length(head)
 
 
 def head_fields(line: str | Column, n: int, delim: str = ",") -> Column:

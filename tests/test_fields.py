@@ -26,6 +26,16 @@ def test_field_count_ignores_trailing_empty_fields(spark):
     assert [r[0] for r in df.select(fx.field_count("line")).collect()] == [2, 3, 0, 0, 1]
 
 
+def test_has_fields_counts_up_to_the_last_filled_one(spark):
+    lines = ["a,b,c", "a,b,,", "a,b,,d", ",,c", "a,b", ",,,", "", None, "ä,b,c,,", "a,b,\n"]
+    df = spark.createDataFrame([(t,) for t in lines], "line string")
+    found = df.select(fx.has_fields("line", 3))
+    assert [r[0] for r in found.collect()] == [True, False, True, True, False, False, False, None, True, True]
+    # Observation lines are over a thousand characters long: only lengths in bytes come without reading them through.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" not in plan and " length(" not in plan
+
+
 def test_nth_field_on_long_line(spark):
     line = ",".join(str(i) for i in range(1010))
     df = spark.createDataFrame([(line,)], "line string")
