@@ -14,7 +14,7 @@ time buckets and the window runs per ``(key, bucket)``:
 
 * inside a bucket, ``lag(v, i) IGNORE NULLS`` gives the previous valid values;
 * a small summary (one row per key and bucket) keeps each bucket's last ``history``
-  valid values, computed as an ordinary partial aggregate;
+  valid values, which the bucket's last row already has beside it;
 * a window over that summary (per key, ordered by bucket) carries the last valid
   values of earlier buckets into each bucket; it holds one row per bucket, so its
   size does not depend on how many rows a bucket has;
@@ -103,25 +103,18 @@ def fill_gaps(
             same = cond if same is None else same & cond
         rows = rows.withColumn("_copy", F.coalesce(same, F.lit(False))).filter(~F.col("_copy")).drop("_copy")
 
-    # In-bucket history and the position of each valid value within its bucket.
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*part)
-    staged = {}
-    for c in value_cols:
-        for i in range(1, history + 1):
-            staged[f"_p{i}_{c}"] = _lag_ignore_nulls(c, i).over(w)
-        staged[f"_rc_{c}"] = F.count(c).over(running)
-        staged[f"_tot_{c}"] = F.count(c).over(whole)
+    # In-bucket history, and which row is the bucket's last.
+    staged = {f"_p{i}_{c}": _lag_ignore_nulls(c, i).over(w) for c in value_cols for i in range(1, history + 1)}
+    staged["_ends"] = F.lead(F.lit(True)).over(w).isNull()
     rows = rows.withColumns(staged)
 
-    # Per (key, bucket): the bucket's last `history` valid values, newest first.
+    # Per (key, bucket): the bucket's last `history` valid values, newest first, as its last row knows them.
     tails = []
     for c in value_cols:
-        rc, tot = F.col(f"_rc_{c}"), F.col(f"_tot_{c}")
+        known = [F.col(c), *[F.col(f"_p{i}_{c}") for i in range(1, history + 1)]]
         for i in range(1, history + 1):
-            pick = F.when(F.col(c).isNotNull() & (rc == tot - (i - 1)), F.col(c))
-            tails.append(F.max(pick).alias(f"_t{i}_{c}"))
-    bucket_tails = rows.groupBy(*part).agg(*tails)
+            tails.append(F.when(F.col(c).isNotNull(), known[i - 1]).otherwise(known[i]).alias(f"_t{i}_{c}"))
+    bucket_tails = rows.filter("_ends").select(*part, *tails)
     summary = bucket_tails
     if prior_tails is not None:
         summary = summary.unionByName(prior_tails.select(*part, *tail_columns(value_cols, history)))
@@ -129,12 +122,10 @@ def fill_gaps(
     # Carry: the last `history` valid values of earlier buckets, newest first.
     wk = Window.partitionBy(*key_cols).orderBy(BUCKET)
     carry_cols = []
-    for c in value_cols:
-        tail = F.when(
-            F.col(f"_t1_{c}").isNotNull(),
-            F.array(*[F.col(f"_t{i}_{c}") for i in range(1, history + 1)]),
-        )
-        summary = summary.withColumn(f"_tail_{c}", tail)
+    summary = summary.withColumns({
+        f"_tail_{c}": F.when(F.col(f"_t1_{c}").isNotNull(), F.array(*[F.col(f"_t{i}_{c}") for i in range(1, history + 1)]))
+        for c in value_cols
+    })
     staged = {}
     for c in value_cols:
         for j in range(1, history + 1):

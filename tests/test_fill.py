@@ -88,3 +88,11 @@ def test_fill_plan_stays_in_the_jvm(spark, capsys):
     plan = capsys.readouterr().out
     assert "Window" in plan
     assert "EvalPython" not in plan
+
+
+def test_bucket_tails_need_no_aggregate(spark):
+    df = spark.createDataFrame(_rows(1), SCHEMA)
+    filled, tails = fill_gaps(df, ["key"], ["v"], bucket_hours=24 * 365, with_tails=True)
+    last = {r["key"]: (r["_t1_v"], r["_t2_v"], r["_t3_v"]) for r in tails.collect()}
+    assert last == {"a": (41, 30, 21), "b": (-4, -2, -1), "c": (0, 9, 6), "d": (None, None, None)}
+    assert "Aggregate" not in filled._jdf.queryExecution().optimizedPlan().toString()
