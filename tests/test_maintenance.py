@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 import pytest
@@ -123,3 +124,15 @@ def test_a_small_last_part_delivered_alone_is_merged(spark, sf0001):
     lines.write.parquet(f"{root}/whole/obs_lines.parquet")
     want = common.cleaned_observations(spark, f"{root}/whole").toPandas()
     assert len(want) and canonical(got, list(want.columns)) == canonical(want, list(want.columns))
+
+
+def test_each_merge_reads_only_its_own_landing_day(spark, sf0001, monkeypatch):
+    plans, apply = [], maintenance.SeriesStore.apply
+
+    def noted(self, batch, lines):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        return apply(self, batch, lines)
+
+    monkeypatch.setattr(maintenance.SeriesStore, "apply", noted)
+    maintenance.merge_new_observation_files(spark, sf0001)
+    assert plans and all(re.search(r"PartitionFilters: \[[^\]]*_batch", p) for p in plans)
