@@ -3,7 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sensorlag.llm.lines import drop_common_lines
+from sensorlag.llm.lines import _slices, drop_common_lines
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -55,3 +55,10 @@ def test_first_occurrence_stays(spark, rows, held_keys):
 
 def test_empty_table(spark):
     assert drop_common_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_filters_of_few_lines_take_little_room():
+    places = np.random.default_rng(3).integers(0, 1 << 28, 20_000).astype(np.uint64)
+    found = list(_slices(places, places[:100]))
+    assert len(found) == 256
+    assert sum(len(once) + len(twice) for _, once, twice in found) < 8 * len(places)
