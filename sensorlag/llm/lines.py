@@ -13,7 +13,7 @@ A corpus with more lines fills them up: more lines are suspected and counted tha
 with the same result.
 
 The keys that enough documents have are few, as a rule, and every task gets them all to cut its
-documents where they are.  Beyond ``held_keys`` keys (64 MB) the suspected lines are joined with
+documents where they are.  Beyond ``held_keys`` keys (32 MB) the suspected lines are joined with
 them instead.  Keys that make up more than a ten-thousandth of these lines, at most ten thousand by
 that rule, are then still looked up where the lines are, so no task gets all lines of a hot key.
 
