@@ -36,6 +36,8 @@ def with_ranges(forecasts: DataFrame, percent: int = 90, look_back_hours: int =
     known = Window.partitionBy(*series, "_stretch").orderBy("_at").rangeBetween(-(look_back_hours - 1), 0)
     both = made.unionByName(errors, allowMissingColumns=True).withColumn("_errors", F.collect_list("_error").over(known)).filter("ts IS NOT NULL")
     n = F.size("_errors")
-    width = F.when(n >= least_errors, F.get(F.array_sort("_errors"), (F.ceil((n + 1) * percent / 100) - 1).cast("int")))
-    return both.withColumns({"low": F.col("predicted_aqi") - width, "high": F.col("predicted_aqi") + width}).select(
+    # sort_array compares plain numbers; array_sort would call a function for every comparison.
+    width = F.when(n >= least_errors, F.get(F.sort_array("_errors"), (F.ceil((n + 1) * percent / 100) - 1).cast("int")))
+    both = both.withColumn("_width", width)
+    return both.withColumns({"low": F.col("predicted_aqi") - F.col("_width"), "high": F.col("predicted_aqi") + F.col("_width")}).select(
         *series, "ts", "predicted_aqi", "low", "high", "aqi")

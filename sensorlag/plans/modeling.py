@@ -212,7 +212,7 @@ def backtest_rows(spark: SparkSession, obs: DataFrame, targets: DataFrame, links
     made_at = F.timestamp_add("HOUR", -F.col("offset_hours"), F.col("ts"))
     rows = model.feature_table(align.pair_series(obs, targets, links, leads), keep=["offset_hours"]).withColumn(
         "is_train", F.when(F.col("ts") < cut, True).when(made_at >= cut, False)).dropna(subset=["is_train"])
-    return common.write_table(spark, rows, "backtest_features"), cut
+    return common.write_table(spark, rows.drop(*model.PAIR_KEY), "backtest_features"), cut
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, leads: Sequence[int] = BACKTEST_LEADS) -> DataFrame:

@@ -38,3 +38,8 @@ def test_ranges_hold_nine_in_ten_later_readings(spark):
     found = with_ranges(spark.createDataFrame(_forecasts(5000, 6, 3) + _forecasts(5000, 72, 4), SCHEMA)).toPandas().dropna()
     for _, rows in found.groupby("lead_hours"):
         assert 0.87 < ((rows["low"] <= rows["aqi"]) & (rows["aqi"] <= rows["high"])).mean() < 0.93
+
+
+def test_errors_are_sorted_without_a_function_call_per_comparison(spark):
+    found = with_ranges(spark.createDataFrame(_forecasts(5, 6, 5), SCHEMA))
+    assert "lambda" not in found._jdf.queryExecution().optimizedPlan().toString()
