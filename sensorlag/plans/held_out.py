@@ -39,11 +39,11 @@ def unseen_city_errors(spark: SparkSession, data_dir: str, cleaned_dir: str | No
 
     Cities in order of name take the five parts in turn.  ``mean_error`` is positive where forecasts are too high.
     """
-    rows = model.feature_table(common.pairs(spark, data_dir, [0], cleaned_dir), keep=["cityName"]).withColumn("city", F.lower("cityName"))
-    rows = common.write_table(spark, rows, "city_features")
+    rows = model.feature_table(common.pairs(spark, data_dir, [0], cleaned_dir), keep=["cityName"])
+    rows = common.write_table(spark, rows.select(F.lower("cityName").alias("city"), "label", *FEATURE_ORDER), "city_features")
     # One row a city, so they can be numbered as a whole.
     cities = rows.select("city").distinct().withColumn("part", F.row_number().over(Window.orderBy("city")) % PARTS)
-    judged = forecast_parts(common.write_table(spark, rows.join(cities, "city"), "cities_in_parts"))
+    judged = forecast_parts(rows.join(common.write_table(spark, cities, "cities_in_parts"), "city"))
     if judged is None:
         return spark.createDataFrame([], "city string, test_rows bigint, test_mse double, mean_error double, baseline_mse double")
     return judged.groupBy("city").agg(

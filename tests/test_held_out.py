@@ -33,6 +33,14 @@ def test_unseen_cities(spark, sf0001, pairs):
         assert got[city].test_mse >= got[city].mean_error ** 2 - 1e-9
 
 
+def test_rows_of_unseen_cities_are_written_once(spark, sf0001, monkeypatch):
+    written, write = {}, common.write_table
+    monkeypatch.setattr(common, "write_table", lambda s, df, name, *a, **k: written.setdefault(name, write(s, df, name, *a, **k)))
+    held_out.unseen_city_errors(spark, sf0001)
+    assert set(written["city_features"].columns) == {"city", "label", *FEATURE_ORDER}
+    assert written["cities_in_parts"].count() == written["city_features"].select("city").distinct().count()
+
+
 def test_trend_without_weather(spark, sf0001, pairs):
     rows = held_out.weather_adjusted_trend(spark, sf0001).toPandas()
     months = pairs.assign(month=pairs["ts"].dt.date.map(lambda d: d.replace(day=1))).groupby(["cityName", "month"])["label"]
