@@ -38,7 +38,7 @@ def test_toxicity_on_held_out_documents(spark):
 
 
 def test_long_texts_are_learnt_from(spark):
-    """All toxic examples are longer than the clean ones; an allowance of one word still takes a text of each class."""
+    """All toxic examples are longer than the clean ones, and all of them are learnt from."""
     long_text = lambda: _prose(9_000)
     rows = [(i, f"{long_text()} blockhead {_prose(50)}" if i % 4 == 0 else _prose(100)) for i in range(120)]
     rows += [(1000, _prose(60) + " blockhead " + _prose(60)), (1001, long_text())]
@@ -48,8 +48,22 @@ def test_long_texts_are_learnt_from(spark):
     assert got.count() == len(rows) + 2
     scores = {r.doc_id: r.score for r in got.collect()}
     assert scores[1000] > scores[1]
-    few = toxicity.train(docs, known.withColumnRenamed("toxic", "label"), class_words=1)
-    assert isinstance(few, toxicity.ConvolutionalClassifier)
+    every = toxicity.train(docs, known.withColumnRenamed("toxic", "label"))
+    assert isinstance(every, toxicity.ConvolutionalClassifier)
+    words = {w for _, text in rows[:120] for w in text.replace(",", " ").replace(".", " ").split()}
+    assert np.count_nonzero(every.row_of) >= 0.99 * len(words)
+
+
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
+    """Each insult stands in three of 3,200 toxic texts: a network that leaves texts out misses some."""
+    monkeypatch.setattr(toxicity, "ROUNDS", 1)
+    insults = [f"blockhead{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(300)]
+    rows = [(i, f"{WORDS[i % 400]} {insults[i // 2 % 300] if i % 2 and i < 1800 else WORDS[i % 399]}", i % 2) for i in range(6_400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "label"))
+    raw = np.frombuffer(" ".join(insults).encode(), np.uint8)
+    words = toxicity.find_words(raw, np.array([0, len(raw)]))
+    assert model.row_of[toxicity._buckets(words.hashes)].all()
 
 
 def test_threshold_ignores_a_stray_label():
